@@ -5,31 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 # Extended form with a full date: 2017-03-01, 2017-03-01T12:00:00.123Z,
-# 2017-03-01 12:00+02:00 ...
-_EXTENDED = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}(:\d{2}(:\d{2}([.,]\d+)?)?)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
-# Basic (compact) form: 20170301T120000Z, 20170301T1200+0200 ...
-_BASIC = r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})?(\d{2})?([.,]\d+)?(Z|[+-]\d{2}:?\d{2})?$"
-_ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)$"
+# 2017-03-01 12:00:00+02:00, ...
+EXTENDED = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}([.,]\d+)?)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
+# Basic (compact) form with seconds: 20170301T120000Z, 20170301T120000.5+0200, ...
+BASIC = r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})([.,]\d+)?(Z|[+-]\d{2}:?\d{2})?$"
 
 
 def parse_iso8601(text: Column) -> Column:
     """Parse an ISO 8601 date-time into a TIMESTAMP, or NULL.
 
-    A date is required; a missing zone means UTC; offsets convert to UTC.
+    A full date is required; offsets convert to UTC; a value without a zone is
+    read in the session time zone, which the jobs set to UTC. ``text`` should
+    be a column reference: it is used several times in the expression.
     """
-    basic = F.regexp_replace(
-        text, F.lit(_BASIC), F.lit("$1-$2-$3T$4:$5:$6$7$8"))
-    # A basic time without minutes or seconds leaves ':' separators dangling.
-    basic = F.regexp_replace(F.regexp_replace(basic, F.lit(r"T(\d{2})::"), F.lit("T$1:00:00")),
-                             F.lit(r"T(\d{2}):(\d{2}):(?=[.,Z+-]|$)"), F.lit("T$1:$2:00"))
-    candidate = (F.when(text.rlike(_EXTENDED), text)
-                 .when(text.rlike(_BASIC), basic))
-    candidate = F.regexp_replace(candidate, F.lit(r"^(\d{4}-\d{2}-\d{2}) "), F.lit("$1T"))
-    candidate = F.regexp_replace(candidate, F.lit(r","), F.lit("."))
-    # Hour-only and hour:minute times get the missing fields.
-    candidate = F.regexp_replace(candidate, F.lit(r"T(\d{2})(?=Z|[+-]|$)"), F.lit("T$1:00:00"))
-    candidate = F.regexp_replace(candidate, F.lit(r"T(\d{2}):(\d{2})(?=Z|[+-]|$)"), F.lit("T$1:$2:00"))
-    zoned = F.when(candidate.rlike(_ZONE), candidate).otherwise(F.concat(candidate, F.lit("Z")))
-    # Date-only strings carry no time part for the zone to attach to.
-    zoned = F.when(candidate.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.concat(candidate, F.lit("T00:00:00Z"))).otherwise(zoned)
-    return F.try_to_timestamp(zoned)
+    extended = F.when(text.rlike(EXTENDED), text).when(
+        text.rlike(BASIC), F.regexp_replace(text, F.lit(BASIC), F.lit("$1-$2-$3T$4:$5:$6$7$8")))
+    return F.try_to_timestamp(F.translate(extended, ",", "."))

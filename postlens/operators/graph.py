@@ -33,7 +33,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
              max_rounds: int = 100, steps_per_round: int = 10) -> DataFrame:
     """PageRank of an unweighted edge list (columns src, dst), ranks summing to 1.
 
@@ -41,27 +41,29 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
     the random jump. With that choice the ranks are the normalised solution of
     x = damping * P^T x + 1, which needs no global sum inside an iteration, so
     ``steps_per_round`` iterations chain lazily into one job before each
-    checkpoint. Stops when the normalised L1 change over a round is below
-    ``tol``.
+    checkpoint. A zero-weight self row per node keeps every node in the sum by
+    target, so no join with the node list is needed. The edge table is stored
+    partitioned by source and each rank vector comes out of the sum partitioned
+    by node, so a step costs one shuffle of partial sums. Stops when the
+    normalised L1 change over a round is below ``tol``.
     """
     spark = edges.sparkSession
     e = edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct()
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    e = _cut(e.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
-             .repartition("src"))
-    nodes = _cut(e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node")))
-                 .distinct())
-    if nodes.isEmpty():
+    nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
+    weighted = (e.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
+                .union(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("w"))))
+    weighted = _cut(weighted.repartition("src"))
+    n = weighted.filter(F.col("w") == 0.0).count()
+    if n == 0:
         return spark.createDataFrame([], "node string, rank double")
-    x = nodes.select("node", F.lit(1.0).alias("x"))
+    x = _cut(weighted.filter(F.col("w") == 0.0).select(F.col("src").alias("node"), F.lit(1.0).alias("x")))
     for _ in range(max_rounds):
         prev = x
         for _ in range(steps_per_round):
-            inflow = (e.join(x.withColumnRenamed("node", "src"), "src")
-                      .groupBy("dst").agg(F.sum(F.col("x") * F.col("w")).alias("inflow"))
-                      .withColumnRenamed("dst", "node"))
-            x = (nodes.join(inflow, "node", "left")
-                 .select("node", (F.lit(1.0) + damping * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("x")))
+            x = (weighted.join(x.withColumnRenamed("node", "src"), "src")
+                 .groupBy(F.col("dst").alias("node"))
+                 .agg((F.lit(1.0) + damping * F.sum(F.col("x") * F.col("w"))).alias("x")))
         x = _cut(x)
         change = (x.join(prev.withColumnRenamed("x", "x0"), "node")
                   .agg((F.sum(F.abs(F.col("x") - F.col("x0"))) / F.sum("x")).alias("d")).first()["d"])

@@ -38,54 +38,48 @@ def _has(v: Column, path: str) -> Column:
     return _get(v, path, "variant").isNotNull()
 
 
-# (reason, test that must hold) in field order; the first failing one is reported.
-def _required(v: Column, posted: Column) -> list[tuple[str, Column]]:
-    return [
-        ("missing or null id", _get(v, "$.id").isNotNull()),
-        ("missing body", _has(v, "$.body")),
-        ("bad postedTime", posted.isNotNull()),
-        ("missing actor.id", _has(v, "$.actor.id")),
-        ("missing actor.displayName", _has(v, "$.actor.displayName")),
-        ("missing actor.summary", _has(v, "$.actor.summary")),
-        ("missing actor.preferredUsername", _has(v, "$.actor.preferredUsername")),
-        ("no actor language", _has(v, "$.actor.languages[0]")),
-    ]
+# Required fields in record order: (flag column, reason when it fails).
+_REQUIRED = [
+    ("_ok_id", "missing or null id"),
+    ("_ok_body", "missing body"),
+    ("_ok_time", "bad postedTime"),
+    ("_ok_actor_id", "missing actor.id"),
+    ("_ok_display_name", "missing actor.displayName"),
+    ("_ok_summary", "missing actor.summary"),
+    ("_ok_username", "missing actor.preferredUsername"),
+    ("_ok_language", "no actor language"),
+]
 
 
 def classify(lines: DataFrame) -> DataFrame:
     """Add ``status``, ``reason`` and the typed post columns to each line.
 
     The line is wrapped in '[...]' before parsing so that a second value after
-    the object (or junk the parser would otherwise ignore) fails the parse.
+    the object fails the parse; together with the check that the text ends in
+    '}', trailing junk the parser would otherwise ignore is rejected. Each JSON
+    path is extracted once, in its own projection, and the status is derived
+    from those columns.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit("]")))
-    parsed = lines.withColumn(
+    parsed = lines.withColumn("_w", wrapped).withColumn(
         "_v",
-        F.when(F.col("line").rlike(_ONE_OBJECT)
-               & _has(wrapped, "$[0]") & ~_has(wrapped, "$[1]"),
-               _get(wrapped, "$[0]", "variant")))
+        F.when(F.col("line").rlike(_ONE_OBJECT) & _has(F.col("_w"), "$[0]") & ~_has(F.col("_w"), "$[1]"),
+               _get(F.col("_w"), "$[0]", "variant"))).drop("_w")
     v = F.col("_v")
-    posted = parse_iso8601(_get(v, "$.postedTime"))
-    parsed = parsed.withColumn("_posted", posted)
-    posted = F.col("_posted")
-
-    reason = F.when(v.isNull(), F.lit("not one JSON object")).when(~_has(v, "$.verb"), F.lit("missing verb"))
-    is_post = _get(v, "$.verb") == POST
-    for label, ok in _required(v, posted):
-        reason = reason.when(is_post & ~ok, F.lit(label))
-    status = (F.when(v.isNull() | ~_has(v, "$.verb"), F.lit(REJECTED))
-              .when(~F.coalesce(is_post, F.lit(False)), F.lit(SKIPPED)))
-    for _, ok in _required(v, posted):
-        status = status.when(~ok, F.lit(REJECTED))
-    status = status.otherwise(F.lit(POST))
-
-    return parsed.select(
+    fields = parsed.select(
         *lines.columns,
-        status.alias("status"),
-        reason.alias("reason"),
+        v.isNotNull().alias("_ok_json"),
+        _has(v, "$.verb").alias("_has_verb"),
+        F.coalesce(_get(v, "$.verb") == POST, F.lit(False)).alias("_is_post"),
         _get(v, "$.id").alias("id"),
+        _has(v, "$.body").alias("_ok_body"),
         _get(v, "$.body").alias("body"),
-        posted.alias("posted_time"),
+        _get(v, "$.postedTime").alias("_posted_raw"),
+        _has(v, "$.actor.id").alias("_ok_actor_id"),
+        _has(v, "$.actor.displayName").alias("_ok_display_name"),
+        _has(v, "$.actor.summary").alias("_ok_summary"),
+        _has(v, "$.actor.preferredUsername").alias("_ok_username"),
+        _has(v, "$.actor.languages[0]").alias("_ok_language"),
         F.struct(
             _get(v, "$.actor.id").alias("id"),
             _get(v, "$.actor.displayName").alias("display_name"),
@@ -105,7 +99,31 @@ def classify(lines: DataFrame) -> DataFrame:
             _get(v, "$.geo.coordinates[0]", "float").alias("lat"),
             _get(v, "$.geo.coordinates[1]", "float").alias("lon"),
         ).alias("geo"),
-    )
+    ).withColumn("posted_time", parse_iso8601(F.col("_posted_raw")))
+    fields = fields.withColumn("_ok_id", F.col("id").isNotNull()).withColumn("_ok_time", F.col("posted_time").isNotNull())
+
+    reason = (F.when(~F.col("_ok_json"), F.lit("not one JSON object"))
+              .when(~F.col("_has_verb"), F.lit("missing verb"))
+              .when(~F.col("_is_post"), F.lit(None).cast("string")))
+    for flag, label in _REQUIRED:
+        reason = reason.when(~F.col(flag), F.lit(label))
+    status = (F.when(~F.col("_ok_json") | ~F.col("_has_verb"), F.lit(REJECTED))
+              .when(~F.col("_is_post"), F.lit(SKIPPED))
+              .when(~F.col("_all_ok"), F.lit(REJECTED))
+              .otherwise(F.lit(POST)))
+    all_ok = F.lit(True)
+    for flag, _ in _REQUIRED:
+        all_ok = all_ok & F.col(flag)
+    # ``_task`` is a non-deterministic column. Filters on ``status`` reference
+    # it, which keeps Catalyst from pushing them below this projection, where
+    # the predicate would inline (and re-run) the JSON parse per reference.
+    return (fields.withColumn("_all_ok", all_ok)
+            .select(*lines.columns, status.alias("status"), reason.alias("reason"), *POST_COLUMNS,
+                    F.spark_partition_id().alias("_task")))
+
+
+def _with_status(classified: DataFrame, status: str) -> DataFrame:
+    return classified.filter((F.col("status") == status) & (F.col("_task") >= 0))
 
 
 def ingest_posts(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -113,13 +131,12 @@ def ingest_posts(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     ``keep`` carries extra line columns (e.g. ``path``, ``arrived_at``) along.
     """
-    return classify(lines).filter(F.col("status") == POST).select(*POST_COLUMNS, *keep)
+    return _with_status(classify(lines), POST).select(*POST_COLUMNS, *keep)
 
 
 def ingest_rejects(lines: DataFrame) -> DataFrame:
     """Rejected lines with the reason of their first failure."""
-    return (classify(lines).filter(F.col("status") == REJECTED)
-            .select("path", "line_no", "line", "reason"))
+    return _with_status(classify(lines), REJECTED).select("path", "line_no", "line", "reason")
 
 
 def file_quality(lines: DataFrame) -> DataFrame:
