@@ -76,10 +76,9 @@ def read_archive_lines(spark: SparkSession, root: str, glob: str = "*" + INGEST_
     numbered from 0; a final line break does not make an extra empty line.
     ``arrived_at`` is the file's modification time, i.e. when it landed.
     """
-    files = (spark.read.option("wholetext", "true")
-             .option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", glob)
-             .text(root)
+    # Passed as keywords: ``text()`` resets these options from its own defaults.
+    files = (spark.read
+             .text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=glob)
              .select(F.col("_metadata.file_path").alias("path"),
                      F.col("_metadata.file_modification_time").alias("arrived_at"),
                      F.col("value")))
