@@ -80,3 +80,64 @@ QUERIES = {
     "merge_posts_by_id": ingest.merge_posts_by_id,
     "delivery_lateness_report": ingest.delivery_lateness_report,
 }
+
+# DuckDB SQL that states the result of a query, for the queries where SQL can
+# say it exactly (sketches, models, graphs and ingest parsing are checked by
+# other means in the tests).
+REFERENCE_SQL = {
+    "count_posts": reports.COUNT_POSTS_SQL,
+    "language_counts": reports.LANGUAGE_COUNTS_SQL,
+    "hourly_post_volume": reports.HOURLY_POST_VOLUME_SQL,
+    "actor_activity_summary": reports.ACTOR_ACTIVITY_SUMMARY_SQL,
+    "top_posting_actors": reports.TOP_POSTING_ACTORS_SQL,
+    "duplicate_body_groups": reports.DUPLICATE_BODY_GROUPS_SQL,
+    "text_length_stats_by_language": reports.TEXT_LENGTH_STATS_BY_LANGUAGE_SQL,
+    "new_actor_daily_counts": reports.NEW_ACTOR_DAILY_COUNTS_SQL,
+    "actor_sessions": reports.ACTOR_SESSIONS_SQL,
+    "validate_posts": reports.VALIDATE_POSTS_SQL,
+    "quarantine_bad_geo": reports.QUARANTINE_BAD_GEO_SQL,
+    "place_country_counts": reports.PLACE_COUNTRY_COUNTS_SQL,
+    "geo_grid_counts": reports.GEO_GRID_COUNTS_SQL,
+    "location_string_counts": reports.LOCATION_STRING_COUNTS_SQL,
+    "sample_profile_locations": reports.SAMPLE_PROFILE_LOCATIONS_SQL,
+    "post_tokens": reports.POST_TOKENS_SQL,
+    "top_hashtags": reports.TOP_HASHTAGS_SQL,
+    "top_mentions": reports.TOP_MENTIONS_SQL,
+    "url_host_counts": reports.URL_HOST_COUNTS_SQL,
+    "vocabulary_token_totals": reports.VOCABULARY_TOKEN_TOTALS_SQL,
+    "mention_graph_edges": reports.MENTION_GRAPH_EDGES_SQL,
+    "english_profile_posts": places.ENGLISH_PROFILE_POSTS_SQL,
+    "tag_city_posts": places.TAG_CITY_POSTS_SQL,
+    "tag_state_posts": places.TAG_STATE_POSTS_SQL,
+    "tag_states_by_name": places.TAG_STATES_BY_NAME_SQL,
+    "city_post_counts": places.CITY_POST_COUNTS_SQL,
+    "city_state_crosstab": places.CITY_STATE_CROSSTAB_SQL,
+    "location_tag_coverage": places.LOCATION_TAG_COVERAGE_SQL,
+    "untagged_location_counts": places.UNTAGGED_LOCATION_COUNTS_SQL,
+    "daily_city_volume": places.DAILY_CITY_VOLUME_SQL,
+    "daily_tag_rate": places.DAILY_TAG_RATE_SQL,
+    "place_vs_profile_city": places.PLACE_VS_PROFILE_CITY_SQL,
+    "top_city_keys": features.TOP_CITY_KEYS_SQL,
+    "top_state_keys": features.TOP_STATE_KEYS_SQL,
+    "city_examples": features.CITY_EXAMPLES_SQL,
+    "export_city_subset": features.EXPORT_CITY_SUBSET_SQL,
+    "export_state_subset": features.EXPORT_STATE_SUBSET_SQL,
+    "state_word_counts": features.STATE_WORD_COUNTS_SQL,
+    "city_word_counts": features.CITY_WORD_COUNTS_SQL,
+    "top_words_per_city": features.TOP_WORDS_PER_CITY_SQL,
+    "distinctive_state_words": features.DISTINCTIVE_STATE_WORDS_SQL,
+    "state_vocabulary_similarity": features.STATE_VOCABULARY_SIMILARITY_SQL,
+    "hashtags_by_state": features.HASHTAGS_BY_STATE_SQL,
+    "bigram_counts_by_state": features.BIGRAM_COUNTS_BY_STATE_SQL,
+    "year_mentions_by_state": features.YEAR_MENTIONS_BY_STATE_SQL,
+    "geo_text_length_histogram": features.GEO_TEXT_LENGTH_HISTOGRAM_SQL,
+    "text_length_histogram": features.TEXT_LENGTH_HISTOGRAM_SQL,
+    "year_candidates": features.YEAR_CANDIDATES_SQL,
+    "year_mention_counts": features.YEAR_MENTION_COUNTS_SQL,
+    "scan_archive_lines": ingest.SCAN_ARCHIVE_LINES_SQL,
+    "list_archive_files": ingest.LIST_ARCHIVE_FILES_SQL,
+}
+
+# Queries whose row order is part of the result.
+ORDERED = {"top_posting_actors", "top_hashtags", "top_mentions", "city_post_counts", "top_city_keys",
+           "top_state_keys", "geo_text_length_histogram", "text_length_histogram"}

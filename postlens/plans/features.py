@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from postlens.operators import model, sketches, stats, words, years
 from postlens.operators.geo import is_english
+from postlens.plans import sqlparts
 from postlens.session import configure
 from postlens.sources import tables
 
@@ -128,3 +129,91 @@ def year_mention_counts(spark: SparkSession, root: str) -> DataFrame:
 def predict_state_from_text(spark: SparkSession, root: str) -> DataFrame:
     """Naive Bayes state predictions for held-out state-tagged posts."""
     return model.predict_states(_table(spark, root, "state_posts"))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB reference SQL stating what the queries above return.
+
+TOP_CITY_KEYS_SQL = "SELECT key, count(*) AS count FROM city_posts GROUP BY key ORDER BY count DESC, key LIMIT 100"
+
+TOP_STATE_KEYS_SQL = "SELECT key, count(*) AS count FROM state_posts GROUP BY key ORDER BY count DESC, key LIMIT 100"
+
+CITY_EXAMPLES_SQL = """
+SELECT key, CAST(rank AS INTEGER) AS rank, location, count FROM (
+  SELECT key, location, count(*) AS count,
+         row_number() OVER (PARTITION BY key ORDER BY count(*) DESC, location) AS rank
+  FROM city_posts GROUP BY key, location)
+WHERE rank <= 3"""
+
+EXPORT_CITY_SUBSET_SQL = """
+SELECT key, location, text FROM city_posts WHERE key IN ('chicago', 'austin', 'seattle', 'Boston')"""
+
+EXPORT_STATE_SUBSET_SQL = "SELECT key, location, text FROM state_posts WHERE key IN ('TX', 'CA', 'NY', 'tx')"
+
+
+def _word_counts(table: str) -> str:
+    return f"""
+SELECT t.key, t.token, count(*) AS count
+FROM (SELECT key, unnest({sqlparts.tokens('text')}) AS token FROM {table}) t
+WHERE t.token IN (SELECT word FROM vocabulary)
+GROUP BY t.key, t.token"""
+
+
+STATE_WORD_COUNTS_SQL = _word_counts("state_posts")
+
+CITY_WORD_COUNTS_SQL = _word_counts("city_posts")
+
+TOP_WORDS_PER_CITY_SQL = f"""
+SELECT key, CAST(rank AS INTEGER) AS rank, token, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY count DESC, token) AS rank FROM ({CITY_WORD_COUNTS_SQL}))
+WHERE rank <= 10"""
+
+DISTINCTIVE_STATE_WORDS_SQL = f"""
+WITH c AS ({STATE_WORD_COUNTS_SQL}),
+k AS (SELECT count(DISTINCT key) AS n FROM c),
+tot AS (SELECT key, sum(count) AS total FROM c GROUP BY key),
+d AS (SELECT token, count(*) AS df FROM c GROUP BY token),
+s AS (SELECT c.key, c.token, c.count / tot.total * ln(k.n / d.df) AS score
+      FROM c JOIN tot USING (key) JOIN d USING (token), k)
+SELECT key, CAST(rank AS INTEGER) AS rank, token, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY score DESC, token) AS rank FROM s)
+WHERE rank <= 10"""
+
+STATE_VOCABULARY_SIMILARITY_SQL = f"""
+WITH c AS ({STATE_WORD_COUNTS_SQL}),
+n AS (SELECT key, sqrt(sum(count * count)) AS norm FROM c GROUP BY key),
+d AS (SELECT a.key AS key_a, b.key AS key_b, sum(a.count * b.count) AS dot
+      FROM c a JOIN c b ON a.token = b.token AND a.key < b.key GROUP BY 1, 2)
+SELECT na.key AS key_a, nb.key AS key_b, coalesce(d.dot, 0) / (na.norm * nb.norm) AS similarity
+FROM n na JOIN n nb ON na.key < nb.key
+LEFT JOIN d ON d.key_a = na.key AND d.key_b = nb.key"""
+
+HASHTAGS_BY_STATE_SQL = f"""
+SELECT key, tag, count(*) AS count FROM (SELECT key, unnest({sqlparts.tokens('text')}) AS tag FROM state_posts)
+WHERE tag LIKE '#_%' GROUP BY key, tag"""
+
+BIGRAM_COUNTS_BY_STATE_SQL = f"""
+SELECT key, t[i] AS first, t[i + 1] AS second, count(*) AS count FROM (
+  SELECT key, t, unnest(range(1, len(t))) AS i FROM (SELECT key, {sqlparts.tokens('text')} AS t FROM state_posts))
+GROUP BY 1, 2, 3"""
+
+YEAR_MENTIONS_BY_STATE_SQL = f"""
+SELECT key, "year", count(*) AS mentions FROM ({sqlparts.year_matches('state_posts WHERE text IS NOT NULL', 'text', 'key,')})
+GROUP BY key, "year\""""
+
+GEO_TEXT_LENGTH_HISTOGRAM_SQL = """
+SELECT CAST(length(text) AS BIGINT) AS text_len, count(*) AS count FROM city_posts
+WHERE text IS NOT NULL GROUP BY 1 ORDER BY 1"""
+
+TEXT_LENGTH_HISTOGRAM_SQL = """
+SELECT CAST(length(body) AS BIGINT) AS text_len, count(*) AS count FROM posts
+WHERE body IS NOT NULL GROUP BY 1 ORDER BY 1"""
+
+YEAR_CANDIDATES_SQL = f"""
+SELECT prefix, "year", suffix FROM ({sqlparts.year_matches(
+    "posts WHERE actor.language = 'en' AND body IS NOT NULL", 'body', '')})"""
+
+YEAR_MENTION_COUNTS_SQL = f"""
+SELECT "year", count(*) AS mentions, count(DISTINCT id) AS posts FROM ({sqlparts.year_matches(
+    "posts WHERE actor.language = 'en' AND body IS NOT NULL", 'body', 'id,')})
+GROUP BY "year\""""

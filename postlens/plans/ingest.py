@@ -68,3 +68,18 @@ def delivery_lateness_report(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("posts"),
                  F.count_if(lag_us > LATE_AFTER_SECONDS * 1_000_000).alias("late"),
                  F.max(F.floor(lag_us / 1_000_000)).cast("bigint").alias("max_lag_seconds")))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB reference SQL stating what the queries above return.
+
+SCAN_ARCHIVE_LINES_SQL = """
+SELECT path, line_no, line FROM activity_lines
+WHERE regexp_extract(path, '[^/]*$') LIKE '%.json.gz'
+  AND NOT starts_with(regexp_extract(path, '[^/]*$'), '_')
+  AND NOT starts_with(regexp_extract(path, '[^/]*$'), '.')"""
+
+LIST_ARCHIVE_FILES_SQL = """
+SELECT path, count(*) AS lines, min(arrived_at) AS arrived_at FROM activity_lines
+WHERE regexp_matches(regexp_extract(path, '[^/]*$'), '\\.json\\.gz')
+GROUP BY path"""

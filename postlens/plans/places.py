@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from postlens.operators import activity, geo, sketches, stats
+from postlens.plans import sqlparts
 from postlens.session import configure
 from postlens.sources import tables
 
@@ -123,3 +124,55 @@ def approx_distinct_actors_by_city(spark: SparkSession, root: str) -> DataFrame:
                                                     F.col("actor.id").alias("actor_id")))
     return sketches.approx_distinct_by(rows.filter(F.col("city").isNotNull()).withColumnRenamed("city", "key"),
                                        "key", "actor_id", "actors")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB reference SQL stating what the queries above return.
+
+_ELIGIBLE_TAGS = f"""
+SELECT id, actor.location AS location, body, posted_time, location.name AS place_name, actor.id AS actor_id,
+       {sqlparts.city_key('actor.location')} AS city,
+       {sqlparts.state_key(sqlparts.state_tokens('actor.location'))} AS state,
+       {sqlparts.state_key_by_name(sqlparts.state_tokens('actor.location'))} AS state_by_name
+FROM posts WHERE {sqlparts.ELIGIBLE}"""
+
+ENGLISH_PROFILE_POSTS_SQL = f"SELECT id, actor.location AS location, body FROM posts WHERE {sqlparts.ELIGIBLE}"
+
+TAG_CITY_POSTS_SQL = f"SELECT city AS key, location, body AS text FROM ({_ELIGIBLE_TAGS}) WHERE city IS NOT NULL"
+
+TAG_STATE_POSTS_SQL = f"SELECT state AS key, location, body AS text FROM ({_ELIGIBLE_TAGS}) WHERE state IS NOT NULL"
+
+TAG_STATES_BY_NAME_SQL = f"""
+SELECT state_by_name AS key, location, body AS text FROM ({_ELIGIBLE_TAGS}) WHERE state_by_name IS NOT NULL"""
+
+CITY_POST_COUNTS_SQL = f"""
+SELECT city AS key, count(*) AS count FROM ({_ELIGIBLE_TAGS}) WHERE city IS NOT NULL
+GROUP BY 1 ORDER BY count DESC, key"""
+
+CITY_STATE_CROSSTAB_SQL = f"""
+SELECT city, state, count(*) AS count FROM ({_ELIGIBLE_TAGS})
+WHERE city IS NOT NULL OR state IS NOT NULL GROUP BY 1, 2"""
+
+LOCATION_TAG_COVERAGE_SQL = f"""
+SELECT count(*) AS eligible, count(city) AS city, count(state) AS state, count(state_by_name) AS state_by_name,
+       count_if(city IS NOT NULL OR state IS NOT NULL OR state_by_name IS NOT NULL) AS "any",
+       count_if(city IS NULL AND state IS NULL AND state_by_name IS NULL) AS "none"
+FROM ({_ELIGIBLE_TAGS})"""
+
+UNTAGGED_LOCATION_COUNTS_SQL = f"""
+SELECT location, count(*) AS count FROM ({_ELIGIBLE_TAGS}) WHERE city IS NULL AND state IS NULL GROUP BY 1"""
+
+DAILY_CITY_VOLUME_SQL = f"""
+SELECT CAST({sqlparts.utc('posted_time')} AS DATE) AS day, city AS key, count(*) AS count
+FROM ({_ELIGIBLE_TAGS}) WHERE city IS NOT NULL GROUP BY 1, 2"""
+
+DAILY_TAG_RATE_SQL = f"""
+SELECT CAST({sqlparts.utc('posted_time')} AS DATE) AS day, count(*) AS eligible, count(city) AS tagged,
+       count(city) / count(*) AS rate
+FROM ({_ELIGIBLE_TAGS}) GROUP BY 1"""
+
+PLACE_VS_PROFILE_CITY_SQL = f"""
+SELECT city AS key, trim(regexp_replace({sqlparts.lower_full('place_name')},
+                          '^[\\s\\p{{Z}}\\x{{85}}]+|[\\s\\p{{Z}}\\x{{85}}]+$', '', 'g')) AS place,
+       count(*) AS posts, any_value(place = city) AS agree
+FROM ({_ELIGIBLE_TAGS}) WHERE city IS NOT NULL AND place_name IS NOT NULL GROUP BY 1, 2"""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from postlens.functions import text
 from postlens.operators import activity, dedupe, graph, quality, sketches, stats, words
+from postlens.plans import sqlparts
 from postlens.session import configure
 from postlens.sources import tables
 
@@ -188,3 +189,140 @@ def mention_pagerank(spark: SparkSession, root: str) -> DataFrame:
 def mention_components(spark: SparkSession, root: str) -> DataFrame:
     """Connected communities of the (undirected) mention graph."""
     return graph.connected_components(_mention_pairs(spark, root))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB reference SQL stating what the queries above return.
+
+COUNT_POSTS_SQL = "SELECT count(*) AS count FROM posts"
+
+LANGUAGE_COUNTS_SQL = """
+SELECT actor.language AS language, count(*) AS posts, count(DISTINCT id) AS distinct_posts,
+       count(DISTINCT actor.id) AS actors
+FROM posts GROUP BY 1"""
+
+HOURLY_POST_VOLUME_SQL = f"""
+SELECT date_trunc('hour', {sqlparts.utc('posted_time')}) AS hour, count(*) AS posts,
+       count(DISTINCT id) AS distinct_posts, count(DISTINCT actor.id) AS actors
+FROM posts GROUP BY 1"""
+
+ACTOR_ACTIVITY_SUMMARY_SQL = f"""
+SELECT actor.id AS actor_id, count(*) AS posts, count(DISTINCT id) AS distinct_posts,
+       min({sqlparts.utc('posted_time')}) AS first_posted, max({sqlparts.utc('posted_time')}) AS last_posted,
+       count(DISTINCT actor.location) AS locations
+FROM posts GROUP BY 1"""
+
+TOP_POSTING_ACTORS_SQL = """
+WITH per_actor AS (
+  SELECT actor.id AS actor_id, count(DISTINCT id) AS distinct_posts FROM posts GROUP BY 1),
+latest AS (
+  SELECT actor.id AS actor_id, actor.preferred_username AS username,
+         row_number() OVER (PARTITION BY actor.id ORDER BY posted_time DESC,
+                            actor.preferred_username IS NULL, actor.preferred_username) AS rn
+  FROM posts)
+SELECT p.actor_id, l.username, p.distinct_posts
+FROM per_actor p JOIN latest l ON l.actor_id IS NOT DISTINCT FROM p.actor_id AND l.rn = 1
+ORDER BY p.distinct_posts DESC, p.actor_id LIMIT 100"""
+
+DUPLICATE_BODY_GROUPS_SQL = """
+SELECT body, count(DISTINCT id) AS posts, count(DISTINCT actor.id) AS actors
+FROM posts WHERE body IS NOT NULL AND body <> ''
+GROUP BY body HAVING count(DISTINCT id) >= 2"""
+
+TEXT_LENGTH_STATS_BY_LANGUAGE_SQL = """
+SELECT actor.language AS language, count(*) AS posts, avg(length(body)) AS mean_len,
+       min(length(body)) AS min_len, max(length(body)) AS max_len
+FROM posts WHERE body IS NOT NULL GROUP BY 1"""
+
+NEW_ACTOR_DAILY_COUNTS_SQL = f"""
+WITH firsts AS (SELECT actor.id AS a, CAST(min({sqlparts.utc('posted_time')}) AS DATE) AS day FROM posts GROUP BY 1),
+active AS (SELECT CAST({sqlparts.utc('posted_time')} AS DATE) AS day, count(DISTINCT actor.id) AS active_actors
+           FROM posts GROUP BY 1)
+SELECT f.day, count(*) AS new_actors, any_value(a.active_actors) AS active_actors
+FROM firsts f JOIN active a ON a.day = f.day GROUP BY f.day"""
+
+ACTOR_SESSIONS_SQL = f"""
+WITH t AS (SELECT DISTINCT actor.id AS actor_id, id, {sqlparts.utc('posted_time')} AS ts FROM posts
+           WHERE actor.id IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new
+      FROM t WINDOW w AS (PARTITION BY actor_id ORDER BY ts)),
+s AS (SELECT *, sum(new) OVER (PARTITION BY actor_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT actor_id, min(ts) AS session_start, max(ts) AS session_end, count(DISTINCT id) AS posts
+FROM s GROUP BY actor_id, sid"""
+
+VALIDATE_POSTS_SQL = """
+WITH c AS (SELECT id, count(*) AS n FROM posts GROUP BY id)
+SELECT 'null_body' AS "check", count_if(body IS NULL) AS "rows" FROM posts
+UNION ALL SELECT 'empty_body', count_if(body = '') FROM posts
+UNION ALL SELECT 'repeated_id', coalesce(sum(n) FILTER (WHERE n > 1), 0) FROM c
+UNION ALL SELECT 'null_language', count_if(actor.language IS NULL) FROM posts
+UNION ALL SELECT 'no_profile_location', count_if(actor.location IS NULL OR actor.location = '') FROM posts
+UNION ALL SELECT 'half_coordinates', count_if((geo.lat IS NULL) <> (geo.lon IS NULL)) FROM posts
+UNION ALL SELECT 'coordinates_out_of_range',
+  count_if(geo.lat IS NOT NULL AND geo.lon IS NOT NULL AND (abs(geo.lat) > 90 OR abs(geo.lon) > 180)) FROM posts
+UNION ALL SELECT 'zero_coordinates', count_if(geo.lat = 0 AND geo.lon = 0) FROM posts"""
+
+QUARANTINE_BAD_GEO_SQL = """
+SELECT id, geo.lat AS lat, geo.lon AS lon,
+  CASE WHEN (geo.lat IS NULL) <> (geo.lon IS NULL) THEN 'half'
+       WHEN abs(geo.lat) > 90 OR abs(geo.lon) > 180 THEN 'range'
+       ELSE 'zero' END AS reason
+FROM posts
+WHERE (geo.lat IS NULL) <> (geo.lon IS NULL)
+   OR (geo.lat IS NOT NULL AND geo.lon IS NOT NULL AND (abs(geo.lat) > 90 OR abs(geo.lon) > 180 OR (geo.lat = 0 AND geo.lon = 0)))"""
+
+PLACE_COUNTRY_COUNTS_SQL = """
+SELECT upper(trim(location.platform_country_code)) AS country, count(*) AS posts,
+       count(DISTINCT location.platform_place_type) AS place_types
+FROM posts WHERE location.platform_country_code IS NOT NULL GROUP BY 1"""
+
+GEO_GRID_COUNTS_SQL = """
+SELECT CAST(floor(geo.lat) AS INTEGER) AS lat_cell, CAST(floor(geo.lon) AS INTEGER) AS lon_cell,
+       count(*) AS posts, count(DISTINCT id) AS distinct_posts
+FROM posts
+WHERE geo.lat IS NOT NULL AND geo.lon IS NOT NULL AND abs(geo.lat) <= 90 AND abs(geo.lon) <= 180
+  AND NOT (geo.lat = 0 AND geo.lon = 0)
+GROUP BY 1, 2"""
+
+LOCATION_STRING_COUNTS_SQL = f"""
+SELECT norm, count(*) AS posts, count(DISTINCT actor_id) AS actors FROM (
+  SELECT trim(regexp_replace({sqlparts.lower_full('actor.location')},
+              '[\\s\\p{{Z}}\\x{{0b}}\\x{{1c}}-\\x{{1f}}\\x{{85}}]+', ' ', 'g')) AS norm, actor.id AS actor_id
+  FROM posts)
+WHERE norm IS NOT NULL AND norm <> '' GROUP BY norm"""
+
+SAMPLE_PROFILE_LOCATIONS_SQL = """
+SELECT actor.location AS location FROM posts
+WHERE actor.language = 'en' AND actor.location IS NOT NULL
+  AND ('0x' || substr(md5(id), 1, 8))::UBIGINT / 4294967296.0 < 0.1"""
+
+POST_TOKENS_SQL = f"""
+SELECT id, CAST(generate_subscripts(t, 1) - 1 AS INTEGER) AS pos, unnest(t) AS token
+FROM (SELECT id, {sqlparts.tokens('body')} AS t FROM posts)"""
+
+TOP_HASHTAGS_SQL = f"""
+SELECT tag, count(*) AS count FROM (SELECT unnest({sqlparts.tokens('body')}) AS tag FROM posts)
+WHERE tag LIKE '#_%' GROUP BY tag ORDER BY count DESC, tag LIMIT 100"""
+
+TOP_MENTIONS_SQL = f"""
+SELECT mention, count(*) AS count FROM (SELECT unnest({sqlparts.tokens('body')}) AS mention FROM posts)
+WHERE mention LIKE '@_%' GROUP BY mention ORDER BY count DESC, mention LIMIT 100"""
+
+VOCABULARY_TOKEN_TOTALS_SQL = f"""
+SELECT v.word, v.rank, count(*) AS occurrences, count(DISTINCT t.id) AS posts
+FROM (SELECT id, unnest({sqlparts.tokens('body')}) AS token FROM posts) t
+JOIN vocabulary v ON v.word = t.token
+GROUP BY v.word, v.rank"""
+
+MENTION_GRAPH_EDGES_SQL = f"""
+SELECT source, substr(m, 2) AS target, count(*) AS mentions, count(DISTINCT id) AS posts
+FROM (SELECT {sqlparts.lower_full('actor.preferred_username')} AS source, id, unnest({sqlparts.tokens('body')}) AS m
+      FROM posts WHERE actor.preferred_username IS NOT NULL)
+WHERE m LIKE '@_%' GROUP BY 1, 2"""
+
+URL_HOST_COUNTS_SQL = """
+SELECT host, count(*) AS links, count(DISTINCT id) AS posts FROM (
+  SELECT id, lower(regexp_extract(w, '^(?i:https?)://([^/?#:]*)', 1)) AS host
+  FROM (SELECT id, unnest(regexp_split_to_array(body, '[\\s\\p{Z}\\x{0b}\\x{1c}-\\x{1f}\\x{85}]+')) AS w FROM posts)
+  WHERE regexp_matches(w, '^(?i:https?)://'))
+WHERE host <> '' GROUP BY host"""
