@@ -122,7 +122,7 @@ def classify(lines: DataFrame) -> DataFrame:
                     F.spark_partition_id().alias("_task")))
 
 
-def _with_status(classified: DataFrame, status: str) -> DataFrame:
+def with_status(classified: DataFrame, status: str) -> DataFrame:
     return classified.filter((F.col("status") == status) & (F.col("_task") >= 0))
 
 
@@ -131,20 +131,25 @@ def ingest_posts(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     ``keep`` carries extra line columns (e.g. ``path``, ``arrived_at``) along.
     """
-    return _with_status(classify(lines), POST).select(*POST_COLUMNS, *keep)
+    return with_status(classify(lines), POST).select(*POST_COLUMNS, *keep)
 
 
 def ingest_rejects(lines: DataFrame) -> DataFrame:
     """Rejected lines with the reason of their first failure."""
-    return _with_status(classify(lines), REJECTED).select("path", "line_no", "line", "reason")
+    return with_status(classify(lines), REJECTED).select("path", "line_no", "line", "reason")
 
 
 def file_quality(lines: DataFrame) -> DataFrame:
     """Per file: lines, accepted posts, skipped and rejected lines."""
-    c = classify(lines)
-    return (c.groupBy("path")
+    return summarize_files(classify(lines))
+
+
+def summarize_files(classified: DataFrame) -> DataFrame:
+    """Per-file outcome counts of already classified lines."""
+    return (classified.groupBy("path")
             .agg(F.min("arrived_at").alias("arrived_at"),
                  F.count(F.lit(1)).alias("lines"),
                  F.count_if(F.col("status") == POST).alias("posts"),
                  F.count_if(F.col("status") == SKIPPED).alias("skipped"),
-                 F.count_if(F.col("status") == REJECTED).alias("rejects")))
+                 F.count_if(F.col("status") == REJECTED).alias("rejects"))
+            .select("path", "arrived_at", "lines", "posts", "skipped", "rejects"))
