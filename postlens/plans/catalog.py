@@ -5,7 +5,7 @@ Each entry takes ``(spark, table_folder)`` and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from postlens.plans import features, ingest, places, reports
+from postlens.plans import features, ingest, jobs, places, reports
 
 QUERIES = {
     # posts table reports
@@ -79,6 +79,7 @@ QUERIES = {
     "resume_ingest": ingest.resume_ingest,
     "merge_posts_by_id": ingest.merge_posts_by_id,
     "delivery_lateness_report": ingest.delivery_lateness_report,
+    "write_posts_by_day": jobs.write_posts_by_day,
 }
 
 # DuckDB SQL that states the result of a query, for the queries where SQL can
