@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from postlens.functions import places
 from postlens.operators.broadcast import broadcast_if_small
+from postlens.sources.tables import spread
 
 def _profile_location() -> Column:
     return F.col("actor.location")
@@ -130,7 +131,8 @@ def tag_gazetteer(posts: DataFrame, gazetteer: DataFrame, max_rows: int = 1_000_
     lowest precedence wins, ties by lowest place_id. Output: id, location,
     place_id, kind, state_code; rows without a match are dropped.
 
-    Plan: each eligible row expands to its candidate phrases, which are
+    Plan: the narrow (id, location) rows are spread over the cluster if the
+    scan is narrow; each row then expands to its candidate phrases, which are
     hash-joined against the broadcast gazetteer (checked against ``max_rows``;
     larger gazetteers use a shuffle join). Only matching candidates are then
     shuffled, by a per-row id, to pick the winner, so a location shared by many
@@ -141,7 +143,7 @@ def tag_gazetteer(posts: DataFrame, gazetteer: DataFrame, max_rows: int = 1_000_
     if max_words == 0:
         return posts.sparkSession.createDataFrame(
             [], "id string, location string, place_id bigint, kind string, state_code string")
-    rows = (english_profile_posts(posts)
+    rows = (spread(english_profile_posts(posts).select("id", "location"))
             .select("id", "location", F.monotonically_increasing_id().alias("_row"))
             .withColumn("phrase", F.explode(candidate_phrases(F.lower(F.col("location")), max_words))))
     matches = rows.join(broadcast_if_small(gaz.drop("words"), max_rows), "phrase")

@@ -13,7 +13,7 @@ LATE_AFTER_SECONDS = 600
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
-    return tables.activity_lines(spark, root)
+    return tables.spread(tables.activity_lines(spark, root))
 
 
 def scan_archive_lines(spark: SparkSession, root: str) -> DataFrame:

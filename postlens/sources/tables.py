@@ -14,6 +14,21 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread a narrow input over the cluster before heavy per-row work.
+
+    A table stored as a few large row groups scans as a few tasks; parsing,
+    regex matching and tokenizing then run on a few cores while the rest idle.
+    When the scan yields fewer partitions than the cluster's default
+    parallelism the rows are redistributed (round robin); a large input
+    already has enough partitions and is left alone, so no shuffle is added.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Lazily read one table; Catalyst prunes its columns and pushes filters."""
     return spark.read.parquet(table_path(root, name))
