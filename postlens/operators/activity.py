@@ -81,8 +81,9 @@ def sessions(posts: DataFrame, gap_minutes: int = 30) -> DataFrame:
     of one (account, bucket) lie closer than the gap, so they share a session
     and collapse into one summary row by a partial aggregation. Only the
     bucket summaries, at most one per gap interval of the time span, are
-    ordered per account to find the session breaks. Distinct post ids are
-    then counted per session.
+    ordered per account to find the session breaks. Posts then join their
+    bucket's session (keyed by account and bucket, so a hot account spreads
+    over its buckets) for the session end and distinct post count.
     """
     gap = gap_minutes * 60 * 1_000_000
     triples = (posts.select(_actor().alias("actor_id"), "id", _time().alias("t"))
@@ -91,14 +92,14 @@ def sessions(posts: DataFrame, gap_minutes: int = 30) -> DataFrame:
     buckets = (triples.groupBy("actor_id", "bucket")
                .agg(F.min("t").alias("b_start"), F.max("t").alias("b_end")))
     w = Window.partitionBy("actor_id").orderBy("bucket")
-    breaks = (buckets
+    starts = (buckets
               .withColumn("prev_end", F.lag("b_end").over(w))
               .withColumn("new", F.col("prev_end").isNull()
                           | (F.unix_micros(F.col("b_start")) - F.unix_micros(F.col("prev_end")) > gap))
               .withColumn("session_start", F.max(F.when(F.col("new"), F.col("b_start"))).over(
-                  w.rowsBetween(Window.unboundedPreceding, 0))))
-    spans = (breaks.groupBy("actor_id", "session_start").agg(F.max("b_end").alias("session_end")))
-    counts = (triples.join(breaks.select("actor_id", "bucket", "session_start"), ["actor_id", "bucket"])
-              .groupBy("actor_id", "session_start").agg(F.count_distinct("id").alias("posts")))
-    return spans.join(counts, ["actor_id", "session_start"]).select(
-        "actor_id", "session_start", "session_end", "posts")
+                  w.rowsBetween(Window.unboundedPreceding, 0)))
+              .select("actor_id", "bucket", "session_start"))
+    return (triples.join(starts, ["actor_id", "bucket"])
+            .groupBy("actor_id", "session_start")
+            .agg(F.max("t").alias("session_end"), F.count_distinct("id").alias("posts"))
+            .select("actor_id", "session_start", "session_end", "posts"))

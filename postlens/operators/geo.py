@@ -60,9 +60,18 @@ def with_state(df: DataFrame, location: str = "location", by_name: bool = False,
             .drop(toks))
 
 
+def only_tagged(df: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` column is not NULL, evaluating the key once.
+
+    A plain filter on the key would be pushed below the projection that
+    computes it and re-run every place test inside the filter; exploding the
+    (at most one) key of each row keeps a single evaluation.
+    """
+    return df.withColumn(key, F.explode(F.array_compact(F.array(F.col(key)))))
+
+
 def _tagged(df: DataFrame, key: str) -> DataFrame:
-    return (df.filter(F.col(key).isNotNull())
-            .select(F.col(key).alias("key"), "location", F.col("body").alias("text")))
+    return only_tagged(df, key).select(F.col(key).alias("key"), "location", F.col("body").alias("text"))
 
 
 def tag_cities(posts: DataFrame, cities: Sequence[str] = places.CITIES) -> DataFrame:

@@ -27,8 +27,12 @@ def key_tokens(tagged: DataFrame, key: str = "key", body: str = "text") -> DataF
 
 
 def in_vocabulary(token_rows: DataFrame, vocabulary: DataFrame, token: str = "token") -> DataFrame:
-    """Keep token occurrences equal to a vocabulary word (broadcast semi join)."""
-    words = vocabulary.select(F.col("word").alias(token)).distinct()
+    """Keep token occurrences equal to a vocabulary word (broadcast semi join).
+
+    A semi join ignores repeated words on the vocabulary side, so the list is
+    used as it is, without a deduplicating shuffle.
+    """
+    words = vocabulary.select(F.col("word").alias(token))
     return token_rows.join(broadcast_if_small(words, VOCABULARY_MAX_ROWS), token, "left_semi")
 
 
@@ -57,11 +61,14 @@ def tfidf_top_words(counts: DataFrame, n: int = 10) -> DataFrame:
     score = count / total(key) * ln(K / df(token)), K = keys with any count,
     df = keys where the token occurs. Ties by token.
     """
-    keys = counts.select(F.count_distinct("key")).scalar()
-    totals = counts.groupBy("key").agg(F.sum("count").alias("total"))
+    # One row per key; K comes from a window over these rows, which are
+    # bounded by the key set (place keys), so the counts are computed once and
+    # no second pass over the texts is needed for K.
+    totals = (counts.groupBy("key").agg(F.sum("count").alias("total"))
+              .withColumn("keys", F.count(F.lit(1)).over(Window.partitionBy())))
     dfs = counts.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
     scored = (counts.join(totals, "key").join(dfs, "token")
-              .withColumn("score", F.col("count") / F.col("total") * F.ln(keys / F.col("df"))))
+              .withColumn("score", F.col("count") / F.col("total") * F.ln(F.col("keys") / F.col("df"))))
     return top_n_per_key(scored, n, "key", "token", "score")
 
 

@@ -91,7 +91,7 @@ def daily_city_volume(spark: SparkSession, root: str) -> DataFrame:
     """City-tagged posts per (UTC day, city)."""
     posts = _posts(spark, root)
     rows = geo.with_city(geo.eligible(posts).select(F.col("actor.location").alias("location"), "posted_time"))
-    return (rows.filter(F.col("city").isNotNull())
+    return (geo.only_tagged(rows, "city")
             .groupBy(activity.utc_day().alias("day"), F.col("city").alias("key"))
             .agg(F.count(F.lit(1)).alias("count")))
 
@@ -110,7 +110,7 @@ def place_vs_profile_city(spark: SparkSession, root: str) -> DataFrame:
     posts = _posts(spark, root)
     rows = geo.with_city(geo.eligible(posts).select(F.col("actor.location").alias("location"),
                                                     F.col("location.name").alias("place_name")))
-    rows = rows.filter(F.col("city").isNotNull() & F.col("place_name").isNotNull())
+    rows = geo.only_tagged(rows.filter(F.col("place_name").isNotNull()), "city")
     place = F.trim(F.regexp_replace(F.lower(F.col("place_name")), r"(?U)^\s+|\s+$", ""))
     return (rows.groupBy(F.col("city").alias("key"), place.alias("place"))
             .agg(F.count(F.lit(1)).alias("posts"))
@@ -122,7 +122,7 @@ def approx_distinct_actors_by_city(spark: SparkSession, root: str) -> DataFrame:
     posts = _posts(spark, root)
     rows = geo.with_city(geo.eligible(posts).select(F.col("actor.location").alias("location"),
                                                     F.col("actor.id").alias("actor_id")))
-    return sketches.approx_distinct_by(rows.filter(F.col("city").isNotNull()).withColumnRenamed("city", "key"),
+    return sketches.approx_distinct_by(geo.only_tagged(rows, "city").withColumnRenamed("city", "key"),
                                        "key", "actor_id", "actors")
 
 
