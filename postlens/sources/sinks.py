@@ -17,11 +17,13 @@ def write_parquet(df: DataFrame, dest: str, partition_by: Sequence[str] = ()) ->
 def write_json_lines(df: DataFrame, dest: str, max_files: int | None = None) -> None:
     """JSON lines; NULL fields are kept as JSON null so every row has all columns.
 
-    ``max_files`` caps the number of output files with ``coalesce``, which
-    merges partitions without a shuffle.
+    ``max_files`` caps the number of output files. A wider input is
+    repartitioned to that many partitions: a ``coalesce`` would also narrow
+    the scan and filter upstream of it to ``max_files`` tasks, while the
+    shuffle moves only the rows being written.
     """
-    if max_files is not None:
-        df = df.coalesce(max_files)
+    if max_files is not None and df.rdd.getNumPartitions() > max_files:
+        df = df.repartition(max_files)
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(dest)
 
 
