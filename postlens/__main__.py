@@ -5,7 +5,43 @@ from __future__ import annotations
 import argparse
 
 from postlens.plans import jobs
+from postlens.plans.catalog import QUERIES
 from postlens.session import build_session
+from postlens.sources import sinks
+from postlens.streaming import jobs as stream_jobs
+from postlens.streaming.archive_stream import read_archive_stream
+
+STREAM_JOBS = {
+    "ingest": stream_jobs.start_ingest,
+    "city-counts": stream_jobs.start_city_counts,
+    "minute-volume": stream_jobs.start_minute_volume,
+    "hashtag-windows": stream_jobs.start_hashtag_windows,
+    "dedupe": stream_jobs.start_dedupe,
+    "state-word-counts": stream_jobs.start_state_word_counts,
+}
+
+
+def _run_query(spark, args) -> None:
+    df = QUERIES[args.name](spark, args.tables)
+    if not args.dest:
+        df.show(args.n, truncate=False)
+    elif args.format == "parquet":
+        sinks.write_parquet(df, args.dest)
+    elif args.format == "json":
+        sinks.write_json_lines(df, args.dest)
+    else:
+        df.write.mode("overwrite").option("header", "true").csv(args.dest)
+
+
+def _run_stream(spark, args) -> None:
+    lines = read_archive_stream(spark, args.landing, args.max_files)
+    trigger = {"processingTime": args.every} if args.every else stream_jobs.AVAILABLE_NOW
+    if args.name == "state-word-counts":
+        vocabulary = spark.read.parquet(args.vocabulary)
+        query = stream_jobs.start_state_word_counts(lines, vocabulary, args.out, args.checkpoint, trigger)
+    else:
+        query = STREAM_JOBS[args.name](lines, args.out, args.checkpoint, trigger)
+    query.awaitTermination()
 
 
 def main(argv=None) -> None:
@@ -72,8 +108,30 @@ def main(argv=None) -> None:
     for name in ("src", "quarantine", "clean"):
         p.add_argument(f"--{name}", required=True)
 
+    p = sub.add_parser("query", help="run a named query on a table folder; show it or write it")
+    p.add_argument("name")
+    p.add_argument("--tables", required=True, help="folder holding <table>.parquet datasets")
+    p.add_argument("--dest", help="write here instead of showing")
+    p.add_argument("--format", choices=["parquet", "json", "csv"], default="parquet")
+    p.add_argument("-n", type=int, default=20, help="rows to show")
+
+    p = sub.add_parser("stream", help="run a continuous job over a landing archive folder")
+    p.add_argument("name", choices=sorted(STREAM_JOBS))
+    p.add_argument("--landing", required=True, help="folder where gzip JSON-lines files land")
+    p.add_argument("--out", required=True)
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--vocabulary", help="vocabulary table (state-word-counts only)")
+    p.add_argument("--every", help="processing-time trigger, e.g. '1 minute'; default: process what landed and stop")
+    p.add_argument("--max-files", type=int, help="files per micro-batch")
+
     args = parser.parse_args(argv)
     spark = build_session(f"postlens-{args.job}")
+    if args.job == "query":
+        _run_query(spark, args)
+        return
+    if args.job == "stream":
+        _run_stream(spark, args)
+        return
     if args.job == "ingest":
         jobs.ingest_archive(spark, args.src, args.dest, args.rejects, args.source)
     elif args.job == "resume-ingest":
