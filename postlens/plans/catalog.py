@@ -71,6 +71,8 @@ QUERIES = {
     "year_candidates": features.year_candidates,
     "year_mention_counts": features.year_mention_counts,
     "predict_state_from_text": features.predict_state_from_text,
+    "state_word_counts_from_posts": features.state_word_counts_from_posts,
+    "year_mentions_by_city": features.year_mentions_by_city,
     # archive
     "scan_archive_lines": ingest.scan_archive_lines,
     "list_archive_files": ingest.list_archive_files,
@@ -131,6 +133,8 @@ REFERENCE_SQL = {
     "hashtags_by_state": features.HASHTAGS_BY_STATE_SQL,
     "bigram_counts_by_state": features.BIGRAM_COUNTS_BY_STATE_SQL,
     "year_mentions_by_state": features.YEAR_MENTIONS_BY_STATE_SQL,
+    "year_mentions_by_city": features.YEAR_MENTIONS_BY_CITY_SQL,
+    "state_word_counts_from_posts": features.STATE_WORD_COUNTS_FROM_POSTS_SQL,
     "geo_text_length_histogram": features.GEO_TEXT_LENGTH_HISTOGRAM_SQL,
     "text_length_histogram": features.TEXT_LENGTH_HISTOGRAM_SQL,
     "year_candidates": features.YEAR_CANDIDATES_SQL,

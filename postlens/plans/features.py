@@ -95,6 +95,25 @@ def approx_distinct_tokens_by_state(spark: SparkSession, root: str) -> DataFrame
     return sketches.approx_distinct_by(toks, "key", "token", "tokens")
 
 
+def state_word_counts_from_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Vocabulary word counts per state straight from the posts table.
+
+    Tags eligible posts with the default state matcher, tokenizes their bodies
+    and counts vocabulary words, in one plan with no stored tagged table: the
+    tagger is a projection and the vocabulary a broadcast semi join, so the
+    only shuffle is the final count.
+    """
+    from postlens.operators import geo
+    tagged = geo.tag_states(_table(spark, root, "posts"))
+    return words.word_counts_by_key(tagged, tables.vocabulary(spark, root))
+
+
+def year_mentions_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Year mentions per (city, year) in the stored city-tagged posts."""
+    ys = years.year_mentions(_table(spark, root, "city_posts"), "text", keep=("key",))
+    return ys.groupBy("key", "year").agg(F.count(F.lit(1)).alias("mentions"))
+
+
 def year_mentions_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Year mentions per (state, year) in the stored state-tagged posts."""
     ys = years.year_mentions(_table(spark, root, "state_posts"), "text", keep=("key",))
@@ -201,6 +220,19 @@ YEAR_MENTIONS_BY_STATE_SQL = f"""
 SELECT key, "year", count(*) AS mentions FROM ({sqlparts.year_matches('state_posts WHERE text IS NOT NULL', 'text', 'key,')})
 GROUP BY key, "year\""""
 
+YEAR_MENTIONS_BY_CITY_SQL = f"""
+SELECT key, "year", count(*) AS mentions FROM ({sqlparts.year_matches('city_posts WHERE text IS NOT NULL', 'text', 'key,')})
+GROUP BY key, "year\""""
+
+STATE_WORD_COUNTS_FROM_POSTS_SQL = f"""
+WITH tagged AS (
+  SELECT {sqlparts.state_key(sqlparts.state_tokens('actor.location'))} AS key, body AS text
+  FROM posts WHERE {sqlparts.ELIGIBLE})
+SELECT t.key, t.token, count(*) AS count
+FROM (SELECT key, unnest({sqlparts.tokens('text')}) AS token FROM tagged WHERE key IS NOT NULL) t
+WHERE t.token IN (SELECT word FROM vocabulary)
+GROUP BY t.key, t.token"""
+
 GEO_TEXT_LENGTH_HISTOGRAM_SQL = """
 SELECT CAST(length(text) AS BIGINT) AS text_len, count(*) AS count FROM city_posts
 WHERE text IS NOT NULL GROUP BY 1 ORDER BY 1"""
