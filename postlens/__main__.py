@@ -99,6 +99,8 @@ def main(argv=None) -> None:
     p.add_argument("--src", required=True)
     p.add_argument("--dest", required=True)
     p.add_argument("--fraction", type=float, default=0.1)
+    p.add_argument("--method", choices=["hash", "bernoulli"], default="hash")
+    p.add_argument("--seed", type=int, default=42)
 
     p = sub.add_parser("by-day", help="rewrite posts partitioned by day")
     p.add_argument("--src", required=True)
@@ -153,7 +155,7 @@ def main(argv=None) -> None:
     elif args.job == "export":
         jobs.export_subset(spark, args.src, args.keys, args.dest, args.max_files)
     elif args.job == "sample-locations":
-        jobs.sample_locations(spark, args.src, args.dest, args.fraction)
+        jobs.sample_locations(spark, args.src, args.dest, args.fraction, args.method, args.seed)
     elif args.job == "by-day":
         jobs.posts_by_day(spark, args.src, args.dest)
     elif args.job == "quarantine-geo":

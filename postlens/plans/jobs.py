@@ -123,11 +123,20 @@ def export_subset(spark: SparkSession, src: str, keys: Sequence[str], dest: str,
     sinks.write_json_lines(rows, dest, max_files=max_files)
 
 
-def sample_locations(spark: SparkSession, src: str, dest: str, fraction: float = 0.1) -> None:
-    """Repeatable sample of English accounts' profile locations as plain text."""
+def sample_locations(spark: SparkSession, src: str, dest: str, fraction: float = 0.1,
+                     method: str = "hash", seed: int = 42) -> None:
+    """Sample of English accounts' profile locations as plain text.
+
+    ``method='hash'`` keeps a row when the MD5 of its id falls below
+    ``fraction`` (repeatable, and rows of one id are in or out together);
+    ``method='bernoulli'`` is Spark's seeded row sample.
+    """
     posts = spark.read.parquet(src)
-    sample = posts.filter((F.col("actor.language") == "en") & F.col("actor.location").isNotNull()
-                          & reports.sample_fraction_test(F.col("id"), fraction))
+    eligible = posts.filter((F.col("actor.language") == "en") & F.col("actor.location").isNotNull())
+    if method == "hash":
+        sample = eligible.filter(reports.sample_fraction_test(F.col("id"), fraction))
+    else:
+        sample = eligible.sample(withReplacement=False, fraction=fraction, seed=seed)
     sinks.write_text(sample.select(F.col("actor.location").alias("location")), dest)
 
 
