@@ -123,6 +123,7 @@ def test_state_prediction_beats_majority(spark, sf001):
 
 
 def _post(i, t, body="b", pid=None):
+    """A made-up post row for the tests."""
     return (pid or f"p{i}", body, t, (f"u{i % 2}", None, None, "user", None, "en"), (None,) * 5, (None, None))
 
 

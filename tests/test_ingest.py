@@ -43,6 +43,7 @@ def _drop(path):
     return change
 
 
+# Made-up variants of the record above; several are deliberately broken lines.
 CASES = [
     ("unchanged", json.dumps(BASE), "post"),
     ("no summary key", variant(_drop(["actor", "summary"])), "rejected"),
