@@ -96,29 +96,41 @@ def tag_states(posts: DataFrame, by_name: bool = False,
 # ---------------------------------------------------------------------------
 # Gazetteer tagging
 
-# Runs of letters and digits; a gazetteer name must start and end on a run
-# boundary to be a whole phrase.
+# Runs of letters and digits. A whole-phrase occurrence of a name's core (its
+# text from the first to the last letter or digit) starts at the start of a
+# run and ends at the end of a run, so cores are matched by an equi-join on
+# run spans; leading or trailing punctuation of a name ('D.C.') is checked
+# around the matched span afterwards.
 _ALNUM_RUN = r"[\p{L}\p{N}]+"
+_ALNUM = r"[\p{L}\p{N}]"
 
 
 def prepare_gazetteer(gazetteer: DataFrame) -> DataFrame:
-    """Gazetteer rows keyed by their trimmed, lower-cased name, with word counts."""
-    name = F.lower(F.trim(F.regexp_replace(F.col("name"), r"(?U)^\s+|\s+$", "")))
+    """Gazetteer rows keyed by the letter/digit core of their trimmed, lower-cased name.
+
+    ``lead`` and ``trail`` hold punctuation before and after the core;
+    ``words`` is the number of letter/digit runs in the core.
+    """
+    name = F.lower(F.regexp_replace(F.col("name"), r"(?U)^\s+|\s+$", ""))
+    parts = F.regexp_extract(name, r"(?s)^([^\p{L}\p{N}]*)(.*?)([^\p{L}\p{N}]*)$", 2)
     return (gazetteer
-            .select(name.alias("phrase"), "place_id", "kind", "state_code", "precedence")
+            .select(name.alias("name"), "place_id", "kind", "state_code", "precedence")
+            .select(parts.alias("phrase"),
+                    F.regexp_extract("name", r"^([^\p{L}\p{N}]*)", 1).alias("lead"),
+                    F.regexp_extract("name", r"([^\p{L}\p{N}]*)$", 1).alias("trail"),
+                    "place_id", "kind", "state_code", "precedence")
             .filter(F.col("phrase") != "")
             .withColumn("words", F.size(F.regexp_extract_all(F.col("phrase"), F.lit(_ALNUM_RUN), 0))))
 
 
 def candidate_phrases(lowered: Column, max_words: int) -> Column:
-    """Every substring of ``lowered`` that starts at the start of a letter/digit
-    run and ends at the end of a run, spanning at most ``max_words`` runs.
-
-    A whole-phrase occurrence of a name is exactly one of these substrings, so
-    matching becomes an equi-join on the phrase.
+    """Structs (phrase, first, last) for every substring of ``lowered`` that
+    starts at the start of a letter/digit run and ends at the end of a run,
+    spanning at most ``max_words`` runs; ``first``/``last`` are 1-based
+    positions of its first and last character.
     """
     runs = F.regexp_extract_all(lowered, F.lit(_ALNUM_RUN), 0)
-    # Start offsets (1-based) of the runs: tile the text with \G(.*?)(run).
+    # End offsets of the runs: tile the text with \G(.*?)(run).
     tiles = F.regexp_extract_all(lowered, F.lit(r"(?s)\G.*?[\p{L}\p{N}]+"), 0)
     ends = F.aggregate(tiles, F.array().cast("array<int>"),
                        lambda acc, t: F.concat(acc, F.array(F.coalesce(F.get(acc, F.size(acc) - 1), F.lit(0)) + F.length(t))))
@@ -128,8 +140,26 @@ def candidate_phrases(lowered: Column, max_words: int) -> Column:
         F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
         lambda i: F.transform(
             F.sequence(i, F.least(i + max_words - 1, n - 1)),
-            lambda j: F.substring(lowered, F.get(starts, i), F.get(ends, j) - F.get(starts, i) + 1))))
-    return F.when(n > 0, spans).otherwise(F.array().cast("array<string>"))
+            lambda j: F.struct(
+                F.substring(lowered, F.get(starts, i), F.get(ends, j) - F.get(starts, i) + 1).alias("phrase"),
+                F.get(starts, i).alias("first"),
+                F.get(ends, j).alias("last")))))
+    return F.when(n > 0, spans).otherwise(F.array().cast("array<struct<phrase:string,first:int,last:int>>"))
+
+
+def _edges_match(lowered: Column) -> Column:
+    """The name's leading/trailing punctuation surrounds the matched core, and
+    the whole name is not preceded or followed by a letter or digit."""
+    lead_len, trail_len = F.length("lead"), F.length("trail")
+    lead_at = F.col("first") - lead_len
+    trail_end = F.col("last") + trail_len
+    lead_ok = (lead_len == 0) | (
+        (lead_at >= 1) & (F.substring(lowered, lead_at, lead_len) == F.col("lead"))
+        & ((lead_at == 1) | ~F.substring(lowered, lead_at - 1, 1).rlike(_ALNUM)))
+    trail_ok = (trail_len == 0) | (
+        (F.substring(lowered, F.col("last") + 1, trail_len) == F.col("trail"))
+        & ~F.substring(lowered, trail_end + 1, 1).rlike(_ALNUM))
+    return lead_ok & trail_ok
 
 
 def tag_gazetteer(posts: DataFrame, gazetteer: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
@@ -154,8 +184,11 @@ def tag_gazetteer(posts: DataFrame, gazetteer: DataFrame, max_rows: int = 1_000_
             [], "id string, location string, place_id bigint, kind string, state_code string")
     rows = (spread(english_profile_posts(posts).select("id", "location"))
             .select("id", "location", F.monotonically_increasing_id().alias("_row"))
-            .withColumn("phrase", F.explode(candidate_phrases(F.lower(F.col("location")), max_words))))
-    matches = rows.join(broadcast_if_small(gaz.drop("words"), max_rows), "phrase")
+            .select("id", "location", "_row",
+                    F.explode(candidate_phrases(F.lower(F.col("location")), max_words)).alias("c"))
+            .select("id", "location", "_row", "c.phrase", "c.first", "c.last"))
+    matches = (rows.join(broadcast_if_small(gaz.drop("words"), max_rows), "phrase")
+               .filter(_edges_match(F.lower(F.col("location")))))
     best = F.min(F.struct("precedence", "place_id", "kind", "state_code"))
     return (matches.groupBy("_row", "id", "location").agg(best.alias("w"))
             .select("id", "location", "w.place_id", "w.kind", "w.state_code"))

@@ -97,9 +97,11 @@ def test_gazetteer_tagging_matches_brute_force(spark):
     gaz = [(1, "state", "Texas", "TX", 5), (2, "city", " Austin ", "TX", 1), (3, "city", "Portland", "OR", 2),
            (4, "city", "Portland", "ME", 3), (5, "alias", "St. Louis", "MO", 1), (6, "city", "New York", "NY", 2),
            (7, "state", "New York", "NY", 4), (8, "city", "Coeur d'Alene", "ID", 1), (9, "city", "Zürich", "ZH", 1),
-           (10, "city", "York", "PA", 1)]
+           (10, "city", "York", "PA", 1), (11, "alias", "D.C.", "DC", 1), (12, "alias", "(Saint) Paul", "MN", 1),
+           (13, "alias", " Nola", "LA", 1)]
     locs = ["Austin, Texas", "austintx", "PORTLAND", "st. louis!", "St Louis", "New York City", "new-york",
-            "Coeur d'Alene, ID", "zürich", "xzürich", "yorkshire", "York", "Texas  Austin", "🙂austin🙂", " "]
+            "Coeur d'Alene, ID", "zürich", "xzürich", "yorkshire", "York", "Texas  Austin", "🙂austin🙂", " ",
+            "Washington, D.C.", "D.C.x", "xD.C.", "D.C", "d.c.!", "(saint) paul", "x(saint) paul", "NOLA baby"]
     gdf = spark.createDataFrame(gaz, "place_id bigint, kind string, name string, state_code string, precedence int")
     posts = _posts(spark, [(str(i), "en", loc, "b") for i, loc in enumerate(locs)])
     got = {int(r.id): (r.place_id, r.kind, r.state_code) for r in geo.tag_gazetteer(posts, gdf).collect()}
