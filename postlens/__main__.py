@@ -68,6 +68,7 @@ def main(argv=None) -> None:
     p.add_argument("--kind", choices=["city", "state", "state_by_name"], default="city")
     p.add_argument("--src", required=True)
     p.add_argument("--dest", required=True)
+    p.add_argument("--partition-by-key", action="store_true")
 
     p = sub.add_parser("count", help="print the number of posts")
     p.add_argument("--src", required=True)
@@ -141,7 +142,7 @@ def main(argv=None) -> None:
     elif args.job == "merge-posts":
         jobs.merge_posts(spark, args.posts, args.lines, args.dest, args.rejects)
     elif args.job == "tag":
-        jobs.tag_places(spark, args.src, args.dest, args.kind)
+        jobs.tag_places(spark, args.src, args.dest, args.kind, args.partition_by_key)
     elif args.job == "count":
         jobs.count_posts(spark, args.src)
     elif args.job == "top-keys":

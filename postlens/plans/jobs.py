@@ -71,16 +71,25 @@ def merge_posts(spark: SparkSession, posts_src: str, lines_src: str, dest: str,
         sinks.write_json_lines(ingest.ingest_rejects(lines), rejects_dest)
 
 
-def tag_places(spark: SparkSession, src: str, dest: str, kind: str = "city") -> None:
+def tag_places(spark: SparkSession, src: str, dest: str, kind: str = "city",
+               partition_by_key: bool = False) -> None:
     """Store city- or state-tagged posts (key, location, text) as Parquet.
 
     ``kind`` is 'city', 'state' (the original matcher) or 'state_by_name'.
+    With ``partition_by_key`` the table is laid out in one folder per key, so
+    jobs that filter on keys (subset exports) read only those folders.
     """
     configure(spark)
     posts = spark.read.parquet(src)
     tagged = {"city": lambda: geo.tag_cities(posts), "state": lambda: geo.tag_states(posts),
               "state_by_name": lambda: geo.tag_states(posts, by_name=True)}[kind]()
-    sinks.write_parquet(tagged, dest)
+    if partition_by_key:
+        # One shuffle groups each key's rows so a task writes few files; hot
+        # keys are split over several tasks by a hash of the row.
+        tagged = tagged.repartition("key", F.pmod(F.xxhash64("location", "text"), F.lit(8)))
+        sinks.write_parquet(tagged, dest, partition_by=["key"])
+    else:
+        sinks.write_parquet(tagged, dest)
 
 
 def count_posts(spark: SparkSession, src: str) -> int:

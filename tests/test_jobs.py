@@ -84,3 +84,16 @@ def test_resume_ingest_appends_then_nothing_left(spark, sf001, scratch):
     assert n == ingest_plans.resume_ingest(spark, sf001).count()
     first(spark, lines_src, log, posts, log)
     assert spark.read.parquet(posts).count() == n
+
+
+def test_tag_partitioned_by_key_prunes_exports(spark, sf001, scratch):
+    dest = os.path.join(scratch, "cities")
+    jobs.tag_places(spark, _posts_path(sf001), dest, "city", partition_by_key=True)
+    stored = spark.read.parquet(dest)
+    from postlens.plans import places
+    expected = places.tag_city_posts(spark, sf001)
+    assert sorted(map(tuple, stored.select("key", "location", "text").collect()), key=repr) == \
+        sorted(map(tuple, expected.collect()), key=repr)
+    subset = features.select_keys(stored, ["chicago"])
+    plan = subset._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(key" in plan and "chicago" in plan
