@@ -42,14 +42,59 @@ def read_batches(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(root).drop("batch")
 
 
+def _snapshots(root: str) -> str:
+    return f"{root.rstrip('/')}_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, root: str) -> int | None:
+    """Highest batch id covered by a compacted snapshot, or None."""
+    try:
+        snaps = spark.read.parquet(_snapshots(root))
+    except Exception:
+        return None
+    return snaps.select(F.max("upto")).first()[0]
+
+
+def _updates_since_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Emitted rows with their batch id: the latest snapshot (as batch = its
+    ``upto``) plus the batch folders written after it."""
+    batches = spark.read.parquet(root)
+    upto = _latest_snapshot(spark, root)
+    if upto is None:
+        return batches
+    snap = (spark.read.parquet(_snapshots(root)).filter(F.col("upto") == upto)
+            .withColumnRenamed("upto", "batch"))
+    return batches.filter(F.col("batch") > upto).unionByName(snap)
+
+
 def read_latest(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
-    """Per key, the row of the latest batch that emitted it."""
-    df = spark.read.parquet(root)
+    """Per key, the row of the latest batch that emitted it.
+
+    Reads the newest compacted snapshot (see ``compact``) and only the batch
+    folders written after it; the batch filter prunes the older folders.
+    """
+    df = _updates_since_snapshot(spark, root)
     values = [c for c in df.columns if c not in keys and c != "batch"]
     latest = F.max_by(F.struct(*values), F.col("batch"))
     return df.groupBy(*keys).agg(latest.alias("v")).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def compact(spark: SparkSession, root: str, keys: Sequence[str]) -> int | None:
+    """Fold every batch written so far into a snapshot of the current result.
+
+    The snapshot goes to ``<root>_snapshots/upto=<batch>``; ``read_latest``
+    then starts from it. Batch folders are left in place (the stream may
+    still replay its last batch), so compaction can run while the job runs.
+    Returns the batch id the snapshot covers.
+    """
+    upto = spark.read.parquet(root).select(F.max("batch")).first()[0]
+    if upto is None or upto == _latest_snapshot(spark, root):
+        return upto
+    current = read_latest(spark, root, keys)
+    current.write.mode("overwrite").parquet(f"{_snapshots(root)}/upto={upto}")
+    return upto
+
+
 def _start(df: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str,
            trigger: dict | None, mode: str = "append", name: str | None = None) -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).foreachBatch(each).option("checkpointLocation", checkpoint)

@@ -51,3 +51,23 @@ def test_gzip_stream_ingest_lines_and_files(spark, data_dir, scratch):
              for r in ingest.file_quality(archive.select_ingest_lines(tables.activity_lines(spark, root))).collect()}
     assert files == batch
 
+
+
+def test_compacted_results_equal_full_replay(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    rows = tables.activity_lines(spark, root).collect()
+    cut = sorted(r.arrived_at for r in rows)[len(rows) // 2]
+    landing, out, ckpt = (os.path.join(scratch, d) for d in ("landing", "out", "ckpt"))
+    _land([r for r in rows if r.arrived_at <= cut], landing)
+    jobs.start_minute_volume(read_archive_stream(spark, landing, 2), out, ckpt).awaitTermination()
+    before = {r.minute: r.posts for r in jobs.read_latest(spark, out, ["minute"]).collect()}
+    upto = jobs.compact(spark, out, ["minute"])
+    assert upto is not None
+    assert {r.minute: r.posts for r in jobs.read_latest(spark, out, ["minute"]).collect()} == before
+    _land([r for r in rows if r.arrived_at > cut], landing)
+    jobs.start_minute_volume(read_archive_stream(spark, landing, 2), out, ckpt).awaitTermination()
+    got = {r.minute: r.posts for r in jobs.read_latest(spark, out, ["minute"]).collect()}
+    posts = ingest.ingest_posts(archive.select_ingest_lines(tables.activity_lines(spark, root)))
+    from pyspark.sql import functions as F
+    expected = {r.m: r["count"] for r in posts.groupBy(F.date_trunc("minute", "posted_time").alias("m")).count().collect()}
+    assert got == expected and got
