@@ -80,6 +80,6 @@ WHERE regexp_extract(path, '[^/]*$') LIKE '%.json.gz'
   AND NOT starts_with(regexp_extract(path, '[^/]*$'), '.')"""
 
 LIST_ARCHIVE_FILES_SQL = """
-SELECT path, count(*) AS lines, min(arrived_at) AS arrived_at FROM activity_lines
+SELECT path, count(*) AS lines, min(timezone('UTC', arrived_at)) AS arrived_at FROM activity_lines
 WHERE regexp_matches(regexp_extract(path, '[^/]*$'), '\\.json\\.gz')
 GROUP BY path"""
