@@ -8,6 +8,7 @@ from postlens.plans import jobs
 from postlens.plans.catalog import QUERIES
 from postlens.session import build_session
 from postlens.sources import sinks
+from postlens.sources.archive import scan_files
 from postlens.streaming import jobs as stream_jobs
 from postlens.streaming.archive_stream import read_archive_stream
 
@@ -54,6 +55,10 @@ def main(argv=None) -> None:
     p.add_argument("--rejects")
     p.add_argument("--source", choices=[jobs.ARCHIVE_FILES, jobs.LINE_TABLE], default=jobs.ARCHIVE_FILES)
 
+    p = sub.add_parser("list-files", help="list archive files whose base name matches a pattern")
+    p.add_argument("--src", required=True)
+    p.add_argument("--pattern", default=r"\.json\.gz")
+
     p = sub.add_parser("resume-ingest", help="ingest files not yet committed in the log")
     for name in ("lines", "log", "posts", "log-dest"):
         p.add_argument(f"--{name}", required=True)
@@ -135,7 +140,9 @@ def main(argv=None) -> None:
     if args.job == "stream":
         _run_stream(spark, args)
         return
-    if args.job == "ingest":
+    if args.job == "list-files":
+        scan_files(spark, args.src, args.pattern).orderBy("path").show(1000, truncate=False)
+    elif args.job == "ingest":
         jobs.ingest_archive(spark, args.src, args.dest, args.rejects, args.source)
     elif args.job == "resume-ingest":
         jobs.resume_ingest(spark, args.lines, args.log, args.posts, args.log_dest, args.rejects)

@@ -17,6 +17,7 @@ from postlens.functions import places
 from postlens.operators.broadcast import broadcast_if_small
 from postlens.sources.tables import spread
 
+
 def _profile_location() -> Column:
     return F.col("actor.location")
 

@@ -4,8 +4,6 @@ import json
 import os
 from datetime import datetime, timezone
 
-from pyspark.sql import functions as F
-
 from postlens.operators import ingest
 from postlens.sources import archive
 
