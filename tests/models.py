@@ -20,3 +20,36 @@ def years(text, padding=30):
         a, b = m.start("year"), m.end("year")
         out.append((text[max(a - padding, 0):a], m.group("year"), text[b:b + padding]))
     return out
+
+
+def city(location, cities):
+    low = location.lower()
+    return next((c for c in cities if c in low), None)
+
+
+def state_tokens(location):
+    # Case-insensitive [a-z] also takes the four non-ASCII letters the matcher accepts.
+    return re.findall("[a-z]+", location, re.I)
+
+
+def state(location, states):
+    toks = state_tokens(location)
+    first_name, first_code = states[0]
+    if any(t.lower() == first_name.lower() or t == first_code for t in toks):
+        return first_code
+    return next((code for _, code in states if code in toks), None)
+
+
+def state_by_name(location, states):
+    toks = state_tokens(location)
+    coded = next((code for _, code in states if code in toks), None)
+    if coded:
+        return coded
+    words = [t.lower() for t in toks]
+    best = None
+    for i, (name, code) in enumerate(states):
+        parts = name.lower().split()
+        hit = any(words[j:j + len(parts)] == parts for j in range(len(words) - len(parts) + 1))
+        if hit and (best is None or len(name) > best[0] or (len(name) == best[0] and i < best[1])):
+            best = (len(name), i, code)
+    return best[2] if best else None

@@ -1,7 +1,9 @@
+from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from postlens.functions import places
 from postlens.operators import geo
+from tests import models
 
 CITY_CASES = [
     ("New York, NY", "new york"), ("Boston / Chicago", "chicago"), ("Seattle, Washington", "seattle"),
@@ -106,3 +108,21 @@ def test_gazetteer_tagging_matches_brute_force(spark):
     posts = _posts(spark, [(str(i), "en", loc, "b") for i, loc in enumerate(locs)])
     got = {int(r.id): (r.place_id, r.kind, r.state_code) for r in geo.tag_gazetteer(posts, gdf).collect()}
     assert got == _brute_force_gazetteer(list(enumerate(locs)), gaz)
+
+_pieces = st.sampled_from(["New York", "new york", "NY", "CA", "Ca", "TX", "IN", "Texas", "West Virginia", "Virginia",
+                           "Kansas", "Arkansas", "Kansas City", "ALABAMA", "AL", "İN", "ſ", "K", "Boston", "Chicago",
+                           "Charlottesville", "Mesa", "DC", "District of Columbia", "Washington", ",", " ", "/", ".",
+                           "2020", "🙂", "é", "-", "North", "Dakota", "SAN DIEGO"])
+_location_texts = st.lists(_pieces, min_size=1, max_size=6).map("".join)
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(_location_texts, min_size=20, max_size=80))
+def test_taggers_match_python_models(spark, values):
+    df = spark.createDataFrame(list(enumerate(values)), "i int, location string")
+    both = geo.with_state(geo.with_state(geo.with_city(df), out="state"), by_name=True, out="by_name").collect()
+    for r in both:
+        v = values[r.i]
+        assert r.city == models.city(v, places.CITIES), v
+        assert r.state == models.state(v, places.STATES), v
+        assert r.by_name == models.state_by_name(v, places.STATES), v
