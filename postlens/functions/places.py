@@ -74,13 +74,20 @@ def state_key(tokens: Column, states: Sequence[tuple[str, str]] = STATES) -> Col
     return F.when(first, F.lit(first_code)).otherwise(state_code_match(tokens, states))
 
 
-def state_key_by_name(tokens: Column, states: Sequence[tuple[str, str]] = STATES) -> Column:
+def padded_words(tokens: Column) -> Column:
+    """' ' + lower-cased tokens joined by ' ' + ' ', for whole-word name tests."""
+    return F.concat(F.lit(" "), F.array_join(F.transform(tokens, lambda t: F.lower(t)), " "), F.lit(" "))
+
+
+def state_key_by_name(tokens: Column, padded: Column | None = None,
+                      states: Sequence[tuple[str, str]] = STATES) -> Column:
     """State code from a code token, else from a full name spelled by the tokens.
 
     Names are compared as lower-case words against runs of consecutive
-    lower-cased tokens; the longest name wins, ties by list order.
+    lower-cased tokens; the longest name wins, ties by list order. ``padded``
+    is ``padded_words(tokens)``, best passed as a column computed once.
     """
-    padded = F.concat(F.lit(" "), F.array_join(F.transform(tokens, lambda t: F.lower(t)), " "), F.lit(" "))
+    padded = padded_words(tokens) if padded is None else padded
     by_length = sorted(enumerate(states), key=lambda item: (-len(item[1][0]), item[0]))
     by_name = F.coalesce(*[
         F.when(padded.contains(f" {name.lower()} "), F.lit(code)) for _, (name, code) in by_length

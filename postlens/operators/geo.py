@@ -51,14 +51,18 @@ def with_state(df: DataFrame, location: str = "location", by_name: bool = False,
                states: Sequence[tuple[str, str]] = places.STATES, out: str = "state") -> DataFrame:
     """Add the state key of a location column (NULL when no state matches).
 
-    The letter tokens are computed once in their own projection, so the
-    per-state tests reuse them instead of re-running the regex.
+    The letter tokens (and, for names, the joined lower-case words) are
+    computed once in their own projections, so the per-state tests reuse them
+    instead of re-running the regex or the join for every state.
     """
-    toks = f"_{out}_tokens"
-    key = places.state_key_by_name(F.col(toks), states) if by_name else places.state_key(F.col(toks), states)
-    return (df.withColumn(toks, places.state_tokens(F.col(location)))
-            .withColumn(out, key)
-            .drop(toks))
+    toks, padded = f"_{out}_tokens", f"_{out}_words"
+    df = df.withColumn(toks, places.state_tokens(F.col(location)))
+    if by_name:
+        df = df.withColumn(padded, places.padded_words(F.col(toks)))
+        key = places.state_key_by_name(F.col(toks), F.col(padded), states)
+    else:
+        key = places.state_key(F.col(toks), states)
+    return df.withColumn(out, key).drop(toks, padded)
 
 
 def only_tagged(df: DataFrame, key: str) -> DataFrame:
