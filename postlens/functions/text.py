@@ -76,23 +76,25 @@ def year_matches(text: Column, padding: int = 30) -> Column:
 
     Context is cut from the original text, up to ``padding`` code points on
     each side, and may overlap neighbouring matches. NULL text gives NULL.
+    ``text`` should be a column reference (it is used inside a lambda).
+
+    The whole matches tile the text, so one pass over (match, lead) pairs
+    accumulates each year's 0-based offset; the per-match lambda then only
+    reads its own offset.
     """
     segments = F.regexp_extract_all(text, F.lit(YEAR_MATCH), 0)
     leads = F.regexp_extract_all(text, F.lit(YEAR_MATCH), 1)
-    # Running end offset of each segment: ends[i] = sum of lengths of segments 0..i.
-    ends = F.aggregate(
-        segments,
-        F.array().cast("array<int>"),
-        lambda acc, seg: F.concat(
-            acc, F.array(F.coalesce(F.get(acc, F.size(acc) - 1), F.lit(0)) + F.length(seg))),
+    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<int>").alias("offsets"))
+    offsets = F.aggregate(
+        F.arrays_zip(segments.alias("seg"), leads.alias("lead")),
+        start,
+        lambda acc, m: F.struct(
+            (acc["end"] + F.length(m["seg"])).alias("end"),
+            F.concat(acc["offsets"], F.array(acc["end"] + F.length(m["lead"]))).alias("offsets")),
+        lambda acc: acc["offsets"],
     )
-
-    def one(pair: Column, i: Column) -> Column:
-        start = F.coalesce(F.get(ends, i - 1), F.lit(0)) + F.length(pair["lead"])
-        return F.struct(
-            F.substring(text, F.greatest(start - padding, F.lit(0)) + 1, F.least(start, F.lit(padding))).alias("prefix"),
-            F.substring(text, start + 1, 4).alias("year"),
-            F.substring(text, start + 5, padding).alias("suffix"),
-        )
-
-    return F.transform(F.arrays_zip(leads.alias("lead")), one)
+    return F.transform(offsets, lambda o: F.struct(
+        F.substring(text, F.greatest(o - padding, F.lit(0)) + 1, F.least(o, F.lit(padding))).alias("prefix"),
+        F.substring(text, o + 1, 4).alias("year"),
+        F.substring(text, o + 5, padding).alias("suffix"),
+    ))

@@ -128,28 +128,47 @@ def prepare_gazetteer(gazetteer: DataFrame) -> DataFrame:
             .withColumn("words", F.size(F.regexp_extract_all(F.col("phrase"), F.lit(_ALNUM_RUN), 0))))
 
 
-def candidate_phrases(lowered: Column, max_words: int) -> Column:
-    """Structs (phrase, first, last) for every substring of ``lowered`` that
-    starts at the start of a letter/digit run and ends at the end of a run,
-    spanning at most ``max_words`` runs; ``first``/``last`` are 1-based
-    positions of its first and last character.
+def run_spans(lowered: Column) -> Column:
+    """Array of (first, last) 1-based positions of the letter/digit runs.
+
+    The runs tile the text as \\G(.*?)(run) matches, so one pass over
+    (tile, run) pairs accumulates each run's end offset.
     """
     runs = F.regexp_extract_all(lowered, F.lit(_ALNUM_RUN), 0)
-    # End offsets of the runs: tile the text with \G(.*?)(run).
     tiles = F.regexp_extract_all(lowered, F.lit(r"(?s)\G.*?[\p{L}\p{N}]+"), 0)
-    ends = F.aggregate(tiles, F.array().cast("array<int>"),
-                       lambda acc, t: F.concat(acc, F.array(F.coalesce(F.get(acc, F.size(acc) - 1), F.lit(0)) + F.length(t))))
-    n = F.size(runs)
-    starts = F.transform(runs, lambda r, i: F.get(ends, i) - F.length(r) + 1)
-    spans = F.flatten(F.transform(
+    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<first:int,last:int>>").alias("spans"))
+    return F.aggregate(
+        F.arrays_zip(tiles.alias("tile"), runs.alias("run")),
+        start,
+        lambda acc, r: F.struct(
+            (acc["end"] + F.length(r["tile"])).alias("end"),
+            F.concat(acc["spans"], F.array(F.struct(
+                (acc["end"] + F.length(r["tile"]) - F.length(r["run"]) + 1).alias("first"),
+                (acc["end"] + F.length(r["tile"])).alias("last")))).alias("spans")),
+        lambda acc: acc["spans"],
+    )
+
+
+def candidate_phrases(lowered: Column, spans: Column, max_words: int) -> Column:
+    """Structs (phrase, first, last) for every substring of ``lowered`` that
+    starts at the start of a letter/digit run and ends at the end of a run,
+    spanning at most ``max_words`` runs.
+
+    ``lowered`` and ``spans`` (from ``run_spans``) should be column
+    references computed in an earlier projection: the nested lambdas read
+    them per candidate.
+    """
+    n = F.size(spans)
+    every = F.flatten(F.transform(
         F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
         lambda i: F.transform(
             F.sequence(i, F.least(i + max_words - 1, n - 1)),
             lambda j: F.struct(
-                F.substring(lowered, F.get(starts, i), F.get(ends, j) - F.get(starts, i) + 1).alias("phrase"),
-                F.get(starts, i).alias("first"),
-                F.get(ends, j).alias("last")))))
-    return F.when(n > 0, spans).otherwise(F.array().cast("array<struct<phrase:string,first:int,last:int>>"))
+                F.substring(lowered, F.get(spans, i)["first"],
+                            F.get(spans, j)["last"] - F.get(spans, i)["first"] + 1).alias("phrase"),
+                F.get(spans, i)["first"].alias("first"),
+                F.get(spans, j)["last"].alias("last")))))
+    return F.when(n > 0, every).otherwise(F.array().cast("array<struct<phrase:string,first:int,last:int>>"))
 
 
 def _edges_match(lowered: Column) -> Column:
@@ -188,12 +207,14 @@ def tag_gazetteer(posts: DataFrame, gazetteer: DataFrame, max_rows: int = 1_000_
         return posts.sparkSession.createDataFrame(
             [], "id string, location string, place_id bigint, kind string, state_code string")
     rows = (spread(english_profile_posts(posts).select("id", "location"))
-            .select("id", "location", F.monotonically_increasing_id().alias("_row"))
-            .select("id", "location", "_row",
-                    F.explode(candidate_phrases(F.lower(F.col("location")), max_words)).alias("c"))
-            .select("id", "location", "_row", "c.phrase", "c.first", "c.last"))
+            .select("id", "location", F.lower(F.col("location")).alias("lowered"),
+                    F.monotonically_increasing_id().alias("_row"))
+            .withColumn("_spans", run_spans(F.col("lowered")))
+            .select("id", "location", "lowered", "_row",
+                    F.explode(candidate_phrases(F.col("lowered"), F.col("_spans"), max_words)).alias("c"))
+            .select("id", "location", "lowered", "_row", "c.phrase", "c.first", "c.last"))
     matches = (rows.join(broadcast_if_small(gaz.drop("words"), max_rows), "phrase")
-               .filter(_edges_match(F.lower(F.col("location")))))
+               .filter(_edges_match(F.col("lowered"))))
     best = F.min(F.struct("precedence", "place_id", "kind", "state_code"))
     return (matches.groupBy("_row", "id", "location").agg(best.alias("w"))
             .select("id", "location", "w.place_id", "w.kind", "w.state_code"))
