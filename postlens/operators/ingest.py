@@ -16,6 +16,8 @@ a first element of actor.languages. A present key with JSON null passes
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from postlens.functions.timeparse import parse_iso8601
@@ -114,16 +116,21 @@ def classify(lines: DataFrame) -> DataFrame:
     all_ok = F.lit(True)
     for flag, _ in _REQUIRED:
         all_ok = all_ok & F.col(flag)
-    # ``_task`` is a non-deterministic column. Filters on ``status`` reference
-    # it, which keeps Catalyst from pushing them below this projection, where
-    # the predicate would inline (and re-run) the JSON parse per reference.
     return (fields.withColumn("_all_ok", all_ok)
-            .select(*lines.columns, status.alias("status"), reason.alias("reason"), *POST_COLUMNS,
-                    F.spark_partition_id().alias("_task")))
+            .select(*lines.columns, status.alias("status"), reason.alias("reason"), *POST_COLUMNS))
+
 
+def with_status(classified: DataFrame, status: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """``columns`` (default all) of the rows of one status.
 
-def with_status(classified: DataFrame, status: str) -> DataFrame:
-    return classified.filter((F.col("status") == status) & (F.col("_task") >= 0))
+    Each row explodes into its selected columns or nothing. A plain filter on
+    ``status`` would be pushed below the projections that compute it and
+    inline the JSON parse once per reference; the explode keeps a single
+    evaluation.
+    """
+    row = F.struct(*[F.col(c) for c in (columns or classified.columns)])
+    kept = F.explode(F.array_compact(F.array(F.when(F.col("status") == status, row))))
+    return classified.select(kept.alias("_row")).select("_row.*")
 
 
 def ingest_posts(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -131,12 +138,12 @@ def ingest_posts(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     ``keep`` carries extra line columns (e.g. ``path``, ``arrived_at``) along.
     """
-    return with_status(classify(lines), POST).select(*POST_COLUMNS, *keep)
+    return with_status(classify(lines), POST, [*POST_COLUMNS, *keep])
 
 
 def ingest_rejects(lines: DataFrame) -> DataFrame:
     """Rejected lines with the reason of their first failure."""
-    return with_status(classify(lines), REJECTED).select("path", "line_no", "line", "reason")
+    return with_status(classify(lines), REJECTED, ["path", "line_no", "line", "reason"])
 
 
 def file_quality(lines: DataFrame) -> DataFrame:

@@ -124,10 +124,9 @@ def start_ingest(lines: DataFrame, out: str, checkpoint: str, trigger: dict | No
     def each(batch: DataFrame, batch_id: int) -> None:
         classified = ingest.classify(batch).persist()
         try:
-            write_batch(ingest.with_status(classified, ingest.POST).select(*POST_COLUMNS),
-                        f"{out}/posts", batch_id)
-            write_batch(ingest.with_status(classified, ingest.REJECTED)
-                        .select("path", "line_no", "line", "reason"), f"{out}/rejects", batch_id)
+            write_batch(ingest.with_status(classified, ingest.POST, POST_COLUMNS), f"{out}/posts", batch_id)
+            write_batch(ingest.with_status(classified, ingest.REJECTED, ["path", "line_no", "line", "reason"]),
+                        f"{out}/rejects", batch_id)
             write_batch(ingest.summarize_files(classified), f"{out}/files", batch_id)
         finally:
             classified.unpersist()
