@@ -13,7 +13,12 @@ LATE_AFTER_SECONDS = 600
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
-    return tables.spread(tables.activity_lines(spark, root))
+    return tables.activity_lines(spark, root)
+
+
+def _lines_to_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Selected lines, spread over the cluster when the scan is narrow (parsing is heavy)."""
+    return tables.spread(archive.select_ingest_lines(_lines(spark, root)))
 
 
 def scan_archive_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -28,12 +33,12 @@ def list_archive_files(spark: SparkSession, root: str, pattern: str = archive.DE
 
 def ingest_activity(spark: SparkSession, root: str) -> DataFrame:
     """Typed posts from the archive's selected files."""
-    return ingest.ingest_posts(archive.select_ingest_lines(_lines(spark, root)))
+    return ingest.ingest_posts(_lines_to_parse(spark, root))
 
 
 def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Lines of selected files that the ingest rejects, with a reason."""
-    return ingest.ingest_rejects(archive.select_ingest_lines(_lines(spark, root)))
+    return ingest.ingest_rejects(_lines_to_parse(spark, root))
 
 
 def pending_lines(lines: DataFrame, log: DataFrame) -> DataFrame:
@@ -49,20 +54,19 @@ def pending_lines(lines: DataFrame, log: DataFrame) -> DataFrame:
 
 def resume_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Typed posts from the selected files an earlier, stopped run did not commit."""
-    lines = _lines(spark, root)
+    lines = tables.spread(_lines(spark, root))
     return ingest.ingest_posts(pending_lines(lines, tables.ingest_log(spark, root)))
 
 
 def merge_posts_by_id(spark: SparkSession, root: str) -> DataFrame:
     """Posts table upserted by id with freshly ingested archive posts."""
-    fresh = ingest.ingest_posts(archive.select_ingest_lines(_lines(spark, root)),
-                                keep=("arrived_at", "path", "line_no"))
+    fresh = ingest.ingest_posts(_lines_to_parse(spark, root), keep=("arrived_at", "path", "line_no"))
     return dedupe.merge_by_id(tables.posts(spark, root), fresh)
 
 
 def delivery_lateness_report(spark: SparkSession, root: str) -> DataFrame:
     """Per arrival hour: ingested posts, those over 10 minutes late, worst lag."""
-    posts = ingest.ingest_posts(archive.select_ingest_lines(_lines(spark, root)), keep=("arrived_at",))
+    posts = ingest.ingest_posts(_lines_to_parse(spark, root), keep=("arrived_at",))
     lag_us = F.unix_micros("arrived_at") - F.unix_micros("posted_time")
     return (posts.groupBy(F.date_trunc("hour", "arrived_at").alias("hour"))
             .agg(F.count(F.lit(1)).alias("posts"),
