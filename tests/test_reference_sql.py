@@ -19,3 +19,14 @@ def test_query_matches_reference_sql(spark, data_dir, folder, name):
         assert sorted(got, key=sort_key) == sorted(expected, key=sort_key)
     if folder == "sf0.01" and name not in {"duplicate_body_groups"}:
         assert got, "reference comparison on an empty result proves little"
+
+
+@pytest.mark.parametrize("n", [1, 7, 10])
+def test_top_keys_cut_off_ties(spark, data_dir, n):
+    from postlens.plans import features
+
+    root = f"{data_dir}/sf0.01"
+    got = [tuple(r) for r in features.top_city_keys(spark, root, n).collect()]
+    _, expected = duckdb_rows(root, f"SELECT key, count(*) AS count FROM city_posts GROUP BY key "
+                                    f"ORDER BY count DESC, key LIMIT {n}")
+    assert got == [tuple(r) for r in expected] and len(got) == n
