@@ -23,9 +23,14 @@ def _profile_location() -> Column:
 
 
 def is_english(language: Column | None = None) -> Column:
-    """The account's first language is exactly 'en' (NULL is not English)."""
+    """Filter condition: the account's first language is exactly 'en'.
+
+    A NULL language gives NULL, which a filter treats as false. The plain
+    equality is pushed into the Parquet reader (row groups without 'en' are
+    skipped), which a wrapped form such as coalesce(...) would prevent.
+    """
     language = F.col("actor.language") if language is None else language
-    return F.coalesce(language == "en", F.lit(False))
+    return language == "en"
 
 
 def eligible(posts: DataFrame) -> DataFrame:

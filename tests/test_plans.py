@@ -22,13 +22,15 @@ def test_no_python_evaluation_in_any_batch_query(spark, sf001):
 
 
 def test_tagging_scans_once_without_shuffle(spark, sf001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     for name in ["tag_city_posts", "tag_state_posts", "tag_states_by_name", "english_profile_posts"]:
         plan = _final(_plan(QUERIES[name](spark, sf001)))
         assert "Exchange" not in plan, name
         assert plan.count("FileScan") == 1, name
         assert "ReadSchema: struct<body:string,actor:struct<location:string,language:string>>" in plan \
             or "ReadSchema: struct<id:string,body:string,actor:struct<location:string,language:string>>" in plan, name
-        assert "PushedFilters: [IsNotNull(actor.location)" in plan, name
+        pushed = plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
+        assert "EqualTo(actor.language,en)" in pushed and "IsNotNull(actor.location)" in pushed, name
 
 
 def test_word_counts_broadcast_the_vocabulary(spark, sf001):
