@@ -17,8 +17,14 @@ def _half() -> Column:
     return _lat().isNull() != _lon().isNull()
 
 
+def _in_range() -> Column:
+    """Both present and inside [-90, 90] x [-180, 180], as plain comparisons
+    the Parquet reader can use."""
+    return (_lat() >= -90) & (_lat() <= 90) & (_lon() >= -180) & (_lon() <= 180)
+
+
 def _out_of_range() -> Column:
-    return _lat().isNotNull() & _lon().isNotNull() & ((F.abs(_lat()) > 90) | (F.abs(_lon()) > 180))
+    return _lat().isNotNull() & _lon().isNotNull() & ~_in_range()
 
 
 def _zero() -> Column:
@@ -27,8 +33,7 @@ def _zero() -> Column:
 
 def usable_point() -> Column:
     """Both coordinates present, in range, and not (0, 0)."""
-    return (_lat().isNotNull() & _lon().isNotNull() & (F.abs(_lat()) <= 90) & (F.abs(_lon()) <= 180)
-            & ~((_lat() == 0) & (_lon() == 0)))
+    return _in_range() & ((_lat() != 0) | (_lon() != 0))
 
 
 CHECKS = ["null_body", "empty_body", "repeated_id", "null_language", "no_profile_location",

@@ -26,8 +26,13 @@ def base_name(path: Column) -> Column:
 
 
 def is_ingest_file(path: Column) -> Column:
+    """Base name ends in '.json.gz' and starts with neither '_' nor '.'.
+
+    The suffix holds no '/', so the path's own suffix decides it; that test
+    is a plain string predicate the Parquet reader can evaluate.
+    """
     name = base_name(path)
-    return name.endswith(INGEST_SUFFIX) & ~name.startswith("_") & ~name.startswith(".")
+    return path.endswith(INGEST_SUFFIX) & ~name.startswith("_") & ~name.startswith(".")
 
 
 def select_ingest_lines(lines: DataFrame) -> DataFrame:
