@@ -17,8 +17,13 @@ def holdout_split(tagged: DataFrame, column: str = "text") -> tuple[DataFrame, D
     return rows.filter(~F.col("_test")).drop("_test"), rows.filter(F.col("_test")).drop("_test")
 
 
-def train_state_model(train: DataFrame, vocab_size: int = 1 << 18, smoothing: float = 1.0):
-    """Fit tokens -> term counts -> multinomial naive Bayes on (key, text) rows."""
+def train_state_model(train: DataFrame, vocab_size: int = 1 << 16, smoothing: float = 1.0):
+    """Fit tokens -> term counts -> multinomial naive Bayes on (key, text) rows.
+
+    The model holds one weight per (label, term) on the driver and in a
+    broadcast, so the vocabulary is capped at the ``vocab_size`` most frequent
+    terms: 51 states x 65,536 terms is about 27 MB of doubles.
+    """
     stages = [
         StringIndexer(inputCol="key", outputCol="label"),
         CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocab_size, minDF=1.0),
