@@ -79,17 +79,31 @@ def read_archive_lines(spark: SparkSession, root: str, glob: str = "*" + INGEST_
 
     Each file is read whole (gzip cannot be split anyway), split on '\\n' and
     numbered from 0; a final line break does not make an extra empty line.
-    ``arrived_at`` is the file's modification time, i.e. when it landed.
+    ``path`` is relative to ``root``; ``arrived_at`` is the file's
+    modification time, i.e. when it landed.
     """
     # Passed as keywords: ``text()`` resets these options from its own defaults.
     files = (spark.read
              .text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=glob)
-             .select(F.col("_metadata.file_path").alias("path"),
+             .select(relative_path(root).alias("path"),
                      F.col("_metadata.file_modification_time").alias("arrived_at"),
                      F.col("value")))
     return lines_of_files(files)
 
 
+def relative_path(root: str) -> Column:
+    """Path of the file being read, relative to ``root``.
+
+    Spark reports file paths as URIs: percent-escapes are decoded (keeping
+    '+', which form decoding would turn into a space) before the root is
+    stripped.
+    """
+    prefix = root.rstrip("/").split("://")[-1].lstrip("/") + "/"
+    quoted = "".join(c if c.isalnum() or c in "/_" else "\\" + c for c in prefix)
+    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, r"^.*?" + quoted, "")
+
+
 def lines_of_files(files: DataFrame) -> DataFrame:
     """(path, arrived_at, value) whole-file rows to (path, line_no, arrived_at, line)."""
     parts = F.split(F.col("value"), "\n")

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from postlens.sources.archive import INGEST_SUFFIX, lines_of_files
+from postlens.schemas import ARCHIVE_LINES
+from postlens.sources.archive import INGEST_SUFFIX, lines_of_files, relative_path, select_ingest_lines
 
 # Files older than this, relative to the newest file seen, would be ignored
 # by the file source; archives are replayed in full, so keep every file.
@@ -29,17 +30,11 @@ def read_archive_stream(spark: SparkSession, root: str, max_files_per_trigger: i
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=glob)
-    prefix = root.rstrip("/") + "/"
-    relative = F.regexp_replace(F.col("_metadata.file_path"), r"^.*?" + _quote(prefix.split("://")[-1].lstrip("/")), "")
-    return lines_of_files(files.select(relative.alias("path"),
+    return lines_of_files(files.select(relative_path(root).alias("path"),
                                        F.col("_metadata.file_modification_time").alias("arrived_at"),
                                        F.col("value")))
 
 
-def _quote(text: str) -> str:
-    return "".join("\\" + c if not c.isalnum() and c not in "/_" else c for c in text)
-
-
 def read_line_table_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming line table from Parquet line files landing under ``root``.
 
@@ -47,9 +42,6 @@ def read_line_table_stream(spark: SparkSession, root: str, max_files_per_trigger
     (columns path, line_no, arrived_at, line). All lines of a landed file are
     in the same micro-batch; only lines of ingest files are kept.
     """
-    from postlens.schemas import ARCHIVE_LINES
-    from postlens.sources.archive import select_ingest_lines
-
     reader = (spark.readStream.schema(ARCHIVE_LINES).option("maxFileAge", MAX_FILE_AGE)
               .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet"))
     if max_files_per_trigger:

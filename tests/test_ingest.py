@@ -138,7 +138,7 @@ def test_archive_files_round_trip(spark, scratch):
     with open(os.path.join(scratch, "a", "notes.txt"), "w") as fh:
         fh.write("not an archive file\n")
     got = archive.read_archive_lines(spark, scratch).collect()
-    found = sorted((r.path.split(scratch)[-1].lstrip("/"), r.line_no, r.line) for r in got)
+    found = sorted((r.path, r.line_no, r.line) for r in got)
     assert found == [("a/00.json.gz", 0, "{\"x\": 1}"), ("a/00.json.gz", 1, ""), ("a/00.json.gz", 2, "{\"x\": 2}"),
                      ("a/b/01.json.gz", 0, "{\"x\": 3}")]
     listed = sorted(r.path.split("/")[-1] for r in archive.scan_files(spark, scratch).collect())

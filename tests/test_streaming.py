@@ -40,7 +40,7 @@ def test_gzip_stream_city_counts_with_restart(spark, data_dir, scratch):
 def test_gzip_stream_ingest_lines_and_files(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
     rows = tables.activity_lines(spark, root).collect()
-    landing, out, ckpt = (os.path.join(scratch, d) for d in ("landing", "out", "ckpt"))
+    landing, out, ckpt = (os.path.join(scratch, d) for d in ("landing zone+1", "out", "ckpt"))
     _land(rows, landing)
     jobs.start_ingest(read_archive_stream(spark, landing), out, ckpt).awaitTermination()
     posts = jobs.read_batches(spark, f"{out}/posts")
