@@ -72,7 +72,7 @@ def merge_posts(spark: SparkSession, posts_src: str, lines_src: str, dest: str,
 
 
 def tag_places(spark: SparkSession, src: str, dest: str, kind: str = "city",
-               partition_by_key: bool = False) -> None:
+               partition_by_key: bool = False, rows_per_file: int = 1_000_000) -> None:
     """Store city- or state-tagged posts (key, location, text) as Parquet.
 
     ``kind`` is 'city', 'state' (the original matcher) or 'state_by_name'.
@@ -84,14 +84,27 @@ def tag_places(spark: SparkSession, src: str, dest: str, kind: str = "city",
     tagged = {"city": lambda: geo.tag_cities(posts), "state": lambda: geo.tag_states(posts),
               "state_by_name": lambda: geo.tag_states(posts, by_name=True)}[kind]()
     if partition_by_key:
-        # One shuffle groups each key's rows so a task writes few files; hot
-        # keys are split over several tasks by a hash of the row.
-        tagged = tagged.repartition("key", F.pmod(F.xxhash64("location", "text"), F.lit(8)))
-        sinks.write_parquet(tagged, dest, partition_by=["key"])
+        sinks.write_parquet(spread_keys(tagged, rows_per_file), dest, partition_by=["key"])
     else:
         sinks.write_parquet(tagged, dest)
 
 
+def spread_keys(tagged: DataFrame, rows_per_file: int) -> DataFrame:
+    """Group rows by key for a key-partitioned write, splitting big keys.
+
+    Each key is cut into ceil(rows / rows_per_file) slices by a hash of the
+    row, taken from a count per key (a small aggregate over the key set), so
+    a key holding a third of all rows spreads over many tasks and files while
+    a small key stays in one. The keys come from a place list, so the slice
+    table is bounded by the list's length and is broadcast.
+    """
+    slices = (tagged.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
+              .select("key", F.greatest(F.ceil(F.col("_n") / rows_per_file), F.lit(1)).alias("_slices")))
+    salted = (tagged.join(F.broadcast(slices), "key")
+              .withColumn("_slice", F.pmod(F.xxhash64("location", "text"), F.col("_slices"))))
+    return salted.repartition("key", "_slice").drop("_slices", "_slice")
+
+
 def count_posts(spark: SparkSession, src: str) -> int:
     """Print and return the number of rows of a posts table."""
     n = stats.count_rows(spark.read.parquet(src)).first()["count"]
