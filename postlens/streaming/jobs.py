@@ -141,18 +141,33 @@ def start_city_counts(lines: DataFrame, out: str, checkpoint: str, trigger: dict
     return _updates(counts, out, checkpoint, trigger, "city_counts")
 
 
-def start_minute_volume(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def _bounded(posts: DataFrame, max_lateness: str | None) -> DataFrame:
+    """Optionally bound state with a watermark on posting time.
+
+    By default nothing is dropped and state keeps every window. With
+    ``max_lateness`` (e.g. '2 days') Spark finalises windows older than the
+    watermark and frees their state, and posts later than that are dropped:
+    a deliberate trade of completeness for bounded state.
+    """
+    return posts if max_lateness is None else posts.withWatermark("posted_time", max_lateness)
+
+
+def start_minute_volume(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                        max_lateness: str | None = None) -> StreamingQuery:
     """Running post counts per minute of posting time; late posts count in their minute."""
-    posts = _posts(lines)
-    counts = posts.groupBy(F.date_trunc("minute", "posted_time").alias("minute")).agg(
-        F.count(F.lit(1)).alias("posts"))
+    posts = _bounded(_posts(lines), max_lateness)
+    # Grouping by the window itself lets a watermark, when set, evict state.
+    counts = (posts.groupBy(F.window("posted_time", "1 minute").alias("w"))
+              .agg(F.count(F.lit(1)).alias("posts"))
+              .select(F.col("w.start").alias("minute"), "posts"))
     return _updates(counts, out, checkpoint, trigger, "minute_volume")
 
 
 def start_hashtag_windows(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                          length: str = "1 hour", slide: str = "15 minutes") -> StreamingQuery:
+                          length: str = "1 hour", slide: str = "15 minutes",
+                          max_lateness: str | None = None) -> StreamingQuery:
     """Running hashtag counts in sliding windows of posting time."""
-    posts = _posts(lines)
+    posts = _bounded(_posts(lines), max_lateness)
     tags = posts.select("posted_time", F.explode(text.hashtags(text.tokens(F.col("body")))).alias("tag"))
     counts = (tags.groupBy(F.window("posted_time", length, slide).alias("w"), "tag")
               .agg(F.count(F.lit(1)).alias("count"))
