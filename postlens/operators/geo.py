@@ -77,7 +77,7 @@ def only_tagged(df: DataFrame, key: str) -> DataFrame:
     computes it and re-run every place test inside the filter; exploding the
     (at most one) key of each row keeps a single evaluation.
     """
-    return df.withColumn(key, F.explode(F.array_compact(F.array(F.col(key)))))
+    return df.withColumn(key, F.explode(F.when(F.col(key).isNotNull(), F.array(F.col(key)))))
 
 
 def _tagged(df: DataFrame, key: str) -> DataFrame:

@@ -129,7 +129,7 @@ def with_status(classified: DataFrame, status: str, columns: Sequence[str] | Non
     evaluation.
     """
     row = F.struct(*[F.col(c) for c in (columns or classified.columns)])
-    kept = F.explode(F.array_compact(F.array(F.when(F.col("status") == status, row))))
+    kept = F.explode(F.when(F.col("status") == status, F.array(row)))
     return classified.select(kept.alias("_row")).select("_row.*")
 
 
