@@ -76,7 +76,7 @@ def state_key(tokens: Column, states: Sequence[tuple[str, str]] = STATES) -> Col
 
 def padded_words(tokens: Column) -> Column:
     """' ' + lower-cased tokens joined by ' ' + ' ', for whole-word name tests."""
-    return F.concat(F.lit(" "), F.array_join(F.transform(tokens, lambda t: F.lower(t)), " "), F.lit(" "))
+    return F.concat(F.lit(" "), F.lower(F.array_join(tokens, " ")), F.lit(" "))
 
 
 def state_key_by_name(tokens: Column, padded: Column | None = None,

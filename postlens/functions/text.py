@@ -21,9 +21,9 @@ TOKEN_RUN = r"[a-z0-9#@]+"
 WHITE_RUN = r"(?U)[\s\x1c-\x1f]+"
 
 # A shared link: 'http://' or 'https://' (scheme in any case) at the start of
-# the text or after white space; group 1 is the host, which ends at '/', '?',
-# '#', ':' or white space.
-LINK_HOST = r"(?U)(?:^|(?<=[\s\x1c-\x1f]))(?i:https?)://([^\s\x1c-\x1f/?#:]*)"
+# the text or after white space; group 1 is the (non-empty) host, which ends
+# at '/', '?', '#', ':' or white space.
+LINK_HOST = r"(?U)(?:^|(?<=[\s\x1c-\x1f]))(?i:https?)://([^\s\x1c-\x1f/?#:]+)"
 
 # Year mentions 1500-1999 with one non-word delimiter (or a text edge) on each
 # side. Word characters are Unicode letters, numbers and '_'. The leading
@@ -45,6 +45,25 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(strip_links(text)), F.lit(TOKEN_RUN), 0)
 
 
+# A token that starts with the marker and has at least one more character:
+# the run must start at a run boundary and then runs to its end greedily.
+_TAGGED_TOKEN = r"(?<![a-z0-9#@]){marker}[a-z0-9#@]+"
+
+
+def hashtags_in(text: Column) -> Column:
+    """Hashtags of a text: its tokens that start with '#' and are longer than '#'.
+
+    Same result as ``hashtags(tokens(text))``, matched in one regex pass over
+    the lower-cased, link-stripped text.
+    """
+    return F.regexp_extract_all(F.lower(strip_links(text)), F.lit(_TAGGED_TOKEN.format(marker="#")), 0)
+
+
+def mentions_in(text: Column) -> Column:
+    """Mentions of a text ('@' kept): tokens that start with '@' and are longer than '@'."""
+    return F.regexp_extract_all(F.lower(strip_links(text)), F.lit(_TAGGED_TOKEN.format(marker="@")), 0)
+
+
 def hashtags(token_array: Column) -> Column:
     """Tokens that start with '#' and have at least one more character."""
     return F.filter(token_array, lambda t: t.startswith("#") & (F.length(t) > 1))
@@ -56,9 +75,9 @@ def mentions(token_array: Column) -> Column:
 
 
 def link_hosts(text: Column) -> Column:
-    """Lower-cased host names of the links in a text, empty hosts dropped."""
-    hosts = F.regexp_extract_all(text, F.lit(LINK_HOST), 1)
-    return F.filter(F.transform(hosts, lambda h: F.lower(h)), lambda h: h != "")
+    """Lower-cased host names of the links in a text; links with an empty host
+    are skipped (the host part of the pattern needs at least one character)."""
+    return F.regexp_extract_all(F.lower(text), F.lit(LINK_HOST), 1)
 
 
 def code_points(text: Column) -> Column:

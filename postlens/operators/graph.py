@@ -22,7 +22,7 @@ def mention_edges(posts: DataFrame) -> DataFrame:
     src = F.lower(F.col("actor.preferred_username"))
     occ = (posts.filter(F.col("actor.preferred_username").isNotNull())
            .select(src.alias("source"), "id",
-                   F.explode(text.mentions(text.tokens(F.col("body")))).alias("m"))
+                   F.explode(text.mentions_in(F.col("body"))).alias("m"))
            .select("source", F.expr("substring(m, 2)").alias("target"), "id"))
     return (occ.groupBy("source", "target")
             .agg(F.count(F.lit(1)).alias("mentions"), F.count_distinct("id").alias("posts")))

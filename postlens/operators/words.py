@@ -104,5 +104,5 @@ def bigrams(tagged: DataFrame, key: str = "key", body: str = "text") -> DataFram
 
 def hashtag_counts_by_key(tagged: DataFrame, key: str = "key", body: str = "text") -> DataFrame:
     """key, tag, count of hashtags per key."""
-    return (tagged.select(key, F.explode(text.hashtags(text.tokens(F.col(body)))).alias("tag"))
+    return (tagged.select(key, F.explode(text.hashtags_in(F.col(body))).alias("tag"))
             .groupBy(key, "tag").agg(F.count(F.lit(1)).alias("count")))

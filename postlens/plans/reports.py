@@ -127,13 +127,13 @@ def post_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 def top_hashtags(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
     """The ``n`` most used hashtags, ties by tag."""
-    tags = _posts(spark, root).select(F.explode(text.hashtags(text.tokens(F.col("body")))).alias("tag"))
+    tags = _posts(spark, root).select(F.explode(text.hashtags_in(F.col("body"))).alias("tag"))
     return stats.top_n(tags.groupBy("tag").agg(F.count(F.lit(1)).alias("count")), n, "count", "tag")
 
 
 def top_mentions(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
     """The ``n`` most mentioned names ('@' kept), ties by name."""
-    m = _posts(spark, root).select(F.explode(text.mentions(text.tokens(F.col("body")))).alias("mention"))
+    m = _posts(spark, root).select(F.explode(text.mentions_in(F.col("body"))).alias("mention"))
     return stats.top_n(m.groupBy("mention").agg(F.count(F.lit(1)).alias("count")), n, "count", "mention")
 
 

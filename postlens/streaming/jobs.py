@@ -168,7 +168,7 @@ def start_hashtag_windows(lines: DataFrame, out: str, checkpoint: str, trigger:
                           max_lateness: str | None = None) -> StreamingQuery:
     """Running hashtag counts in sliding windows of posting time."""
     posts = _bounded(_posts(lines), max_lateness)
-    tags = posts.select("posted_time", F.explode(text.hashtags(text.tokens(F.col("body")))).alias("tag"))
+    tags = posts.select("posted_time", F.explode(text.hashtags_in(F.col("body"))).alias("tag"))
     counts = (tags.groupBy(F.window("posted_time", length, slide).alias("w"), "tag")
               .agg(F.count(F.lit(1)).alias("count"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tag", "count"))

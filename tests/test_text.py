@@ -87,6 +87,19 @@ def test_tokens_match_python_model(spark, values):
         assert got[i] == models.tokens(v), v
 
 
+@settings(max_examples=15, deadline=None)
+@given(st.lists(texts, min_size=1, max_size=30))
+def test_tag_and_mention_regexes_equal_token_filters(spark, values):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, s string")
+    rows = df.select("i", text.hashtags_in(F.col("s")).alias("h"), text.mentions_in(F.col("s")).alias("m"),
+                     text.hashtags(text.tokens(F.col("s"))).alias("h2"),
+                     text.mentions(text.tokens(F.col("s"))).alias("m2")).collect()
+    for r in rows:
+        assert r.h == r.h2 and r.m == r.m2, values[r.i]
+        toks = models.tokens(values[r.i])
+        assert r.h == [t for t in toks if t.startswith("#") and len(t) > 1], values[r.i]
+
+
 @settings(max_examples=25, deadline=None)
 @given(st.lists(texts, min_size=1, max_size=20))
 def test_years_match_python_model(spark, values):
