@@ -103,3 +103,37 @@ def sessions(posts: DataFrame, gap_minutes: int = 30) -> DataFrame:
             .groupBy("actor_id", "session_start")
             .agg(F.max("t").alias("session_end"), F.count_distinct("id").alias("posts"))
             .select("actor_id", "session_start", "session_end", "posts"))
+
+
+def location_changes(posts: DataFrame, bucket_seconds: int = 1) -> DataFrame:
+    """Each change of an account's profile location between consecutive rows.
+
+    Rows of an account are ordered by (posted_time, id, location); a change is
+    a row whose location differs (NULL-safely) from the previous row's. Output:
+    actor_id, changed_at (time of the first row with the new value),
+    old_location, new_location.
+
+    Skew-safe plan: rows are ordered only within (account, time bucket), which
+    finds changes inside buckets and each bucket's first and last row; the
+    per-account ordering then runs over bucket summaries, at most one per
+    bucket of the time span, to find changes across bucket boundaries.
+    """
+    width = bucket_seconds * 1_000_000
+    rows = (posts.select(_actor().alias("actor_id"), _time().alias("t"), "id",
+                         F.col("actor.location").alias("loc"))
+            .filter(F.col("actor_id").isNotNull() & F.col("t").isNotNull())
+            .withColumn("bucket", F.floor(F.unix_micros(F.col("t")) / width)))
+    inner = Window.partitionBy("actor_id", "bucket").orderBy("t", "id", "loc")
+    within = (rows.withColumn("prev", F.lag("loc").over(inner))
+              .withColumn("n", F.row_number().over(inner))
+              .filter((F.col("n") > 1) & ~F.col("prev").eqNullSafe(F.col("loc")))
+              .select("actor_id", F.col("t").alias("changed_at"), F.col("prev").alias("old_location"),
+                      F.col("loc").alias("new_location")))
+    edges = rows.groupBy("actor_id", "bucket").agg(
+        F.min(F.struct("t", "id", "loc")).alias("first"), F.max(F.struct("t", "id", "loc")).alias("last"))
+    outer = Window.partitionBy("actor_id").orderBy("bucket")
+    across = (edges.withColumn("prev_last", F.lag("last").over(outer))
+              .filter(F.col("prev_last").isNotNull() & ~F.col("prev_last.loc").eqNullSafe(F.col("first.loc")))
+              .select("actor_id", F.col("first.t").alias("changed_at"),
+                      F.col("prev_last.loc").alias("old_location"), F.col("first.loc").alias("new_location")))
+    return within.unionByName(across)

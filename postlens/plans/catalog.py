@@ -18,6 +18,7 @@ QUERIES = {
     "text_length_stats_by_language": reports.text_length_stats_by_language,
     "new_actor_daily_counts": reports.new_actor_daily_counts,
     "actor_sessions": reports.actor_sessions,
+    "actor_location_changes": reports.actor_location_changes,
     "validate_posts": reports.validate_posts,
     "quarantine_bad_geo": reports.quarantine_bad_geo,
     "place_country_counts": reports.place_country_counts,
@@ -97,6 +98,7 @@ REFERENCE_SQL = {
     "text_length_stats_by_language": reports.TEXT_LENGTH_STATS_BY_LANGUAGE_SQL,
     "new_actor_daily_counts": reports.NEW_ACTOR_DAILY_COUNTS_SQL,
     "actor_sessions": reports.ACTOR_SESSIONS_SQL,
+    "actor_location_changes": reports.ACTOR_LOCATION_CHANGES_SQL,
     "validate_posts": reports.VALIDATE_POSTS_SQL,
     "quarantine_bad_geo": reports.QUARANTINE_BAD_GEO_SQL,
     "place_country_counts": reports.PLACE_COUNTRY_COUNTS_SQL,

@@ -66,6 +66,15 @@ def actor_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> Dat
     return activity.sessions(_posts(spark, root), gap_minutes)
 
 
+def actor_location_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Each change of an account's profile location between consecutive posts.
+
+    Shows how stable profile places are, which bounds how far tags derived
+    from them can be trusted over time.
+    """
+    return activity.location_changes(_posts(spark, root))
+
+
 def validate_posts(spark: SparkSession, root: str) -> DataFrame:
     """Rows failing each data-quality check; all checks always listed."""
     return quality.validate_posts(_posts(spark, root))
@@ -250,6 +259,14 @@ s AS (SELECT *, sum(new) OVER (PARTITION BY actor_id ORDER BY ts ROWS UNBOUNDED
 SELECT actor_id, min(ts) AS session_start, max(ts) AS session_end, count(DISTINCT id) AS posts
 FROM s GROUP BY actor_id, sid"""
 
+ACTOR_LOCATION_CHANGES_SQL = f"""
+SELECT actor_id, t AS changed_at, prev AS old_location, loc AS new_location FROM (
+  SELECT actor.id AS actor_id, {sqlparts.utc('posted_time')} AS t, actor.location AS loc,
+         lag(actor.location) OVER w AS prev, row_number() OVER w AS n
+  FROM posts WHERE actor.id IS NOT NULL AND posted_time IS NOT NULL
+  WINDOW w AS (PARTITION BY actor.id ORDER BY posted_time, id, actor.location NULLS FIRST))
+WHERE n > 1 AND prev IS DISTINCT FROM loc"""
+
 VALIDATE_POSTS_SQL = """
 WITH c AS (SELECT id, count(*) AS n FROM posts GROUP BY id)
 SELECT 'null_body' AS "check", count_if(body IS NULL) AS "rows" FROM posts

@@ -185,3 +185,31 @@ def test_gazetteer_on_tables_matches_brute_force(spark, odd):
     exp_counter = Counter((r.id, r.location) + expected[r.i] for r in elig if r.i in expected)
     got_counter = Counter((r.id, r.location, r.place_id, r.kind, r.state_code) for r in got)
     assert got_counter == exp_counter and got
+
+
+def test_location_changes_match_brute_force(spark):
+    """Made-up posts with changes inside and across time buckets, ties and NULL locations."""
+    import random
+    from datetime import timedelta
+
+    from postlens.operators import activity
+    rng = random.Random(7)
+    base = datetime(2017, 3, 1, 12, tzinfo=timezone.utc)
+    rows = []
+    for k in range(400):
+        actor = f"u{rng.randrange(5)}"
+        t = base + timedelta(milliseconds=rng.randrange(0, 8000))
+        loc = rng.choice(["Austin, TX", "austin, tx", None, "", "Boston"])
+        rows.append((f"p{rng.randrange(300)}", "b", t, (actor, None, None, "n", loc, "en"), (None,) * 5, (None, None)))
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = sorted(map(tuple, activity.location_changes(df).collect()), key=repr)
+    expected = []
+    by_actor = {}
+    for r in rows:
+        by_actor.setdefault(r[3][0], []).append((r[2], r[0], r[3][4]))
+    for actor, items in by_actor.items():
+        items.sort(key=lambda x: (x[0], x[1], (x[2] is not None, x[2] or "")))
+        for prev, cur in zip(items, items[1:]):
+            if prev[2] != cur[2]:
+                expected.append((actor, cur[0].replace(tzinfo=None), prev[2], cur[2]))
+    assert got == sorted(expected, key=repr) and got

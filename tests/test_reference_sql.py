@@ -17,7 +17,8 @@ def test_query_matches_reference_sql(spark, data_dir, folder, name):
         assert got == expected
     else:
         assert sorted(got, key=sort_key) == sorted(expected, key=sort_key)
-    if folder == "sf0.01" and name not in {"duplicate_body_groups"}:
+    # No body repeats across ids and no account changes location in these tables.
+    if folder == "sf0.01" and name not in {"duplicate_body_groups", "actor_location_changes"}:
         assert got, "reference comparison on an empty result proves little"
 
 
