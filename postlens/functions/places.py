@@ -70,7 +70,10 @@ def state_key(tokens: Column, states: Sequence[tuple[str, str]] = STATES) -> Col
     that only codes match, in list order, case-sensitively.
     """
     first_name, first_code = states[0]
-    first = F.exists(tokens, lambda t: (F.lower(t) == first_name.lower()) | (t == first_code))
+    # Tokens hold no spaces, so lower-casing them joined and splitting again
+    # gives the lower-cased tokens without a per-element lambda.
+    lowered = F.split(F.lower(F.array_join(tokens, " ")), " ")
+    first = F.array_contains(tokens, first_code) | F.array_contains(lowered, first_name.lower())
     return F.when(first, F.lit(first_code)).otherwise(state_code_match(tokens, states))
 
 
