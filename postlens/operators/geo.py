@@ -54,20 +54,27 @@ def with_city(df: DataFrame, location: str = "location", cities: Sequence[str] =
 
 def with_state(df: DataFrame, location: str = "location", by_name: bool = False,
                states: Sequence[tuple[str, str]] = places.STATES, out: str = "state") -> DataFrame:
-    """Add the state key of a location column (NULL when no state matches).
+    """Add the state key of a location column (NULL when no state matches)."""
+    return with_states(df, location, {out: by_name}, states)
+
+
+def with_states(df: DataFrame, location: str, outs: dict[str, bool],
+                states: Sequence[tuple[str, str]] = places.STATES) -> DataFrame:
+    """Add state keys, one column per ``outs`` entry (name -> match full names).
 
     The letter tokens (and, for names, the joined lower-case words) are
-    computed once in their own projections, so the per-state tests reuse them
-    instead of re-running the regex or the join for every state.
+    computed once in their own projections and shared by every key, so the
+    per-state tests reuse them instead of re-running the regex or the join.
     """
-    toks, padded = f"_{out}_tokens", f"_{out}_words"
+    toks, padded = "_state_tokens", "_state_words"
     df = df.withColumn(toks, places.state_tokens(F.col(location)))
-    if by_name:
+    if any(outs.values()):
         df = df.withColumn(padded, places.padded_words(F.col(toks)))
-        key = places.state_key_by_name(F.col(toks), F.col(padded), states)
-    else:
-        key = places.state_key(F.col(toks), states)
-    return df.withColumn(out, key).drop(toks, padded)
+    for out, by_name in outs.items():
+        key = (places.state_key_by_name(F.col(toks), F.col(padded), states) if by_name
+               else places.state_key(F.col(toks), states))
+        df = df.withColumn(out, key)
+    return df.drop(toks, padded)
 
 
 def only_tagged(df: DataFrame, key: str) -> DataFrame:

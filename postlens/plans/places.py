@@ -57,10 +57,8 @@ def city_post_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def _both_tags(spark: SparkSession, root: str, by_name: bool = False) -> DataFrame:
     posts = geo.english_profile_posts(_posts(spark, root))
-    both = geo.with_state(geo.with_city(posts), out="state")
-    if by_name:
-        both = geo.with_state(both, by_name=True, out="state_by_name")
-    return both
+    outs = {"state": False, "state_by_name": True} if by_name else {"state": False}
+    return geo.with_states(geo.with_city(posts), "location", outs)
 
 
 def city_state_crosstab(spark: SparkSession, root: str) -> DataFrame:
