@@ -100,7 +100,8 @@ def relative_path(root: str) -> Column:
     """
     prefix = root.rstrip("/").split("://")[-1].lstrip("/") + "/"
     quoted = "".join(c if c.isalnum() or c in "/_" else "\\" + c for c in prefix)
-    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    raw = F.col("_metadata.file_path")
+    decoded = F.coalesce(F.try_url_decode(F.replace(raw, F.lit("+"), F.lit("%2B"))), raw)
     return F.regexp_replace(decoded, r"^.*?" + quoted, "")
 
 
