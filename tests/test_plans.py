@@ -1,5 +1,7 @@
 """Physical-plan properties the queries are designed for."""
 
+import re
+
 from postlens.plans.catalog import QUERIES
 
 
@@ -53,3 +55,21 @@ def test_per_key_top_n_limits_before_shuffle(spark, sf001):
 def test_ingest_parses_each_line_once(spark, sf001):
     plan = _final(_plan(QUERIES["ingest_activity"](spark, sf001)))
     assert plan.count("parseJson") == 1
+
+
+def _window_specs(plan):
+    return re.findall(r"windowspecdefinition\(([^)]*)\)", plan)
+
+
+def test_sessions_order_bucket_summaries_not_raw_rows(spark, sf001):
+    specs = _window_specs(_final(_plan(QUERIES["actor_sessions"](spark, sf001))))
+    assert specs
+    # Every per-account window is ordered by bucket, never by raw post time.
+    for spec in specs:
+        assert re.match(r"actor_id#\d+, bucket#\d+L ASC", spec), spec
+
+
+def test_location_changes_order_raw_rows_within_buckets(spark, sf001):
+    specs = _window_specs(_final(_plan(QUERIES["actor_location_changes"](spark, sf001))))
+    raw = [spec for spec in specs if re.search(r"\bt#\d+ ASC", spec)]
+    assert raw and all(re.match(r"actor_id#\d+, bucket#\d+L?, t#", spec) for spec in raw), specs
