@@ -53,3 +53,12 @@ def state_by_name(location, states):
         if hit and (best is None or len(name) > best[0] or (len(name) == best[0] and i < best[1])):
             best = (len(name), i, code)
     return best[2] if best else None
+
+
+def link_hosts(text):
+    hosts = []
+    for word in re.split("[" + re.escape(WHITE) + "]+", text):
+        m = re.match(r"(?i:https?)://([^/?#:]*)", word)
+        if m and m.group(1):
+            hosts.append(m.group(1).lower())
+    return hosts

@@ -100,6 +100,19 @@ def test_tag_and_mention_regexes_equal_token_filters(spark, values):
         assert r.h == [t for t in toks if t.startswith("#") and len(t) > 1], values[r.i]
 
 
+link_alphabet = st.sampled_from(["http://", "HTTPS://", "https://", "Ex.COM", "a", "/", "?q", "#f", ":80", " ", "\u00a0",
+                                  "\u001f", "x", "http", "İ", "\U0001F600"])
+link_texts = st.lists(link_alphabet, max_size=12).map("".join)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(link_texts, min_size=1, max_size=30))
+def test_link_hosts_match_python_model(spark, values):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, s string")
+    for r in df.select("i", text.link_hosts(F.col("s")).alias("h")).collect():
+        assert r.h == models.link_hosts(values[r.i]), values[r.i]
+
+
 @settings(max_examples=25, deadline=None)
 @given(st.lists(texts, min_size=1, max_size=20))
 def test_years_match_python_model(spark, values):
