@@ -62,3 +62,7 @@ def link_hosts(text):
         if m and m.group(1):
             hosts.append(m.group(1).lower())
     return hosts
+
+
+def normalize_place(text):
+    return " ".join(text.lower().split())

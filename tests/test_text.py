@@ -100,6 +100,18 @@ def test_tag_and_mention_regexes_equal_token_filters(spark, values):
         assert r.h == [t for t in toks if t.startswith("#") and len(t) > 1], values[r.i]
 
 
+place_alphabet = st.sampled_from(["New", "york", " ", "  ", "\t", "\n", "\u00a0", "\u2003", "\u001c", "İ", "ΑΣ", ",", "TX"])
+place_texts = st.lists(place_alphabet, max_size=10).map("".join)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(place_texts, min_size=1, max_size=30))
+def test_normalize_place_matches_python_model(spark, values):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, s string")
+    for r in df.select("i", text.normalize_place(F.col("s")).alias("n")).collect():
+        assert r.n == models.normalize_place(values[r.i]), values[r.i]
+
+
 link_alphabet = st.sampled_from(["http://", "HTTPS://", "https://", "Ex.COM", "a", "/", "?q", "#f", ":80", " ", "\u00a0",
                                   "\u001f", "x", "http", "İ", "\U0001F600"])
 link_texts = st.lists(link_alphabet, max_size=12).map("".join)
