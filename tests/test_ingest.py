@@ -64,6 +64,10 @@ CASES = [
     ("null time", variant(_set(["postedTime"], None)), "rejected"),
     ("offset time", variant(_set(["postedTime"], "2017-03-01T12:00:00+02:00")), "post"),
     ("compact time", variant(_set(["postedTime"], "20170301T120000Z")), "post"),
+    ("minutes and zone", variant(_set(["postedTime"], "2017-03-01T12:00Z")), "post"),
+    ("hour only", variant(_set(["postedTime"], "2017-03-01T12")), "post"),
+    ("date only", variant(_set(["postedTime"], "2017-03-01")), "post"),
+    ("impossible date", variant(_set(["postedTime"], "2017-02-30T12:00:00Z")), "rejected"),
     ("no actor location", variant(_drop(["actor", "location"])), "post"),
     ("string actor location", variant(_set(["actor", "location"], "Austin")), "post"),
     ("no place or geo", variant(lambda r: (r.pop("location"), r.pop("geo"))), "post"),
