@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from postlens.functions import text
-from postlens.session import checkpoint_root
+from postlens.session import checkpoint_root, scratch_path
 
 
 def mention_edges(posts: DataFrame) -> DataFrame:
@@ -73,32 +73,58 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     return x.select("node", (F.col("x") / total).alias("rank"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """node, component = smallest node name reachable from it (undirected).
+def _min_neighbour_join(pairs: DataFrame) -> DataFrame:
+    """Each pair (a, b) with m = the smallest node among a and all its partners.
 
-    Min-label propagation with pointer jumping: each round every node takes
-    the smallest label among itself and its neighbours, then the label of its
-    label. Labels only decrease and always name a node of the same component;
-    the loop stops when a round changes nothing.
+    The join key is wrapped in a struct so that Spark shuffles both sides anew:
+    adaptive execution can then split the pairs of a hub over several tasks.
     """
-    und = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-           .union(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-           .filter(F.col("a") != F.col("b")).distinct())
-    und = _cut(und.repartition("a"))
-    labels = _cut(und.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label"))
-                  .withColumnRenamed("a", "node"))
-    for _ in range(max_rounds):
-        hop = (und.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "lb"), "b")
-               .groupBy("a").agg(F.min("lb").alias("lb")).withColumnRenamed("a", "node"))
-        step = (labels.join(hop, "node", "left")
-                .select("node", F.col("label").alias("old"),
-                        F.least("label", F.coalesce("lb", "label")).alias("label")))
-        parent = step.select(F.col("node").alias("p"), F.col("label").alias("pl"))
-        jump = (step.join(parent, step["label"] == parent["p"], "left")
-                .select("node", "old", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label")))
-        jump = _cut(jump)
-        changed = not jump.filter(F.col("label") != F.col("old")).isEmpty()
-        labels = jump.select("node", "label")
-        if not changed:
+    smallest = pairs.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
+    smallest = smallest.select(F.struct("a").alias("k"), "m")
+    return pairs.withColumn("k", F.struct("a")).join(smallest, "k").select("a", "b", "m")
+
+
+def _large_star(pairs: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node around it."""
+    both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    return (_min_neighbour_join(both).filter(F.col("b") > F.col("a"))
+            .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
+
+
+def _small_star(pairs: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    down = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    near = _min_neighbour_join(down)
+    return (near.select("a", F.col("m").alias("b"))
+            .union(near.filter(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b")))
+            .distinct())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """node, component = smallest node reachable from it (undirected edges src, dst).
+
+    Alternates large-star and small-star steps (Kiveris et al., 2014) until the
+    set of links stops changing; every component is then a star around its
+    smallest node. Links never grow in number and long chains halve, so even a
+    path graph needs few rounds. Each round is written as Parquet in the shared
+    checkpoint folder and read back, which cuts the plan and gives the next
+    round true sizes. Nodes without a link to another node are left out.
+    """
+    spark = edges.sparkSession
+
+    def stored(df: DataFrame) -> tuple[DataFrame, tuple]:
+        path = scratch_path(spark, "components")
+        df.write.parquet(path)
+        kept = spark.read.parquet(path)
+        return kept, tuple(kept.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+    links, state = stored(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+                          .filter(F.col("a") != F.col("b"))
+                          .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    while state[0]:
+        links, after = stored(_small_star(_large_star(links)))
+        if after == state:
             break
-    return labels.select("node", F.col("label").alias("component"))
+        state = after
+    return (links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            .union(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()))
