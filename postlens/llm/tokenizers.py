@@ -9,8 +9,8 @@ import re
 # Characters that tokenizers treat as white space (Unicode White_Space).
 SPACE = "\t-\r \x85\xa0  -     　"
 
-#: Entries of a word cache before it starts anew; bounds a worker's memory.
-CACHE_WORDS = 300_000
+#: Entries of a word cache; bounds a worker's memory.
+CACHE_WORDS = 400_000
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -37,7 +37,10 @@ def special_pattern(tokenizer) -> re.Pattern | None:
 
 
 class WordCache(dict):
-    """Maps a piece of text to its encoded bytes, computing each missing piece once."""
+    """Maps a piece of text to its encoded bytes, computing each missing piece once.
+
+    When it is full, the newer half goes: frequent pieces were met first.
+    """
 
     def __init__(self, encode, limit: int = CACHE_WORDS):
         super().__init__()
@@ -45,6 +48,7 @@ class WordCache(dict):
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.limit:
-            self.clear()
+            for _ in range(self.limit // 2):
+                self.popitem()
         self[piece] = found = self.encode(piece)
         return found
