@@ -18,6 +18,7 @@ import itertools
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +35,8 @@ from postlens.llm.tokenizers import SPACE, WordCache, load, special_pattern
 PIECE = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Stands for a missing document id in ``.keys``.
 NO_KEY = np.iinfo(np.int64).min
+#: Texts that are encoded together.
+BATCH_TEXTS = 256
 #: Ids that a reader turns into rows at a time.
 READ_IDS = 4_000_000
 
@@ -46,19 +49,23 @@ def _store(folder: str) -> tuple[fs.FileSystem, str]:
 
 
 def _text_encoder(definition: str, width: str):
-    """Function from a text to the bytes of its ids."""
+    """Function from a list of texts to the bytes of their ids."""
     tokenizer = load(definition)
     specials = special_pattern(tokenizer)
+    kind = {"<u2": "H", "<u4": "I"}[width]
 
-    def ids(piece: str) -> bytes:
-        return np.array(tokenizer.encode(piece, add_special_tokens=False).ids, width).tobytes()
+    def ids(pieces: list[str]) -> list[bytes]:
+        return [array(kind, e.ids).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
-    words = WordCache(ids)
+    words = WordCache(lambda piece: ids([piece])[0])
 
-    def encode(text: str) -> bytes:
-        if specials and specials.search(text):
-            return ids(text)
-        return b"".join(map(words.__getitem__, PIECE.findall(text)))
+    def encode(texts: list[str]) -> list[bytes]:
+        # A text that spells out a special token is left to the tokenizer as a whole.
+        split = [[t] if specials and specials.search(t) else PIECE.findall(t) for t in texts]
+        new = [p for p in set(itertools.chain.from_iterable(split)) if p not in words]
+        words.make_room()
+        words.update(zip(new, ids(new)))  # one call is much quicker than one for each piece
+        return [b"".join(map(words.__getitem__, pieces)) for pieces in split]
 
     return encode
 
@@ -93,11 +100,11 @@ def write(docs: DataFrame, folder: str, definition: str, end_id: int = 0) -> Dat
         keys, offsets, at = [], [np.zeros(1, "<i8")], 0
         with store.open_output_stream(f"{top}/{name}.tokens") as out:
             for batch in batches:
-                sizes = []
-                for text in batch["text"]:
-                    packed = encode(text or "") + end
-                    out.write(packed)
-                    sizes.append(len(packed) // len(end))
+                texts, sizes = [t or "" for t in batch["text"]], []
+                for first in range(0, len(texts), BATCH_TEXTS):
+                    for packed in encode(texts[first:first + BATCH_TEXTS]):
+                        out.write(packed + end)
+                        sizes.append(len(packed) // len(end) + 1)
                 offsets.append(at + np.cumsum(sizes, dtype="<i8"))
                 at = int(offsets[-1][-1])
                 keys.append(batch["doc_id"].fillna(NO_KEY).to_numpy("<i8"))

@@ -46,9 +46,12 @@ class WordCache(dict):
         super().__init__()
         self.encode, self.limit = encode, limit
 
-    def __missing__(self, piece: str) -> bytes:
+    def make_room(self) -> None:
         if len(self) >= self.limit:
             for _ in range(self.limit // 2):
                 self.popitem()
+
+    def __missing__(self, piece: str) -> bytes:
+        self.make_room()
         self[piece] = found = self.encode(piece)
         return found
