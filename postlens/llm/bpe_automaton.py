@@ -133,16 +133,22 @@ class Codec:
         self.specials = special_pattern(self.tokenizer)
         self.labels = {i: t for t, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
         self.words = WordCache(self._encode_chunk)
+        # What the steps before encoding do to plain letters and to a mark behind a word is
+        # tried once; most words then need neither step.
         letters = "abcdefghijklmnopqrstuvwxyz"
-        # Most words are plain lower-case letters; they pass both steps before encoding unchanged.
-        self.plain_letters = self._split(letters) == [letters]
+        self.plain_letters = self._split(letters) == self._split(letters.upper()) == [letters]
+        self.marks = {m for m in ".,!?;:" if self._split(f"ab{m}") == ["ab", m]}
 
     def _split(self, chunk: str) -> list[str]:
         text = self.tokenizer.normalizer.normalize_str(chunk) if self.tokenizer.normalizer else chunk
         return [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        plain = self.plain_letters and chunk.isascii() and chunk.isalpha() and chunk.islower()
+        if chunk[-1] in self.marks and (before := chunk[-2:-1]).isalpha() and before < "\u0300" and before != "İ":
+            return self.words[chunk[:-1]] + self.words[chunk[-1]]
+        plain = self.plain_letters and chunk.isascii() and chunk.isalpha()
+        if plain and not chunk.islower():
+            return self.words[chunk.lower()]
         ids = array("I")
         for word in [chunk] if plain else self._split(chunk):
             ids.extend(self.automaton.encode_word(word))

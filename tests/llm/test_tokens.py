@@ -12,7 +12,7 @@ from postlens.llm.tokenizers import load, tokenizer_json
 from postlens.session import scratch_path
 
 ALPHABETS = ["ab", "aaaab", "the inger", "αΣσς İıéÉ", "0123 a", "'sd te", "</w>a ", "!?.,- a", "日本語 a😀", "ſK ﬁ́e",
-             " \n\x1c\x1f\x85\u3000a", "\r\n  x"]
+             " \n\x1c\x1f\x85\u3000a", "\r\n  x", "Ab,.! ", "éñİ.,:; Ü"]
 
 
 def _texts(n):
