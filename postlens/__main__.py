@@ -141,7 +141,8 @@ def main(argv=None) -> None:
         _run_stream(spark, args)
         return
     if args.job == "list-files":
-        scan_files(spark, args.src, args.pattern).orderBy("path").show(1000, truncate=False)
+        for row in scan_files(spark, args.src, args.pattern).orderBy("path").toLocalIterator():
+            print(*row, sep="\t")
     elif args.job == "ingest":
         jobs.ingest_archive(spark, args.src, args.dest, args.rejects, args.source)
     elif args.job == "resume-ingest":

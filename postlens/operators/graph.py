@@ -34,7 +34,7 @@ def _cut(df: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 100, steps_per_round: int = 10) -> DataFrame:
+             steps_per_round: int = 10) -> DataFrame:
     """PageRank of an unweighted edge list (columns src, dst), ranks summing to 1.
 
     Rank held by nodes without out-edges is spread evenly over all nodes, like
@@ -58,7 +58,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     if n == 0:
         return spark.createDataFrame([], "node string, rank double")
     x = _cut(weighted.filter(F.col("w") == 0.0).select(F.col("src").alias("node"), F.lit(1.0).alias("x")))
-    for _ in range(max_rounds):
+    change = float("inf")
+    while change >= tol:  # each step shrinks the change by the damping factor
         prev = x
         for _ in range(steps_per_round):
             x = (weighted.join(x.withColumnRenamed("node", "src"), "src")
@@ -67,8 +68,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         x = _cut(x)
         change = (x.join(prev.withColumnRenamed("x", "x0"), "node")
                   .agg((F.sum(F.abs(F.col("x") - F.col("x0"))) / F.sum("x")).alias("d")).first()["d"])
-        if change < tol:
-            break
     total = x.agg(F.sum("x")).scalar()
     return x.select("node", (F.col("x") / total).alias("rank"))
 

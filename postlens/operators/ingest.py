@@ -58,14 +58,17 @@ def classify(lines: DataFrame) -> DataFrame:
 
     The line is wrapped in '[...]' before parsing so that a second value after
     the object fails the parse; together with the check that the text ends in
-    '}', trailing junk the parser would otherwise ignore is rejected. Each JSON
-    path is extracted once, in its own projection, and the status is derived
-    from those columns.
+    '}', trailing junk the parser would otherwise ignore is rejected. A ']' after
+    a '}' might close the wrapping bracket early, so a line that holds one must
+    also parse as the value of a key. Each JSON path is extracted once, in its own
+    projection, and the status is derived from those columns.
     """
+    closed = (~F.col("line").rlike(r"\}[ \t\r\n]*\]")
+              | F.try_parse_json(F.concat(F.lit('{"line":'), F.col("line"), F.lit("}"))).isNotNull())
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit("]")))
     parsed = lines.withColumn("_w", wrapped).withColumn(
         "_v",
-        F.when(F.col("line").rlike(_ONE_OBJECT) & _has(F.col("_w"), "$[0]") & ~_has(F.col("_w"), "$[1]"),
+        F.when(F.col("line").rlike(_ONE_OBJECT) & closed & _has(F.col("_w"), "$[0]") & ~_has(F.col("_w"), "$[1]"),
                _get(F.col("_w"), "$[0]", "variant"))).drop("_w")
     v = F.col("_v")
     fields = parsed.select(

@@ -157,3 +157,10 @@ def test_file_selection_rules(spark):
     listed = sorted(r.path for r in archive.list_archive_files(lines).collect())
     assert listed == sorted(["_x/b.json.gz", "f/_a.json.gz", "f/.a.json.gz", "f/a.json.gz", "f/a.json.gz.bak"])
 
+
+
+def test_lines_with_stray_brackets_are_rejected(spark):
+    post = ('{"verb": "share", "tags": [{"a": 1}], "b": "}]"}')
+    lines = [post, post + "]}", post + "] x}", post + "][{}", post + " ] , {}", "[" + post + "]"]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    assert [r["status"] for r in ingest.classify(df).select("line", "status").collect()] == ["skipped"] + ["rejected"] * 5

@@ -73,14 +73,13 @@ def test_compacted_results_equal_full_replay(spark, data_dir, scratch):
     assert got == expected and got
 
 
-def test_lateness_bound_keeps_on_time_posts(spark, data_dir, scratch):
-    """With a generous lateness bound nothing in this archive is dropped."""
+def test_minute_volume_keeps_late_posts(spark, data_dir, scratch):
+    """Posts that arrive days late count in their own minute."""
     root = os.path.join(data_dir, "sf0.001")
     rows = tables.activity_lines(spark, root).collect()
     landing, out, ckpt = (os.path.join(scratch, d) for d in ("landing", "out", "ckpt"))
     _land(rows, landing)
-    jobs.start_minute_volume(read_archive_stream(spark, landing, 5), out, ckpt,
-                             max_lateness="30 days").awaitTermination()
+    jobs.start_minute_volume(read_archive_stream(spark, landing, 5), out, ckpt).awaitTermination()
     got = {r.minute: r.posts for r in jobs.read_latest(spark, out, ["minute"]).collect()}
     posts = ingest.ingest_posts(archive.select_ingest_lines(tables.activity_lines(spark, root)))
     from pyspark.sql import functions as F
