@@ -9,7 +9,11 @@ candidates and are aligned shingle by shingle within a band.
 Exact copies collapse into one text before anything else. In a bucket of texts with
 one sketch, every text is compared with a few leaders instead of with all others:
 the texts whose sketches most other texts share, which are those nearest to the
-common original. Work so grows with the number of texts, not with its square.
+common original. What they leave open, pairs of texts still in different classes, is
+then settled by bitmaps of the texts' shingles: two bitmaps that differ in too many
+bits prove that a pair is not similar, and only the others are aligned. Texts outside
+a bucket's main class are held against the whole bucket this way, block by block, so
+no task holds a whole bucket and no pair is written before it has passed.
 """
 
 from __future__ import annotations
@@ -32,6 +36,10 @@ SKETCHES = 12
 KEPT = 3
 LEADERS = 8
 SIMILARITY = 0.8
+#: Bits of a text's bitmap.
+BITS = 2048
+#: Texts of one bucket that a task compares with as many others at a time.
+BLOCK = 4096
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, SKETCHES, np.uint64)
 
@@ -84,6 +92,13 @@ def sketches(labelled: np.ndarray) -> list[int]:
     return key.view(np.int64).tolist()
 
 
+def bitmap(labelled: np.ndarray) -> bytes:
+    """One bit for each shingle, by its hash; several may share one."""
+    bits = np.zeros(BITS, bool)
+    bits[labelled % np.uint64(BITS)] = True
+    return np.packbits(bits).tobytes()
+
+
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Shingles that a banded alignment of both texts matches, as a share of all of them.
 
@@ -115,17 +130,25 @@ def _sketched(docs: DataFrame) -> DataFrame:
             texts = [(t or "").lower() for t in batch["text"]]
             digests = [hashlib.blake2b(" ".join(t.split()).encode("utf-8", "replace"), digest_size=16).digest()
                        for t in texts]
+            found = [shingles(t) for t in texts]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "digest": pd.Series(digests, dtype=object),
-                                "keys": pd.Series([sketches(shingles(t)) for t in texts], dtype=object)})
+                                "keys": pd.Series(list(map(sketches, found)), dtype=object),
+                                "n": np.array(list(map(len, found)), np.int64),
+                                "bits": pd.Series(list(map(bitmap, found)), dtype=object)})
 
-    return docs.select("doc_id", "text").mapInPandas(rows, f"doc_id {kind}, digest binary, keys array<long>")
+    return docs.select("doc_id", "text").mapInPandas(
+        rows, f"doc_id {kind}, digest binary, keys array<long>, n long, bits binary")
 
 
-def _candidates(texts: DataFrame, leaders: int) -> DataFrame:
-    """Pairs (a, b) of texts with a common sketch: each text with the leaders of its buckets."""
+def _buckets(texts: DataFrame) -> DataFrame:
+    """key, id and size: the texts of every sketch that at least two texts have."""
     keyed = texts.select("id", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    members = stored(keyed.join(shared, "key"), "sketch-buckets")
+    return stored(keyed.join(shared, "key"), "sketch-buckets")
+
+
+def _led(members: DataFrame, leaders: int) -> DataFrame:
+    """Pairs (a, b) of texts with a common sketch: each text with the leaders of its buckets."""
     central = members.groupBy("id").agg(F.sum("size").alias("weight"))
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("weight"), "id"))
     leading = (members.join(central, "id").withColumn("rank", rank).filter(F.col("rank") <= leaders)
@@ -135,6 +158,50 @@ def _candidates(texts: DataFrame, leaders: int) -> DataFrame:
             .select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct())
 
 
+def _left_open(members: DataFrame, texts: DataFrame, edges: DataFrame, leaders: int) -> DataFrame:
+    """Pairs (a, b) with a common sketch that ``edges`` do not connect and bitmaps do not rule out.
+
+    Texts that are similar enough differ in at most a ninth of their shingles taken
+    together, and each differing bit stands for at least one of these.
+    """
+    found = connected_components(edges).withColumnRenamed("node", "id")
+    large = (members.filter(F.col("size") > leaders + 1).join(found, "id", "left")
+             .withColumn("component", F.coalesce("component", "id")))
+    main = (large.groupBy("key", "component").agg(F.count(F.lit(1)).alias("of_main")).groupBy("key")
+            .agg(F.max(F.struct("of_main", "component")).alias("main")))
+    rows = (large.join(main, "key").filter(F.col("size") > F.col("main.of_main"))
+            .join(texts.select("id", "n", "bits"), "id")
+            .withColumn("blocks", F.ceil(F.col("size") / BLOCK))
+            .withColumn("open_blocks", F.ceil((F.col("size") - F.col("main.of_main")) / BLOCK)))
+    rows = stored(rows, "open-buckets")
+
+    def dealt(side: DataFrame, own: str, own_blocks: str, other: str, other_blocks: str) -> DataFrame:
+        """Each text in one block of its own side, repeated for each block of the other."""
+        return side.select("key", "id", "component", "n", "bits",
+                           F.pmod(F.xxhash64("id"), F.col(own_blocks)).alias(own),
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_blocks) - 1)).alias(other))
+
+    everything = dealt(rows, "block", "blocks", "open_block", "open_blocks")
+    unsettled = dealt(rows.filter(F.col("component") != F.col("main.component")),
+                      "open_block", "open_blocks", "block", "blocks")
+
+    def compare(few: pd.DataFrame, many: pd.DataFrame) -> pd.DataFrame:
+        few_bits, many_bits = (np.frombuffer(b"".join(side["bits"]), np.uint64).reshape(len(side), -1)
+                               for side in (few, many))
+        ids, sizes, components = (many[c].to_numpy() for c in ("id", "n", "component"))
+        out = []
+        for a, n, component, bits in zip(few["id"], few["n"], few["component"], few_bits):
+            apart = np.bitwise_count(many_bits ^ bits).sum(axis=1, dtype=np.int64)
+            near = (apart * (1 + SIMILARITY) <= (sizes + n) * (1 - SIMILARITY) + 1e-6) & (components != component)
+            out += [(max(a, b), min(a, b)) for b in ids[near].tolist()]
+        return pd.DataFrame(out, columns=["a", "b"])
+
+    kind = texts.schema["id"].dataType.simpleString()
+    blocks = ["key", "open_block", "block"]
+    return (unsettled.groupBy(*blocks).cogroup(everything.groupBy(*blocks))
+            .applyInPandas(compare, f"a {kind}, b {kind}").distinct())
+
+
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose texts are similar enough, as edges src and dst."""
     needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
@@ -163,10 +230,13 @@ def classes(docs: DataFrame, leaders: int = LEADERS) -> DataFrame:
     """
     docs = docs.filter(F.col("doc_id").isNotNull())
     sketched = stored(_sketched(docs), "sketches")
-    texts = stored(sketched.groupBy("digest").agg(F.min("doc_id").alias("id"), F.any_value("keys").alias("keys")),
-                   "distinct-texts")
-    pairs = stored(_candidates(texts, leaders), "candidate-pairs")
-    found = connected_components(stored(_verified(pairs, docs), "near-duplicates"))
+    texts = stored(sketched.groupBy("digest").agg(
+        F.min("doc_id").alias("id"), *[F.any_value(c).alias(c) for c in ("keys", "n", "bits")]), "distinct-texts")
+    members = _buckets(texts)
+    led = stored(_verified(stored(_led(members, leaders), "led-pairs"), docs), "led-links")
+    left = stored(_left_open(members, texts, led, leaders), "open-pairs")
+    links = stored(led.union(_verified(left, docs)), "near-duplicates")
+    found = connected_components(links)
     named = stored(texts.join(found.withColumnRenamed("node", "id"), "id", "left")
                    .select("digest", F.coalesce("component", "id").alias("class_id")), "classes")
     return sketched.select("doc_id", "digest").join(named, "digest").select("doc_id", "class_id")

@@ -83,6 +83,18 @@ def test_near_duplicates_lose_no_similar_pair(spark):
     assert {r["doc_id"] for r in kept.collect()} == set(root) and kept.columns == docs.columns
 
 
+def test_near_duplicates_beyond_the_leaders_of_a_bucket(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    rng = random.Random(8)
+    texts, copy = [], [f"w{i}" for i in range(300)]
+    for i in range(90):  # each differs a little from the one before it, and in the end much from the first
+        copy[100 + 2 * i] = f"x{rng.random()}"
+        texts.append(" ".join(copy[:] if i != 45 else ["other", *copy[:100], *(f"y{k}" for k in range(200))]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates.classes(docs, leaders=1).collect()}
+    assert got == {i: 45 if i == 45 else 0 for i in range(90)}
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     got = {r["doc_id"]: r["class_id"] for r in near_duplicates.classes(odd_docs).collect()}
     assert got == {1: 1, 2: 2, 3: 2, 4: 2, 5: 5, 6: 6, 7: 7, 8: 5}
