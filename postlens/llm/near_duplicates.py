@@ -162,7 +162,8 @@ def _left_open(members: DataFrame, texts: DataFrame, edges: DataFrame, leaders:
     """Pairs (a, b) with a common sketch that ``edges`` do not connect and bitmaps do not rule out.
 
     Texts that are similar enough differ in at most a ninth of their shingles taken
-    together, and each differing bit stands for at least one of these.
+    together, and each differing bit stands for at least one of these. A pair counts in
+    the first bucket it shares only: if that is a small one, its leaders have settled it.
     """
     found = connected_components(edges).withColumnRenamed("node", "id")
     large = (members.filter(F.col("size") > leaders + 1).join(found, "id", "left")
@@ -170,30 +171,33 @@ def _left_open(members: DataFrame, texts: DataFrame, edges: DataFrame, leaders:
     main = (large.groupBy("key", "component").agg(F.count(F.lit(1)).alias("of_main")).groupBy("key")
             .agg(F.max(F.struct("of_main", "component")).alias("main")))
     rows = (large.join(main, "key").filter(F.col("size") > F.col("main.of_main"))
-            .join(texts.select("id", "n", "bits"), "id")
+            .join(texts.select("id", "n", "bits", "keys"), "id")
+            .withColumn("open", F.col("component") != F.col("main.component"))
             .withColumn("blocks", F.ceil(F.col("size") / BLOCK))
             .withColumn("open_blocks", F.ceil((F.col("size") - F.col("main.of_main")) / BLOCK)))
     rows = stored(rows, "open-buckets")
 
     def dealt(side: DataFrame, own: str, own_blocks: str, other: str, other_blocks: str) -> DataFrame:
         """Each text in one block of its own side, repeated for each block of the other."""
-        return side.select("key", "id", "component", "n", "bits",
+        return side.select("key", "id", "component", "open", "n", "bits", "keys",
                            F.pmod(F.xxhash64("id"), F.col(own_blocks)).alias(own),
                            F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_blocks) - 1)).alias(other))
 
     everything = dealt(rows, "block", "blocks", "open_block", "open_blocks")
-    unsettled = dealt(rows.filter(F.col("component") != F.col("main.component")),
-                      "open_block", "open_blocks", "block", "blocks")
+    unsettled = dealt(rows.filter("open"), "open_block", "open_blocks", "block", "blocks")
 
     def compare(few: pd.DataFrame, many: pd.DataFrame) -> pd.DataFrame:
-        few_bits, many_bits = (np.frombuffer(b"".join(side["bits"]), np.uint64).reshape(len(side), -1)
-                               for side in (few, many))
-        ids, sizes, components = (many[c].to_numpy() for c in ("id", "n", "component"))
         out = []
-        for a, n, component, bits in zip(few["id"], few["n"], few["component"], few_bits):
-            apart = np.bitwise_count(many_bits ^ bits).sum(axis=1, dtype=np.int64)
-            near = (apart * (1 + SIMILARITY) <= (sizes + n) * (1 - SIMILARITY) + 1e-6) & (components != component)
-            out += [(max(a, b), min(a, b)) for b in ids[near].tolist()]
+        if len(few) and len(many):
+            key, many_bits = few["key"].iloc[0], np.frombuffer(b"".join(many["bits"]), np.uint64).reshape(len(many), -1)
+            ids, sizes, components, both_open = (many[c].to_numpy() for c in ("id", "n", "component", "open"))
+            many_keys = np.stack(many["keys"])
+            for a in few.itertuples():
+                apart = np.bitwise_count(many_bits ^ np.frombuffer(a.bits, np.uint64)).sum(axis=1, dtype=np.int64)
+                near = np.flatnonzero((apart * (1 + SIMILARITY) <= (sizes + a.n) * (1 - SIMILARITY) + 1e-6)
+                                      & (components != a.component) & (~both_open | (ids < a.id)))
+                shared = np.where(many_keys[near] == a.keys, many_keys[near], np.iinfo(np.int64).max)
+                out += [(max(a.id, b), min(a.id, b)) for b in ids[near[shared.min(axis=1) == key]].tolist()]
         return pd.DataFrame(out, columns=["a", "b"])
 
     kind = texts.schema["id"].dataType.simpleString()
@@ -204,7 +208,8 @@ def _left_open(members: DataFrame, texts: DataFrame, edges: DataFrame, leaders:
 
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose texts are similar enough, as edges src and dst."""
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    # Stored, so that its size is known before Spark decides whether to shuffle all texts.
+    needed = stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "candidate-ids")
     texts = stored(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi"), "candidate-texts")
     both = (pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a"))
