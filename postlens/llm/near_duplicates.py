@@ -70,10 +70,11 @@ def shingles(text: str | None) -> np.ndarray:
     order = np.argsort(out, kind="stable")
     again = np.flatnonzero(out[order][1:] == out[order][:-1]) + 1
     if len(again):
-        seen = np.arange(n)
-        seen[again] = 0
-        first = np.maximum.accumulate(np.where(np.isin(np.arange(n), again), 0, np.arange(n)))
-        out[order] = _mixed(out[order] + (np.arange(n) - first).astype(np.uint64) * _MIX)
+        first = np.arange(n)
+        first[again] = 0
+        nth = (np.arange(n) - np.maximum.accumulate(first))[again].astype(np.uint64)
+        # First occurrences keep their hash, which a text without the repeat has too.
+        out[order[again]] = _mixed(out[order[again]] + nth * _MIX)
     return out
 
 

@@ -1,6 +1,7 @@
 """Learned and similarity operators: held-out accuracy, brute force, odd rows."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -57,6 +58,17 @@ def test_lexicon_finds_misspellings_and_discounts_quotes():
     assert used > quoted > 0
 
 
+def _plain_shingles(text):
+    """Runs of five words, each with how often it has occurred before."""
+    words, seen = (text or "").lower().split(), Counter()
+    out = set()
+    for i in range(max(1, len(words) - 4) if words else 0):
+        run = tuple(words[i:i + 5])
+        out.add((run, seen[run]))
+        seen[run] += 1
+    return out
+
+
 def test_near_duplicates_lose_no_similar_pair(spark):
     rng = random.Random(6)
     words = [f"w{i}" for i in range(300)]
@@ -68,12 +80,15 @@ def test_near_duplicates_lose_no_similar_pair(spark):
             for _ in range(rng.randrange(0, 4)):
                 copy[rng.randrange(len(copy))] = rng.choice(words)
             texts.append(" ".join(copy))
+    for _ in range(6):  # one copy of each repeats a sentence, one does so twice
+        base = rng.choices(words, k=200)
+        texts += [" ".join(base), " ".join(base + base[40:52]), " ".join(base + base[40:52] * 2)]
     texts += [None, "", "short text", "Short  TEXT", "another short one"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("keys", F.lit(0))
     got = {r["doc_id"]: r["class_id"] for r in near_duplicates.classes(docs).collect()}
     assert got.keys() == set(range(len(texts)))
     root = list(range(len(texts)))
-    sets = [set(near_duplicates.shingles(t).tolist()) for t in texts]
+    sets = [_plain_shingles(t) for t in texts]
     for a, b in combinations(range(len(texts)), 2):
         if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
             old, new = max(root[a], root[b]), min(root[a], root[b])
