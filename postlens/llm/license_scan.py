@@ -1,7 +1,7 @@
 """License scans: canonical texts looked up among known licence digests.
 
-A text is reduced to what makes it a licence: letter case, punctuation, copyright
-lines and spelling variants go, and what is left gets a digest. Whole documents
+A text is reduced to what makes it a licence: letter case, punctuation, line breaks,
+copyright statements and spelling variants go, and what is left gets a digest. Whole documents
 and each of their lines are looked up, so a notice inside a document counts too.
 """
 
@@ -64,14 +64,26 @@ EQUIVALENT = [
     (r"\bv(?:ersion|er\.?|\.)? ?(?=[0-9])", "version "),
 ]
 
+#: How a copyright statement begins, in lower case: a licence also speaks of copyright without stating one.
+STATEMENT = (r"(?:\bcopyright\s*(?:©|\(c\)|[<\[(]?(?:(?:19|20)[0-9]{2}|19[xy]{2}|yyyy|year)\b)"
+             r"|\(c\)\s*(?:19|20)[0-9]{2}\b|©)")
+#: How a licence goes on after a copyright statement.
+GOES_ON = (r"\b(?:permission (?:is|to)|redistribution and use|all rights reserved|everyone is permitted"
+           r"|(?:licen[cs]ed|released) under|this (?:program|library|software) (?:is|comes)|gnomovision comes)\b").replace(" ", r"\s+")
+#: A statement may hold names and an address, but neither a blank line nor the end of a sentence.
+INSIDE = r"(?:(?!\n[ \t\r]*\n|(?<=[a-z]{3})(?<!\binc|\bltd|\bcorp)[.;:]\s+[a-z]{2}).)"
+
 
 def canonical(text: Column) -> Column:
     """Letters and digits of a text in lower case, one blank between words.
 
-    Lines that state a copyright are dropped; null gives an empty text.
+    Copyright statements are dropped: up to where a licence goes on, or else the line
+    that begins with one. Null gives an empty text.
     """
     text = F.lower(F.coalesce(text, F.lit("")))
-    text = F.regexp_replace(text, r"(?m)^[^\p{L}\p{N}\n©]*(?:copyright\b|\(c\)|©)[^\n]*$", "")
+    text = F.regexp_replace(text, rf"(?s){STATEMENT}{INSIDE}{{0,200}}?[.\s]*(?={GOES_ON})", " ")
+    text = F.regexp_replace(text, rf"(?m)^[^\p{{L}}\p{{N}}\n©]*{STATEMENT}[^\n]*$", "")
+    text = F.regexp_replace(text, r"\ball\s+rights\s+reserved\b", "")
     for pattern, instead in EQUIVALENT:
         text = F.regexp_replace(text, pattern, instead)
     return F.btrim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))

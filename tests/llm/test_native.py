@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -98,6 +99,24 @@ def test_licenses(spark, odd_docs, no_docs):
     assert license_scan.scan(odd_docs).count() == 8 and license_scan.scan(no_docs).count() == 0
 
 
+def _wrapped(text, width):
+    """Each paragraph in lines of a width; without a width, the whole text in one line."""
+    if not width:
+        return " ".join(text.split())
+    return "\n\n".join(textwrap.fill(" ".join(p.split()), width) for p in re.split(r"\n\s*\n", text.strip()))
+
+
+def test_licenses_in_any_line_wrap(spark):
+    # The holders are made up.
+    head = "Copyright (c) 2020 J. Doe\n\n"
+    texts = [(name, _wrapped(head + text, width)) for name, text in (("MIT", license_scan.MIT), ("ISC", license_scan.ISC))
+             for width in [None, *range(40, 121, 4)]]
+    texts.append((None, head + "No use on Sundays.\n" + license_scan.MIT))
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["whole_license"] for r in license_scan.scan(docs).collect()}
+    assert got == {i: name for i, (name, _) in enumerate(texts)}
+
+
 def test_url_rules(spark):
     cases = {
         "http://Shop.Example.COM/en/1?x=/es/": ("shop.example.com", "/en/1", "example.com/en/", "block"),
