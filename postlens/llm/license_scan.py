@@ -7,6 +7,9 @@ and each of their lines are looked up, so a notice inside a document counts too.
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 MIT = """
@@ -34,10 +37,12 @@ AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN
 PERFORMANCE OF THIS SOFTWARE.
 """
 
-#: Licence id and text: full licences, and the notices that name one.
+#: Licence id and text: short licences, and the notices that name one. Longer licences are in the folder ``licenses``.
 KNOWN = [
     ("MIT", MIT),
     ("MIT", "MIT License\n" + MIT),
+    ("MIT", "The MIT License\n" + MIT),
+    ("MIT", "The MIT License (MIT)\n" + MIT),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("ISC", ISC),
@@ -69,10 +74,19 @@ STATEMENT = (r"(?:\bcopyright\s*(?:©|\(c\)|[<\[(]?(?:(?:19|20)[0-9]{2}|19[xy]{2
              r"|\(c\)\s*(?:19|20)[0-9]{2}\b|©)")
 #: How a licence goes on after a copyright statement.
 GOES_ON = (r"\b(?:permission (?:is|to)|redistribution and use|all rights reserved|everyone is permitted"
-           r"|(?:licen[cs]ed|released) under|this (?:program|library|software) (?:is|comes)|gnomovision comes)\b").replace(" ", r"\s+")
+           r"|(?:licen[cs]ed|released) under|this (?:program|library|software) (?:is|comes)|gnomovision comes)\b"
+           ).replace(" ", r"\s+")
 #: A statement may hold names and an address, but neither a blank line nor the end of a sentence.
 INSIDE = r"(?:(?!\n[ \t\r]*\n|(?<=[a-z]{3})(?<!\binc|\bltd|\bcorp)[.;:]\s+[a-z]{2}).)"
 
+#: What names the holder or an office inside a licence, as patterns of plain words, and what stands for it.
+NAMING = [
+    (r"\bneither the names? of .{1,200}? nor the names of .{0,20}?contributors\b", "neither holder nor contributors"),
+    (r"\bsoftware is provided by .{1,200}? as is\b", "software is provided as is"),
+    (r"\bin no event shall .{1,200}? be liable\b", "in no event shall holder be liable"),
+    (r"\b(?:51 franklin|59 temple|675 mass) [a-z0-9 ]{1,60}? usa\b", ""),
+]
+
 
 def canonical(text: Column) -> Column:
     """Letters and digits of a text in lower case, one blank between words.
@@ -86,16 +100,41 @@ def canonical(text: Column) -> Column:
     text = F.regexp_replace(text, r"\ball\s+rights\s+reserved\b", "")
     for pattern, instead in EQUIVALENT:
         text = F.regexp_replace(text, pattern, instead)
-    return F.btrim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    text = F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")
+    for pattern, instead in NAMING:
+        text = F.regexp_replace(text, pattern, instead)
+    return F.btrim(F.regexp_replace(text, " +", " "))
 
 
 def digest(text: Column) -> Column:
     return F.sha2(canonical(text), 256)
 
 
+def full_licenses() -> list[tuple[str, str]]:
+    """Licence id and text of the longer licences, in the forms in which they are usually copied.
+
+    These are: with and without the appendix on how to apply the licence, with and
+    without numbers before the conditions, and with a title where the text has none.
+    """
+    found = []
+    for file in sorted(resources.files("postlens.llm").joinpath("licenses").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        forms = [text]
+        if end := re.search("END OF TERMS AND CONDITIONS", text):
+            forms.append(text[:end.end()])
+            forms.append(text[:end.start()])
+        if name.startswith("BSD"):
+            clauses = name[4]
+            forms.append(re.sub(r"(?m)^[0-9]\. ", "* ", text))
+            forms = [title + form for form in forms for title in (
+                "", "BSD License\n\n", f"BSD {clauses}-Clause License\n\n", f"The {clauses}-Clause BSD License\n\n")]
+        found += [(name, form) for form in forms]
+    return found
+
+
 def known_digests(spark: SparkSession, known: list[tuple[str, str]] | None = None) -> DataFrame:
     """digest and license of known texts; a text listed twice keeps its first name in the alphabet."""
-    table = spark.createDataFrame(known or KNOWN, "license string, text string")
+    table = spark.createDataFrame(known or KNOWN + full_licenses(), "license string, text string")
     return table.select(digest(F.col("text")).alias("digest"), "license").groupBy("digest").agg(
         F.min("license").alias("license"))
 

@@ -109,7 +109,8 @@ def _wrapped(text, width):
 def test_licenses_in_any_line_wrap(spark):
     # The holders are made up.
     head = "Copyright (c) 2020 J. Doe\n\n"
-    texts = [(name, _wrapped(head + text, width)) for name, text in (("MIT", license_scan.MIT), ("ISC", license_scan.ISC))
+    known = ("MIT", license_scan.MIT), ("ISC", license_scan.ISC)
+    texts = [(name, _wrapped(head + text, width)) for name, text in known
              for width in [None, *range(40, 121, 4)]]
     texts.append((None, head + "No use on Sundays.\n" + license_scan.MIT))
     docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
@@ -117,6 +118,21 @@ def test_licenses_in_any_line_wrap(spark):
     assert got == {i: name for i, (name, _) in enumerate(texts)}
 
 
+def test_full_licenses(spark):
+    texts = [(name, _wrapped(text, width)) for name, text in license_scan.full_licenses() for width in (None, 60, 100)]
+    bsd = dict(license_scan.full_licenses())["BSD-3-Clause"]
+    # A made-up holder.
+    texts.append(("BSD-3-Clause", bsd.replace("THE REGENTS", "THE COPYRIGHT HOLDERS")
+                  .replace("the University nor", "Example Ltd. nor")
+                  .replace("The Regents of the University of California", "2020, J. Doe")))
+    texts.append((None, bsd.replace("binary", "any")))
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["whole_license"] for r in license_scan.scan(docs).collect()}
+    assert [(i, n, got[i]) for i, (n, _) in enumerate(texts) if got[i] != n] == []
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0",
+            "CC0-1.0"} <= set(got.values())
+
+
 def test_url_rules(spark):
     cases = {
         "http://Shop.Example.COM/en/1?x=/es/": ("shop.example.com", "/en/1", "example.com/en/", "block"),
