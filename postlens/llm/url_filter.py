@@ -74,7 +74,9 @@ def train(urls: DataFrame) -> DataFrame:
     """Model table (gram, gain) of ``urls`` (url, n, accepted): distinct texts with their counts.
 
     ``gain`` is the log-ratio of a character after its context, accepted against
-    rejected, less the same after the context's last part.
+    rejected, less the same after the context's last part; less what the context
+    brought along for unseen characters, plus what this group brings along. The empty
+    group has what every character brings.
     """
     counts = (urls.select("n", "accepted", F.explode_outer(_grams(F.col("url"))).alias("gram")).groupBy("gram")
               .agg(F.sum(F.when(F.col("accepted"), F.col("n")).otherwise(0)).alias("yes"),
@@ -82,13 +84,22 @@ def train(urls: DataFrame) -> DataFrame:
     counts = stored(counts, "url-grams")
     total = counts.filter(F.length("gram") == 1).agg(F.sum("yes").alias("all_yes"), F.sum("no").alias("all_no"))
 
+    def unseen(yes: str, no: str) -> Column:
+        """Change of the log-ratio by a character that never followed a context with these counts."""
+        return F.log((F.coalesce(no, F.lit(0)) + SMOOTHING) / (F.coalesce(yes, F.lit(0)) + SMOOTHING))
+
+    # Nothing follows the mark at the end or a group of full length.
+    brings = F.when((F.length("gram") < ORDER) & ~F.col("gram").endswith("\x03"), unseen("yes", "no")).otherwise(0.0)
+
     def share(seen: str, context: str, shorter: Column) -> Column:
         return (F.col(seen) + SMOOTHING * shorter) / (F.col(context) + SMOOTHING)
 
     level = (counts.filter(F.length("gram") == 1).crossJoin(F.broadcast(total))  # total is one row
              .select("gram", share("yes", "all_yes", F.lit(1 / ALPHABET)).alias("p_yes"),
-                     share("no", "all_no", F.lit(1 / ALPHABET)).alias("p_no"))
-             .withColumn("ratio", F.log("p_yes") - F.log("p_no")).withColumn("gain", F.col("ratio")))
+                     share("no", "all_no", F.lit(1 / ALPHABET)).alias("p_no"),
+                     (brings - unseen("all_yes", "all_no")).alias("change"))
+             .withColumn("ratio", F.log("p_yes") - F.log("p_no"))
+             .withColumn("gain", F.col("ratio") + F.col("change")))
     levels = [level]
     for n in range(2, ORDER + 1):
         context = counts.filter(F.length("gram") == n - 1).select(
@@ -99,12 +110,13 @@ def train(urls: DataFrame) -> DataFrame:
                  .withColumn("context", F.substring("gram", 1, n - 1)).withColumn("shorter", F.substring("gram", 2, n))
                  .join(context, "context").join(shorter, "shorter")
                  .select("gram", share("yes", "all_yes", F.col("s_yes")).alias("p_yes"),
-                         share("no", "all_no", F.col("s_no")).alias("p_no"), "s_ratio")
+                         share("no", "all_no", F.col("s_no")).alias("p_no"), "s_ratio",
+                         (brings - unseen("all_yes", "all_no")).alias("change"))
                  .withColumn("ratio", F.log("p_yes") - F.log("p_no"))
-                 .select("gram", "p_yes", "p_no", "ratio", (F.col("ratio") - F.col("s_ratio")).alias("gain")))
+                 .select("gram", "p_yes", "p_no", "ratio", (F.col("ratio") - F.col("s_ratio") + F.col("change")).alias("gain")))
         levels.append(level)
-    model = levels[0].select("gram", "gain")
-    for level in levels[1:]:
+    model = total.select(F.lit("").alias("gram"), unseen("all_yes", "all_no").alias("gain"))
+    for level in levels:
         model = model.union(level.select("gram", "gain"))
     return stored(model, "url-model")
 
@@ -112,8 +124,10 @@ def train(urls: DataFrame) -> DataFrame:
 def score(urls: DataFrame, model: DataFrame) -> DataFrame:
     """url and its log-likelihood difference for each character; above 0 looks accepted."""
     grams = urls.select("url", F.explode_outer(_grams(F.col("url"))).alias("gram"))
+    every = model.filter("gram = ''").select(F.col("gain").alias("every"))  # one row
     return (grams.join(broadcast_if_small(model, BROADCAST_ROWS), "gram", "left").groupBy("url")
-            .agg((F.coalesce(F.sum("gain"), F.lit(0.0)) / (F.length("url") + 2)).alias("score")))
+            .agg((F.coalesce(F.sum("gain"), F.lit(0.0)) / (F.length("url") + 2)).alias("changes"))
+            .crossJoin(F.broadcast(every)).select("url", (F.col("changes") + F.col("every")).alias("score")))
 
 
 def judge(pages: DataFrame, rules: list[Rule] = RULES, lost_share: float = 0.01) -> DataFrame:

@@ -1,5 +1,6 @@
 """Operators made of built-in functions, against plain Python over small and odd rows."""
 
+import math
 import random
 import re
 import textwrap
@@ -147,6 +148,32 @@ def test_url_rules(spark):
     assert url_filter.judge(pages).count() == len(cases) and url_filter.judge(pages.limit(0)).count() == 0
 
 
+def _log_likelihood(text, learned):
+    """Of a text by a character model of up to three characters of context, smoothed with the shorter contexts."""
+    counts = Counter()
+    for known in learned:
+        marked = f"\x02{known}\x03"
+        counts.update(marked[i:j] for i in range(len(marked)) for j in range(i, min(i + 4, len(marked)) + 1))
+
+    def share(context, char):
+        shorter = share(context[1:], char) if context else 1 / url_filter.ALPHABET
+        return (counts[context + char] + url_filter.SMOOTHING * shorter) / (counts[context] + url_filter.SMOOTHING)
+
+    marked = f"\x02{text}\x03"
+    return sum(math.log(share(marked[max(0, i - 3):i], marked[i])) for i in range(len(marked)))
+
+
+def test_url_scores_match_plain_python(spark):
+    good, bad = ["a.com/abc", "b.com/abd", "abc", "ab", "ccc"], ["x.net/abz", "x.net"]
+    learned = spark.createDataFrame([(u, 1, u in good) for u in good + bad], "url string, n long, accepted boolean")
+    texts = ["abq", "x.net/abc", "", "ü~", "b.com/abcabd", "ab"]
+    urls = spark.createDataFrame([(t,) for t in texts], "url string")
+    got = {r["url"]: r["score"] for r in url_filter.score(urls, url_filter.train(learned)).collect()}
+    for t in texts:
+        expected = (_log_likelihood(t, good) - _log_likelihood(t, bad)) / (len(t) + 2)
+        assert math.isclose(got[t], expected, abs_tol=1e-9), t
+
+
 def test_url_models_tell_kinds_apart(spark):
     # Invented hosts: rules decide the .com ones, and the models must judge the rest.
     rng = random.Random(5)
