@@ -2,8 +2,10 @@
 
 Rules decide what they cover. Every other URL is judged by two character models,
 one of accepted and one of rejected URLs: the difference of their log-likelihoods
-for each character, compared with a threshold calibrated on the URLs they learned
-from.
+for each character, compared with a threshold calibrated on URLs they have not seen.
+The models read what the rules do not look at. Else they would only learn the rules'
+own host endings and path starts, and reject whatever lacks an accepted ending. For
+the same reason no site is judged by a model that has learned from its own URLs.
 
 The models are of variable order. A character is predicted from the three before
 it, smoothed with its prediction from two, one and none. The model table stores
@@ -63,6 +65,22 @@ def ruled(pages: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     return df.withColumn("best", best).select("page_id", "host", "path", "best.rule", "best.verdict")
 
 
+def unruled(host: Column, path: Column, rules: list[Rule] = RULES) -> Column:
+    """What the models read of a URL: the parts of host and path that no rule looks at.
+
+    The top-level domain and the host labels that rules name are left out, and as many
+    folders at the start of the path as the longest path of a rule has.
+    """
+    named = sorted({label for r in rules for label in r.host.split(".")})
+    labels = F.split(host, r"\.")
+    labels = F.slice(labels, F.lit(1), F.greatest(F.size(labels) - 1, F.lit(1)))
+    if named:
+        labels = F.filter(labels, lambda label: ~label.isin(named))
+    folders = max((r.path.strip("/").count("/") + 1 for r in rules if r.path.strip("/")), default=0)
+    text = F.concat(F.array_join(labels, "."), F.regexp_replace(path, rf"^(?:/[^/]*(?=/)){{0,{folders}}}", ""))
+    return F.translate(text, "\x02\x03", "")
+
+
 def _grams(text: Column) -> Column:
     """All runs of one to ORDER characters of a text between two marks."""
     marked = F.concat(F.lit("\x02"), text, F.lit("\x03"))
@@ -113,7 +131,8 @@ def train(urls: DataFrame) -> DataFrame:
                          share("no", "all_no", F.col("s_no")).alias("p_no"), "s_ratio",
                          (brings - unseen("all_yes", "all_no")).alias("change"))
                  .withColumn("ratio", F.log("p_yes") - F.log("p_no"))
-                 .select("gram", "p_yes", "p_no", "ratio", (F.col("ratio") - F.col("s_ratio") + F.col("change")).alias("gain")))
+                 .select("gram", "p_yes", "p_no", "ratio",
+                         (F.col("ratio") - F.col("s_ratio") + F.col("change")).alias("gain")))
         levels.append(level)
     model = total.select(F.lit("").alias("gram"), unseen("all_yes", "all_no").alias("gain"))
     for level in levels:
@@ -133,20 +152,27 @@ def score(urls: DataFrame, model: DataFrame) -> DataFrame:
 def judge(pages: DataFrame, rules: list[Rule] = RULES, lost_share: float = 0.01) -> DataFrame:
     """page_id, host, path, rule, score and verdict (allow or block) of every page.
 
-    The models learn from the URLs that a rule decides. A URL is blocked
-    if it scores below all but ``lost_share`` of the accepted ones. If the rules
-    block nothing or allow nothing, no URL is blocked by its score. Null and empty
-    URLs have an empty host and path. Other columns are ignored, and each input row
-    gives one row.
+    The models learn from the URLs that a rule decides: one pair of models from each half
+    of the sites, which scores the other half. A URL is blocked if its score looks
+    rejected, is below all but ``lost_share`` of the accepted URLs, and is below the
+    highest ``lost_share`` of the rejected ones. If either kind is missing, no URL is blocked by its score. Null
+    and empty URLs have an empty host and path. Other columns are ignored, and each input
+    row gives one row.
     """
-    known = ruled(pages, rules).withColumn("url", F.concat("host", "path"))
-    urls = stored(known.groupBy("url").agg(F.count(F.lit(1)).alias("n"), F.min("verdict").alias("verdict")), "urls")
-    labelled = urls.filter(F.col("verdict").isNotNull()).withColumn("accepted", F.col("verdict") == "allow")
-    scores = stored(score(urls, train(labelled)), "url-scores")
-    limit = (labelled.filter("accepted").join(scores, "url")
-             .agg(F.percentile_approx("score", lost_share, 10_000)).first()[0])
-    if labelled.filter("NOT accepted").isEmpty():
-        limit = None
+    known = ruled(pages, rules)
+    known = known.withColumn("url", unruled(F.col("host"), F.col("path"), rules))
+    urls = stored(known.groupBy("url", (F.col("verdict") == "allow").alias("accepted"))
+                  .agg(F.count(F.lit(1)).alias("n")), "urls")
+    labelled = urls.filter(F.col("accepted").isNotNull())
+    site = F.regexp_extract("url", r"([^./]*)(?:/|$)", 1)
+    half = F.pmod(F.xxhash64(site), F.lit(2))
+    texts = urls.select("url").distinct()
+    first, second = (score(texts.filter(half == k), train(labelled.filter(half != k))) for k in (0, 1))
+    scores = stored(first.union(second), "url-scores")
+    worst, best = (labelled.join(scores, "url").agg(
+        F.percentile_approx(F.when(F.col("accepted"), F.col("score")), lost_share, 10_000),
+        F.percentile_approx(F.when(~F.col("accepted"), F.col("score")), 1 - lost_share, 10_000)).first())
+    limit = None if worst is None or best is None else min(worst, best, 0.0)
     blocked = F.col("score") < limit if limit is not None else F.lit(False)
     return (known.join(scores, "url", "left")
             .select("page_id", "host", "path", "rule",

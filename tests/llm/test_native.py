@@ -186,3 +186,15 @@ def test_url_models_tell_kinds_apart(spark):
     got = {r["page_id"]: r["verdict"] for r in url_filter.judge(pages, rules).collect()}
     right = sum(got[400 + i] == verdict for i, (_, verdict) in enumerate(unknown))
     assert right >= 0.9 * len(unknown)
+
+
+def test_url_models_do_not_learn_the_rules(spark):
+    # Invented hosts of one kind: nothing but the rules tells accepted from rejected ones.
+    rng = random.Random(9)
+    names = ["garden", "library", "museum", "school"]
+    url = lambda end, folder: f"http://{rng.choice(names)}{rng.randrange(99)}.example.{end}/{folder}/{rng.randrange(9999)}"
+    urls = [url("com", "de") for _ in range(400)] + [url("net", "es") for _ in range(400)]
+    urls += [url(end, folder) for end in ("org", "net") for folder in ("en", "de") for _ in range(100)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = [r["verdict"] for r in url_filter.judge(pages).filter("rule IS NULL").collect()]
+    assert len(got) == 400 and got.count("block") <= 0.05 * len(got)
