@@ -1,9 +1,10 @@
+import hashlib
 from datetime import datetime, timezone
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from postlens.operators import dedupe, geo, graph, ingest
+from postlens.operators import dedupe, geo, graph, ingest, model
 from postlens.plans import features, ingest as ingest_plans, places, reports
 from postlens.sources import archive, tables
 from tests.test_places import _brute_force_gazetteer
@@ -111,6 +112,21 @@ def test_approx_distinct_by_key_bounds(spark, sf001):
         assert abs(v - exact[k]) <= 0.05 * exact[k]
 
 
+def test_state_prediction_uses_rare_words(spark):
+    # Made-up posts: the words that tell the states apart are rarer than 70,000 others.
+    common = " ".join(f"filler{i} filler{i}" for i in range(70_000))
+
+    def post(text, held_out):
+        while (hashlib.md5(text.encode()).hexdigest()[0] in "ef") != held_out:
+            text += "!"
+        return text
+
+    posts = [(key, post(text, held_out)) for key, word in (("AA", "bayou"), ("BB", "mesa"))
+             for text, held_out in ((f"{word} {common}", False), (word, True))]
+    rows = model.predict_states(spark.createDataFrame(posts, "key string, text string")).collect()
+    assert len({r.key for r in rows}) == 2 and all(r.predicted == r.key for r in rows)
+
+
 def test_state_prediction_beats_majority(spark, sf001):
     rows = features.predict_state_from_text(spark, sf001).collect()
     train_keys = {r.key for r in features._table(spark, sf001, "state_posts").filter(
