@@ -10,6 +10,7 @@ personal data too, of the kind that they usually introduce.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -81,15 +82,20 @@ def _pattern(text: str, start: int) -> str:
     return re.sub("[0-9]+", "0", " ".join(m.group().lower().split())) if m else ""
 
 
+def _print(word: str) -> str:
+    """A word that stands for an instance of any length: itself if it is short, else its hash."""
+    return word if len(word) < 32 else hashlib.blake2b(word.encode("utf-8", "replace"), digest_size=16).hexdigest()
+
+
 def _found_in(text: str | None) -> tuple[list[Span], list[tuple]]:
     """Plain spans, and (start, end, kind or None, instance, pattern) of seeds and other instances."""
     spans = plain_spans(text)
     if not text:
         return [], []
-    rows = [(s.start, s.end, s.kind, text[s.start:s.end], _pattern(text, s.start)) for s in spans]
+    rows = [(s.start, s.end, s.kind, _print(text[s.start:s.end]), _pattern(text, s.start)) for s in spans]
     for m in INSTANCE.finditer(text):
         if m.end() - m.start() >= 6 and not any(s.start < m.end() and m.start() < s.end for s in spans):
-            rows.append((*m.span(), None, m.group()[:200], _pattern(text, m.start())))
+            rows.append((*m.span(), None, _print(m.group()), _pattern(text, m.start())))
     return spans, rows
 
 

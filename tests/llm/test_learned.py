@@ -124,6 +124,13 @@ def test_plain_personal_data():
                      ("phone", "+1 (555) 010-9999"), ("email", "b@c.de"), ("ip", "1.2.3.4"), ("ip", "5.6.7.8")]
 
 
+def test_long_identifiers_with_one_beginning_differ():
+    # Made-up keys.
+    words = ["k1-" + "a" * 300 + end for end in "xyx"]
+    _, rows = personal_data._found_in(" ".join(words))
+    assert len(rows) == 3 and len({instance for _, _, _, instance, _ in rows}) == 2
+
+
 def test_contexts_discover_identifiers(spark, odd_docs, no_docs):
     # Made-up phone numbers; the short ones have no form of their own.
     rows = [(i, f"Hello {i % 7}. Please call me: +1 555 010 {1000 + i} today.") for i in range(100, 140)]
