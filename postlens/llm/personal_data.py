@@ -3,9 +3,9 @@
 Email addresses, IP addresses, card numbers and phone numbers have a form of their
 own. They are the seeds: the words that stand before them become patterns, and the
 other identifier-like words of all texts become instances. Scores travel between
-both in rounds. A pattern is as sure as the share of known identifiers behind it,
-and an instance as sure as its best pattern. What sure patterns introduce is then
-personal data too, of the kind that they usually introduce.
+both in rounds, until nothing changes. A pattern is as sure as the share of known
+identifiers behind it, and an instance as sure as its best pattern. What sure patterns
+introduce is then personal data too, of the kind that they usually introduce.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 INSTANCE = re.compile(r"[A-Za-z0-9]*+(?:(?<=[0-9])|[0-9])[A-Za-z0-9._@%/+-]*")
 BEFORE = re.compile(r"(\S+\s+)?(\S+)\s*$")
 
-ROUNDS = 3
 #: What a pattern needs: this share of known identifiers, from this many different ones.
 SURE, SUPPORT = 0.8, 5
 
@@ -121,12 +120,17 @@ def _scanned(docs: DataFrame) -> DataFrame:
 
 
 def _sure_patterns(seen: DataFrame) -> DataFrame:
-    """pattern and kind of the patterns that introduce known identifiers, after all rounds."""
+    """pattern and kind of the patterns that introduce known identifiers.
+
+    Rounds go on until no pattern becomes sure or surer. A sure pattern stays sure and
+    keeps its kind, so scores only rise and the rounds come to an end.
+    """
     links = stored(seen.filter("pattern != ''").groupBy("pattern", "instance").agg(F.min("kind").alias("seed")),
                    "pattern-instances")
     # Scores of instances that are no seeds; none at first.
     scores = links.select("instance", F.col("seed").alias("kind"), F.lit(0.0).alias("score")).limit(0)
-    for _ in range(ROUNDS):
+    sure = links.select("pattern", F.col("seed").alias("old_kind"), F.lit(0.0).alias("old_score")).limit(0)
+    while True:
         known = (links.join(scores, "instance", "left")
                  .select("pattern", F.coalesce("seed", "kind").alias("kind"),
                          F.when(F.col("seed").isNotNull(), 1.0).otherwise(F.coalesce("score", F.lit(0.0))).alias("score")))
@@ -135,10 +139,16 @@ def _sure_patterns(seen: DataFrame) -> DataFrame:
                     .agg(F.max(F.struct("score", "kind")).alias("best"), F.sum("n").alias("n"))
                     .select("pattern", "best.kind", (F.col("best.score") / F.col("n")).alias("score"),
                             F.col("best.score").alias("support")))
-        patterns = stored(patterns.filter((F.col("score") >= SURE) & (F.col("support") >= SUPPORT)), "patterns")
+        patterns = patterns.filter((F.col("score") >= SURE) & (F.col("support") >= SUPPORT))
+        score = F.greatest("old_score", F.when(F.col("kind") == F.coalesce("old_kind", "kind"), F.round("score", 6)))
+        patterns = stored(patterns.join(sure, "pattern", "full").select(
+            "pattern", F.coalesce("old_kind", "kind").alias("kind"), score.alias("score"),
+            (score > F.coalesce("old_score", F.lit(0.0))).alias("rose")), "patterns")
+        if patterns.filter("rose").isEmpty():
+            return patterns.select("pattern", F.col("kind").alias("found"))
+        sure = patterns.select("pattern", F.col("kind").alias("old_kind"), F.col("score").alias("old_score"))
         scores = (links.filter("seed IS NULL").join(patterns, "pattern").groupBy("instance")
                   .agg(F.max(F.struct("score", "kind")).alias("best")).select("instance", "best.kind", "best.score"))
-    return patterns.select("pattern", F.col("kind").alias("found"))
 
 
 def find(docs: DataFrame) -> DataFrame:

@@ -131,6 +131,17 @@ def test_long_identifiers_with_one_beginning_differ():
     assert len(rows) == 3 and len({instance for _, _, _, instance, _ in rows}) == 2
 
 
+def test_patterns_become_sure_one_after_another(spark):
+    # Each pattern shares its instances with the one before it; only the first has seeds.
+    rows = [("call me:", f"seed{i}", "phone") for i in range(250)]
+    rows += [(pattern, f"near{i}", None) for pattern in ("call me:", "my line:") for i in range(42)]
+    rows += [(pattern, f"far{i}", None) for pattern in ("my line:", "ring at:") for i in range(7)]
+    rows += [("order no", f"near{i}", None) for i in range(5)] + [("order no", f"other{i}", None) for i in range(5)]
+    seen = spark.createDataFrame(rows, "pattern string, instance string, kind string")
+    got = {tuple(r) for r in personal_data._sure_patterns(seen).collect()}
+    assert got == {("call me:", "phone"), ("my line:", "phone"), ("ring at:", "phone")}
+
+
 def test_contexts_discover_identifiers(spark, odd_docs, no_docs):
     # Made-up phone numbers; the short ones have no form of their own.
     rows = [(i, f"Hello {i % 7}. Please call me: +1 555 010 {1000 + i} today.") for i in range(100, 140)]
