@@ -1,8 +1,8 @@
 """Each training-data operator applied to a whole table of a folder.
 
 A table folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, quality,
-toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url). Where an
-operator returns texts, spans or files, the query reduces them to counts and
+toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url) and ``embeddings``
+(vec_id, embedding, label). Where an operator returns texts, spans or files, the query reduces them to counts and
 digests, which are easy to compare between runs.
 """
 
@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from postlens.llm import (
-    bpe_automaton, decontaminate, license_scan, near_duplicates, personal_data, quality_classifier, quality_rules,
-    token_files, toxicity, url_filter,
+    bpe_automaton, decontaminate, fill_middle, hard_negatives, license_scan, near_duplicates, neighbour_tree,
+    personal_data, quality_classifier, quality_rules, token_files, toxicity, url_filter,
 )
 from postlens.llm.common import held_out
 from postlens.llm.tokenizers import tokenizer_json
@@ -91,3 +91,28 @@ def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The class of near duplicates that each document belongs to."""
     return near_duplicates.classes(_table(spark, root, "documents"))
+
+
+#: Some labels are moved on by one, so that near rows of a wrong label occur.
+MOVED_LABEL = "CASE WHEN vec_id % 7 = 0 THEN (label + 1) % 10 ELSE label END"
+
+
+def mine_hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Near rows of other labels for every hundredth vector and each of its positives."""
+    rows = _table(spark, root, "embeddings").selectExpr("vec_id AS id", f"{MOVED_LABEL} AS label",
+                                                        "embedding AS vector")
+    return hard_negatives.mine(rows, "id % 100 = 0")
+
+
+def find_nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth one."""
+    rows = _table(spark, root, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return neighbour_tree.search(rows, "id % 20 = 0", 20).withColumnRenamed("id", "vec_id")
+
+
+def make_fill_in_middle(spark: SparkSession, root: str) -> DataFrame:
+    """A fill-in-the-middle example of every document, with digests of it and of the text rebuilt from it."""
+    made = fill_middle.transform(_table(spark, root, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       fill_middle.output_digest("output").alias("output_sha256"),
+                       fill_middle.restored_digest(F.col("output"), F.col("form")).alias("restored_sha256"))
