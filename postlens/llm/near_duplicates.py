@@ -21,7 +21,7 @@ from __future__ import annotations
 import functools
 import hashlib
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -54,6 +54,16 @@ def _codes() -> WordCache:
     return WordCache(lambda w: int.from_bytes(hashlib.blake2b(w.encode("utf-8", "replace"), digest_size=8).digest()))
 
 
+def _without_codes_left(rows: Callable) -> Callable:
+    """Frees the word codes when a task ends: its worker process lives on for other stages."""
+    def task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        try:
+            yield from rows(batches)
+        finally:
+            _codes.cache_clear()
+    return task
+
+
 def shingles(text: str | None) -> np.ndarray:
     """Hashes of the occurrence-labelled shingles of a text, in order; all differ.
 
@@ -126,6 +136,7 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
 def _sketched(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
+    @_without_codes_left
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [(t or "").lower() for t in batch["text"]]
@@ -215,6 +226,7 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     both = (pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a"))
 
+    @_without_codes_left
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         recent = functools.lru_cache(maxsize=64)(shingles)
         for batch in batches:
