@@ -20,6 +20,7 @@ the arcs.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import re
 from array import array
@@ -27,7 +28,7 @@ from array import array
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from postlens.llm.tokenizers import SPACE, WordCache, load, special_pattern
+from postlens.llm.tokenizers import SPACE, PlainWords, WordCache, load, special_pattern
 
 NEVER = 1 << 60
 CHUNK = re.compile(f"[^{SPACE}]+")
@@ -64,7 +65,10 @@ class Automaton:
                 self.inner[a + b] = w
         if not self.suffix:
             self.final = self.inner
-        self.longest = max(map(len, [*self.inner, *self.final]), default=1)
+        # The longest token that starts with the same letters, three at most.
+        self.reach: dict[str, int] = {}
+        for token in itertools.chain(self.inner, self.final):
+            self.reach[token[:3]] = max(len(token), self.reach.get(token[:3], 0))
         self.table: dict[tuple[int, int], bool] = {}
 
     def follows(self, last: int, token: int) -> bool:
@@ -98,30 +102,33 @@ class Automaton:
         none that leads on; one path alone spells the word, so any path found is it.
         A position found to lead nowhere is not tried again.
         """
-        n, inner, final, longest = len(word), self.inner, self.final, self.longest
-        if n <= longest and (whole := final.get(word)) is not None:
+        n, inner, final, reach, table = len(word), self.inner, self.final, self.reach, self.table
+        if (whole := final.get(word)) is not None:
             return [whole]
-        path: list[int] = []
-        starts: list[int] = []
-        dead: set[tuple[int, int]] = set()
-        at, stop = 0, min(n, longest)
-        while at < n:
-            last = path[-1] if path else -1
+        path, starts, dead = [], [], set()
+        at, last, stop = 0, -1, min(n - 1, reach.get(word[:3], 2))
+        while True:
             while stop > at:
-                token = final.get(word[at:]) if stop == n else inner.get(word[at:stop])
-                if token is not None and (last < 0 or self.follows(last, token)) and (stop, token) not in dead:
-                    break
+                token = inner.get(word[at:stop]) if stop < n else final.get(word[at:])
+                if token is not None:
+                    arc = last < 0 or table.get((last, token))
+                    if (self.follows(last, token) if arc is None else arc) and (not dead or (stop, token) not in dead):
+                        break
                 stop -= 1
             if stop > at:
                 path.append(token)
+                if stop == n:
+                    return path
                 starts.append(at)
-                at, stop = stop, min(n, stop + longest)
+                at, last = stop, token
+                stop += reach.get(word[at:at + 3], 2)
+                if stop > n:
+                    stop = n
             elif path:
                 dead.add((at, path.pop()))
-                at, stop = starts.pop(), at - 1
+                at, stop, last = starts.pop(), at - 1, path[-1] if path else -1
             else:
                 raise ValueError(f"no token path spells {word!r}")
-        return path
 
 
 class Codec:
@@ -133,24 +140,18 @@ class Codec:
         self.specials = special_pattern(self.tokenizer)
         self.labels = {i: t for t, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
         self.words = WordCache(self._encode_chunk)
-        # What the steps before encoding do to plain letters and to a mark behind a word is
-        # tried once; most words then need neither step.
-        letters = "abcdefghijklmnopqrstuvwxyz"
-        self.plain_letters = self._split(letters) == self._split(letters.upper()) == [letters]
-        self.marks = {m for m in ".,!?;:" if self._split(f"ab{m}") == ["ab", m]}
-
-    def _split(self, chunk: str) -> list[str]:
-        text = self.tokenizer.normalizer.normalize_str(chunk) if self.tokenizer.normalizer else chunk
-        return [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        self.plain = PlainWords(self.tokenizer)
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        if chunk[-1] in self.marks and (before := chunk[-2:-1]).isalpha() and before < "\u0300" and before != "İ":
+        plain = self.plain
+        if chunk[-1] in plain.marks and plain.match(chunk[:-1]):
             return self.words[chunk[:-1]] + self.words[chunk[-1]]
-        plain = self.plain_letters and chunk.isascii() and chunk.isalpha()
-        if plain and not chunk.islower():
-            return self.words[chunk.lower()]
+        if is_plain := plain.match(chunk):
+            lower = chunk.lower()
+            if lower != chunk and lower.translate(plain.spelled) == chunk.translate(plain.spelled):
+                return self.words[lower]
         ids = array("I")
-        for word in [chunk] if plain else self._split(chunk):
+        for word in [chunk.translate(plain.spelled)] if is_plain else plain.split(chunk):
             ids.extend(self.automaton.encode_word(word))
         return ids.tobytes()
 

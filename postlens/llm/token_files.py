@@ -28,7 +28,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from postlens.llm.tokenizers import SPACE, WordCache, load, special_pattern
+from postlens.llm.tokenizers import SPACE, PlainWords, WordCache, load, special_pattern
 
 # A word with the blank before it, or white space as byte-level tokenizers split it:
 # no token of such a tokenizer reaches over the ends of a piece.
@@ -37,6 +37,8 @@ PIECE = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 NO_KEY = np.iinfo(np.int64).min
 #: Texts that are encoded together.
 BATCH_TEXTS = 256
+#: New words that are encoded as one text.
+JOINED = 50
 #: Ids that a reader turns into rows at a time.
 READ_IDS = 4_000_000
 
@@ -57,14 +59,37 @@ def _text_encoder(definition: str, width: str):
     def ids(pieces: list[str]) -> list[bytes]:
         return [array(kind, e.ids).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
-    words = WordCache(lambda piece: ids([piece])[0])
+    line_end = ids(["\n"])[0]
+
+    def ids_of_words(pieces: list[str]) -> list[bytes]:
+        """Ids of pieces without line ends, several to a call: a line end keeps pieces apart."""
+        out = []
+        for packed in ids(["\n".join(pieces[i:i + JOINED]) for i in range(0, len(pieces), JOINED)]):
+            ends = (np.flatnonzero(np.frombuffer(packed, width) == np.frombuffer(line_end, width)) * len(line_end)).tolist()
+            out += [packed[a:b] for a, b in zip([0, *(e + len(line_end) for e in ends)], [*ends, len(packed)])]
+        return out
+
+    plain, merged = PlainWords(tokenizer), tokenizer.model.tokenize
+
+    def piece_ids(piece: str) -> bytes:
+        if plain.match(piece):
+            return array(kind, [t.id for t in merged(piece.translate(plain.spelled))]).tobytes()
+        if piece[-1] in plain.marks and plain.match(piece[:-1]):
+            return words[piece[:-1]] + words[piece[-1]]
+        return ids([piece])[0]
+
+    words = WordCache(piece_ids)
+
+    def is_rare(piece: str) -> bool:
+        """Whether a piece is neither white space nor a plain word."""
+        return not (piece.isspace() or plain.match(piece) or piece[-1] in plain.marks and plain.match(piece[:-1]))
 
     def encode(texts: list[str]) -> list[bytes]:
         # A text that spells out a special token is left to the tokenizer as a whole.
         split = [[t] if specials and specials.search(t) else PIECE.findall(t) for t in texts]
-        new = [p for p in set(itertools.chain.from_iterable(split)) if p not in words]
+        new = [p for p in set(itertools.chain.from_iterable(split)) if p not in words and is_rare(p)]
         words.make_room()
-        words.update(zip(new, ids(new)))  # one call is much quicker than one for each piece
+        words.update(zip(new, ids_of_words(new)))  # much quicker than one call for each piece
         return [b"".join(map(words.__getitem__, pieces)) for pieces in split]
 
     return encode

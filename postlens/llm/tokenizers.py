@@ -36,6 +36,29 @@ def special_pattern(tokenizer) -> re.Pattern | None:
     return re.compile("|".join(map(re.escape, words))) if words else None
 
 
+class PlainWords:
+    """What a tokenizer's steps before encoding do to plain words, tried once for each letter.
+
+    Most words are Latin letters, with a mark behind some. They then need a look into
+    ``spelled`` only, which gives each letter in the vocabulary's alphabet.
+    """
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        letters = {c: self.split(f"b{c}b") for c in map(chr, range(ord("A"), 0x180)) if c.isalpha()}
+        letters = {c: s[0][1:-1] for c, s in letters.items() if len(s) == 1}
+        self.marks = {m for m in ".,!?;:" if len(self.split(f"ab{m}")) == 2}
+        blank = self.split(" b")
+        self.spelled = str.maketrans({**letters, " ": blank[0][:-1] if len(blank) == 1 else ""})
+        self.match = re.compile(f" ?[{''.join(letters)}]+").fullmatch if letters else lambda word: None
+
+    def split(self, text: str) -> list[str]:
+        """Words of a text as they are encoded."""
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+
 class WordCache(dict):
     """Maps a piece of text to its encoded bytes, computing each missing piece once.
 
