@@ -31,6 +31,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from postlens.llm.tokenizers import SPACE, PlainWords, WordCache, load, special_pattern
 
 NEVER = 1 << 60
+#: Words that a worker remembers; most texts hold many that occur once.
+CACHED = 600_000
 CHUNK = re.compile(f"[^{SPACE}]+")
 # str.split() also splits at these four, which are no white space to a tokenizer.
 SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -139,19 +141,20 @@ class Codec:
         self.automaton = Automaton(definition)
         self.specials = special_pattern(self.tokenizer)
         self.labels = {i: t for t, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
-        self.words = WordCache(self._encode_chunk)
+        self.words = WordCache(self._encode_chunk, CACHED)
         self.plain = PlainWords(self.tokenizer)
 
     def _encode_chunk(self, chunk: str) -> bytes:
         plain = self.plain
         if chunk[-1] in plain.marks and plain.match(chunk[:-1]):
             return self.words[chunk[:-1]] + self.words[chunk[-1]]
-        if is_plain := plain.match(chunk):
+        if plain.match(chunk):
             lower = chunk.lower()
             if lower != chunk and lower.translate(plain.spelled) == chunk.translate(plain.spelled):
                 return self.words[lower]
+            return array("I", self.automaton.encode_word(chunk.translate(plain.spelled))).tobytes()
         ids = array("I")
-        for word in [chunk.translate(plain.spelled)] if is_plain else plain.split(chunk):
+        for word in plain.split(chunk):
             ids.extend(self.automaton.encode_word(word))
         return ids.tobytes()
 
