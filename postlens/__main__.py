@@ -55,6 +55,14 @@ def main(argv=None) -> None:
     p.add_argument("--rejects")
     p.add_argument("--source", choices=[jobs.ARCHIVE_FILES, jobs.LINE_TABLE], default=jobs.ARCHIVE_FILES)
 
+    p = sub.add_parser("features", help="archive -> posts, tagged posts and every feature, in one run")
+    for name in ("src", "vocabulary", "dest"):
+        p.add_argument(f"--{name}", required=True)
+
+    p = sub.add_parser("apply-deletions", help="posts without those that the archive deletes")
+    for name in ("posts", "archive", "dest"):
+        p.add_argument(f"--{name}", required=True)
+
     p = sub.add_parser("list-files", help="list archive files whose base name matches a pattern")
     p.add_argument("--src", required=True)
     p.add_argument("--pattern", default=r"\.json\.gz")
@@ -145,6 +153,10 @@ def main(argv=None) -> None:
             print(*row, sep="\t")
     elif args.job == "ingest":
         jobs.ingest_archive(spark, args.src, args.dest, args.rejects, args.source)
+    elif args.job == "features":
+        jobs.run_features(spark, args.src, args.vocabulary, args.dest).show(truncate=False)
+    elif args.job == "apply-deletions":
+        jobs.apply_deletions(spark, args.posts, args.archive, args.dest)
     elif args.job == "resume-ingest":
         jobs.resume_ingest(spark, args.lines, args.log, args.posts, args.log_dest, args.rejects)
     elif args.job == "merge-posts":

@@ -1,4 +1,4 @@
-"""Removing redeliveries and upserting posts by id."""
+"""Removing redeliveries and deleted posts, and upserting posts by id."""
 
 from __future__ import annotations
 
@@ -32,3 +32,8 @@ def merge_by_id(existing: DataFrame, fresh: DataFrame) -> DataFrame:
               .select(*[F.col(f"r.{c}").alias(c) for c in POST_COLUMNS]))
     kept = dedupe_posts(existing.join(latest.select("id"), "id", "left_anti"))
     return kept.unionByName(latest)
+
+
+def without_deleted(posts: DataFrame, deleted: DataFrame) -> DataFrame:
+    """``posts`` without any row whose id is in ``deleted``; other rows unchanged, repeats kept."""
+    return posts.join(deleted.select("id"), "id", "left_anti").select(posts.columns)

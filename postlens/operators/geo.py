@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 from postlens.functions import places
+from postlens.functions.text import normalize_place
 from postlens.operators.broadcast import broadcast_if_small
 from postlens.sources.tables import spread
 
@@ -198,13 +199,15 @@ def _edges_match(lowered: Column) -> Column:
     return lead_ok & trail_ok
 
 
-def tag_gazetteer(posts: DataFrame, gazetteer: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+def tag_gazetteer(posts: DataFrame, gazetteer: DataFrame, max_rows: int = 1_000_000,
+                  keep: dict[str, Column] | None = None) -> DataFrame:
     """Best gazetteer place found in each eligible post's profile location.
 
     A gazetteer name (trimmed, lower-cased) matches when it occurs in the
     lower-cased location not preceded or followed by a letter or digit. The
     lowest precedence wins, ties by lowest place_id. Output: id, location,
-    place_id, kind, state_code; rows without a match are dropped.
+    place_id, kind, state_code; rows without a match are dropped. ``keep`` carries
+    more columns of the posts along, by name.
 
     Plan: the narrow (id, location) rows are spread over the cluster if the
     scan is narrow; each row then expands to its candidate phrases, which are
@@ -213,20 +216,38 @@ def tag_gazetteer(posts: DataFrame, gazetteer: DataFrame, max_rows: int = 1_000_
     shuffled, by a per-row id, to pick the winner, so a location shared by many
     rows never concentrates in one task.
     """
-    gaz = prepare_gazetteer(gazetteer)
+    gaz, keep = prepare_gazetteer(gazetteer), keep or {}
+    kept = [value.alias(name) for name, value in keep.items()]
+    tagged = eligible(posts).select("id", _profile_location().alias("location"), *kept)
     max_words = gaz.agg(F.max("words")).first()[0] or 0
     if max_words == 0:
-        return posts.sparkSession.createDataFrame(
-            [], "id string, location string, place_id bigint, kind string, state_code string")
-    rows = (spread(english_profile_posts(posts).select("id", "location"))
-            .select("id", "location", F.lower(F.col("location")).alias("lowered"),
+        return tagged.limit(0).selectExpr("id", "location", "CAST(NULL AS bigint) AS place_id", "'' AS kind",
+                                          "'' AS state_code", *keep)
+    rows = (spread(tagged)
+            .select("id", "location", *keep, F.lower(F.col("location")).alias("lowered"),
                     F.monotonically_increasing_id().alias("_row"))
             .withColumn("_spans", run_spans(F.col("lowered")))
-            .select("id", "location", "lowered", "_row",
+            .select("id", "location", *keep, "lowered", "_row",
                     F.explode(candidate_phrases(F.col("lowered"), F.col("_spans"), max_words)).alias("c"))
-            .select("id", "location", "lowered", "_row", "c.phrase", "c.first", "c.last"))
+            .select("id", "location", *keep, "lowered", "_row", "c.phrase", "c.first", "c.last"))
     matches = (rows.join(broadcast_if_small(gaz.drop("words"), max_rows), "phrase")
                .filter(_edges_match(F.col("lowered"))))
     best = F.min(F.struct("precedence", "place_id", "kind", "state_code"))
-    return (matches.groupBy("_row", "id", "location").agg(best.alias("w"))
-            .select("id", "location", "w.place_id", "w.kind", "w.state_code"))
+    return (matches.groupBy("_row", "id", "location", *keep).agg(best.alias("w"))
+            .select("id", "location", "w.place_id", "w.kind", "w.state_code", *keep))
+
+
+def spelling_clusters(posts: DataFrame, gazetteer: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """place_id, spelling, kind, state_code, posts, actors and known.
+
+    Groups the profile locations that tag to one gazetteer place by their normalised
+    spelling. ``known`` tells whether some name of the gazetteer is spelled so; the
+    others are candidates for aliases.
+    """
+    tagged = tag_gazetteer(posts, gazetteer, max_rows, {"actor_id": F.col("actor.id")})
+    names = gazetteer.select(normalize_place(F.col("name")).alias("spelling"), F.lit(True).alias("known")).distinct()
+    return (tagged.groupBy("place_id", normalize_place(F.col("location")).alias("spelling"), "kind", "state_code")
+            .agg(F.count(F.lit(1)).alias("posts"), F.count_distinct("actor_id").alias("actors"))
+            .join(broadcast_if_small(names, max_rows), "spelling", "left")
+            .select("place_id", "spelling", "kind", "state_code", "posts", "actors",
+                    F.coalesce("known", F.lit(False)).alias("known")))

@@ -127,3 +127,41 @@ def connected_components(edges: DataFrame) -> DataFrame:
         state = after
     return (links.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .union(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()))
+
+
+def spread_labels(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    """node, label and round: labels of ``seeds`` (node, label) spread over undirected edges (src, dst).
+
+    Seeds that have an edge are round 0. In each later round every node without a label
+    that has neighbours with one takes the label most frequent among them, ties to the
+    smallest. Rounds go on until one gives no new label; nodes never reached are left out.
+
+    A node gets its label one round after its first neighbour did, so all votes for it come
+    from the frontier, the nodes of the round before. Each round is one join of the edges
+    with the frontier and is written to the shared checkpoint folder.
+    """
+    spark = edges.sparkSession
+    apart = edges.filter(F.col("src") != F.col("dst")).select("src", "dst")
+    links = scratch_path(spark, "label-links")
+    apart.union(apart.select("dst", "src")).distinct().write.parquet(links)
+    links = spark.read.parquet(links)
+    labels = scratch_path(spark, "labels")
+    schema = f"node string, label {seeds.schema['label'].dataType.simpleString()}"
+
+    def grown(found: DataFrame, number: int) -> DataFrame | None:
+        """The labels of a round, stored; None if there are none."""
+        path = f"{labels}/round={number}"
+        found.write.parquet(path)
+        frontier = spark.read.schema(schema).parquet(path)
+        return None if frontier.isEmpty() else frontier
+
+    number = 0
+    frontier = grown(seeds.select("node", "label").join(links.select(F.col("src").alias("node")), "node", "left_semi"), 0)
+    while frontier:
+        number += 1
+        known = spark.read.schema(f"{schema}, round int").parquet(labels).select(F.col("node").alias("dst"))
+        votes = (links.join(frontier.withColumnRenamed("node", "src"), "src")
+                 .groupBy("dst", "label").agg(F.count(F.lit(1)).alias("votes")).join(known, "dst", "left_anti"))
+        frontier = grown(votes.groupBy(F.col("dst").alias("node"))
+                         .agg(F.min(F.struct((-F.col("votes")).alias("votes"), "label"))["label"].alias("label")), number)
+    return spark.read.schema(f"{schema}, round int").parquet(labels)

@@ -53,23 +53,31 @@ _REQUIRED = [
 ]
 
 
-def classify(lines: DataFrame) -> DataFrame:
-    """Add ``status``, ``reason`` and the typed post columns to each line.
+def parse(lines: DataFrame) -> DataFrame:
+    """Add ``_v``: the line as a VARIANT if it is exactly one JSON object, else NULL.
 
     The line is wrapped in '[...]' before parsing so that a second value after
     the object fails the parse; together with the check that the text ends in
     '}', trailing junk the parser would otherwise ignore is rejected. A ']' after
     a '}' might close the wrapping bracket early, so a line that holds one must
-    also parse as the value of a key. Each JSON path is extracted once, in its own
-    projection, and the status is derived from those columns.
+    also parse as the value of a key.
     """
     closed = (~F.col("line").rlike(r"\}[ \t\r\n]*\]")
               | F.try_parse_json(F.concat(F.lit('{"line":'), F.col("line"), F.lit("}"))).isNotNull())
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit("]")))
-    parsed = lines.withColumn("_w", wrapped).withColumn(
+    return lines.withColumn("_w", wrapped).withColumn(
         "_v",
         F.when(F.col("line").rlike(_ONE_OBJECT) & closed & _has(F.col("_w"), "$[0]") & ~_has(F.col("_w"), "$[1]"),
                _get(F.col("_w"), "$[0]", "variant"))).drop("_w")
+
+
+def classify(lines: DataFrame) -> DataFrame:
+    """Add ``status``, ``reason`` and the typed post columns to each line.
+
+    Each JSON path is extracted once, in its own projection, and the status is
+    derived from those columns.
+    """
+    parsed = parse(lines)
     v = F.col("_v")
     fields = parsed.select(
         *lines.columns,
@@ -149,6 +157,19 @@ def ingest_rejects(lines: DataFrame) -> DataFrame:
     return with_status(classify(lines), REJECTED, ["path", "line_no", "line", "reason"])
 
 
+def deleted_ids(lines: DataFrame) -> DataFrame:
+    """id of every post that a delete activity names, each once.
+
+    The post is named by ``object.id``, which must be a string; the activity's own id
+    names no post. Lines that are not exactly one JSON object delete nothing.
+    """
+    target = _get(F.col("_v"), "$.object.id", "variant")
+    named = parse(lines).select(
+        F.explode(F.when((_get(F.col("_v"), "$.verb") == "delete") & (F.schema_of_variant(target) == "STRING"),
+                         F.array(_get(F.col("_v"), "$.object.id")))).alias("id"))
+    return named.distinct()
+
+
 def file_quality(lines: DataFrame) -> DataFrame:
     """Per file: lines, accepted posts, skipped and rejected lines."""
     return summarize_files(classify(lines))

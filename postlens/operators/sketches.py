@@ -1,12 +1,14 @@
 """Approximate summaries with bounded error.
 
 Spark's HyperLogLog++ (``approx_count_distinct``) and Greenwald-Khanna
-(``percentile_approx``) sketches are built per partition and merged, so they
+(``percentile_approx``) and frequent-items (``approx_top_k``) sketches are built per partition and merged, so they
 need no shuffle of the raw values and their memory does not grow with data.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, functions as F
 
 # Relative standard deviation of the distinct-count sketch: 1%, so a 5% bound
@@ -14,6 +16,8 @@ from pyspark.sql import DataFrame, functions as F
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile sketch: error at most 1/10000 of n.
 QUANTILE_ACCURACY = 10_000
+# Counters of the frequent-items sketch for each item that can be frequent enough.
+COUNTERS = 40
 
 
 def approx_distinct_by(df: DataFrame, group: str, value: str, out: str) -> DataFrame:
@@ -30,12 +34,17 @@ def approx_quantiles(values: DataFrame, column: str, probabilities=(0.5, 0.9, 0.
 
 
 def heavy_hitters(items: DataFrame, column: str, support: float = 0.001) -> DataFrame:
-    """Items making up at least ``support`` of all occurrences, with their counts.
+    """Items making up at least ``support`` of all occurrences, with estimated counts.
 
-    One scan: a hash aggregate with map-side partial counts gives exact
-    per-item counts, whose sum is the total; the two uses of the aggregate
-    share one shuffle. Counts are exact, so the error bound holds trivially.
+    One pass: every task keeps a frequent-items sketch with a fixed number of counters,
+    and the sketches are merged. With ``COUNTERS`` of them for each item that can reach
+    ``support``, estimates are off by less than a tenth of ``support``. Items from three
+    quarters of ``support`` on are reported, so none that reaches it is missed and none
+    below half of it appears.
     """
-    counts = items.groupBy(column).agg(F.count(F.lit(1)).alias("estimate"))
-    total = counts.agg(F.sum("estimate")).scalar()
-    return counts.filter(F.col("estimate") >= F.lit(support) * total)
+    counters = min(1_000_000, math.ceil(COUNTERS / support))
+    top = F.expr(f"approx_top_k(`{column}`, {math.ceil(2 / support)}, {counters})")
+    found = items.filter(F.col(column).isNotNull()).agg(F.count(column).alias("n"), top.alias("top"))
+    return (found.select("n", F.inline("top"))
+            .filter(F.col("count") >= 0.75 * support * F.col("n"))
+            .select(F.col("item").alias(column), F.col("count").alias("estimate")))

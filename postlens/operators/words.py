@@ -88,7 +88,8 @@ def cosine_similarity(counts: DataFrame, max_keys: int = 10_000) -> DataFrame:
     pairs = na.join(nb, F.col("key_a") < F.col("key_b"))
     return (pairs.join(dots, ["key_a", "key_b"], "left")
             .select("key_a", "key_b",
-                    (F.coalesce(F.col("dot"), F.lit(0)) / (F.col("na") * F.col("nb"))).cast("double").alias("similarity")))
+                    # Rounding can lift the value of equal vectors just over 1.
+                    F.least(F.lit(1.0), F.coalesce(F.col("dot"), F.lit(0)) / (F.col("na") * F.col("nb"))).alias("similarity")))
 
 
 def bigrams(tagged: DataFrame, key: str = "key", body: str = "text") -> DataFrame:

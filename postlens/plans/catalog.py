@@ -37,6 +37,8 @@ QUERIES = {
     "mention_graph_edges": reports.mention_graph_edges,
     "mention_pagerank": reports.mention_pagerank,
     "mention_components": reports.mention_components,
+    "infer_states_from_mentions": reports.infer_states_from_mentions,
+    "word_bursts": reports.word_bursts,
     # place tagging
     "english_profile_posts": places.english_profile_posts,
     "tag_city_posts": places.tag_city_posts,
@@ -44,6 +46,7 @@ QUERIES = {
     "tag_states_by_name": places.tag_states_by_name,
     "tag_gazetteer_places": places.tag_gazetteer_places,
     "gazetteer_state_rollup": places.gazetteer_state_rollup,
+    "location_spelling_clusters": places.location_spelling_clusters,
     "city_post_counts": places.city_post_counts,
     "city_state_crosstab": places.city_state_crosstab,
     "location_tag_coverage": places.location_tag_coverage,
@@ -82,6 +85,7 @@ QUERIES = {
     "resume_ingest": ingest.resume_ingest,
     "merge_posts_by_id": ingest.merge_posts_by_id,
     "delivery_lateness_report": ingest.delivery_lateness_report,
+    "archive_coverage_gaps": ingest.archive_coverage_gaps,
     "write_posts_by_day": jobs.write_posts_by_day,
 }
 
@@ -143,6 +147,7 @@ REFERENCE_SQL = {
     "year_mention_counts": features.YEAR_MENTION_COUNTS_SQL,
     "scan_archive_lines": ingest.SCAN_ARCHIVE_LINES_SQL,
     "list_archive_files": ingest.LIST_ARCHIVE_FILES_SQL,
+    "archive_coverage_gaps": ingest.ARCHIVE_COVERAGE_GAPS_SQL,
 }
 
 # Queries whose row order is part of the result.

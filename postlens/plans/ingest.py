@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from postlens.operators import dedupe, ingest
+from postlens.operators import coverage, dedupe, ingest
 from postlens.session import configure
 from postlens.sources import archive, tables
 
@@ -74,6 +74,11 @@ def delivery_lateness_report(spark: SparkSession, root: str) -> DataFrame:
                  F.max(F.floor(lag_us / 1_000_000)).cast("bigint").alias("max_lag_seconds")))
 
 
+def archive_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of minutes for which a feed of the archive lacks a file, to request them again."""
+    return coverage.coverage_gaps(tables.activity_archive_files(configure(spark), root).select("path"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB reference SQL stating what the queries above return.
 
@@ -87,3 +92,14 @@ LIST_ARCHIVE_FILES_SQL = """
 SELECT path, count(*) AS lines, min(timezone('UTC', arrived_at)) AS arrived_at FROM activity_lines
 WHERE regexp_matches(regexp_extract(path, '[^/]*$'), '\\.json\\.gz')
 GROUP BY path"""
+
+
+ARCHIVE_COVERAGE_GAPS_SQL = """
+WITH covered AS (
+  SELECT DISTINCT regexp_extract(path, '(?s)^(.*)/\\d{4}/\\d\\d/\\d\\d/\\d\\d/\\d\\d\\.json\\.gz$', 1) AS feed,
+         try_strptime(regexp_extract(path, '/(\\d{4}/\\d\\d/\\d\\d/\\d\\d/\\d\\d)\\.json\\.gz$', 1), '%Y/%m/%d/%H/%M') AS m
+  FROM activity_archive_files),
+steps AS (SELECT feed, m, lead(m) OVER (PARTITION BY feed ORDER BY m) AS next FROM covered WHERE m IS NOT NULL)
+SELECT feed, m + INTERVAL 1 MINUTE AS gap_start, next - INTERVAL 1 MINUTE AS gap_end,
+       date_diff('minute', m, next) - 1 AS minutes
+FROM steps WHERE next > m + INTERVAL 1 MINUTE"""

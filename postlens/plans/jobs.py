@@ -7,19 +7,26 @@ command line.
 
 from __future__ import annotations
 
+import functools
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from postlens.operators import activity, dedupe, geo, ingest, quality, stats, words, years
 from postlens.plans import features, reports
 from postlens.plans.ingest import pending_lines
+from postlens.schemas import POST_COLUMNS, POSTS, TAGGED
 from postlens.session import configure, scratch_path
 from postlens.sources import archive, sinks
 
 ARCHIVE_FILES = "files"
 LINE_TABLE = "table"
 
+# What a feature run writes, and how.
+FEATURE_OUTPUTS = {"posts": "parquet", "rejects": "json", "city_posts": "parquet", "state_posts": "parquet",
+                   "year_candidates": "json", "text_length_histogram": "csv", "state_word_counts": "json"}
+
 
 def _archive_lines(spark: SparkSession, src: str, source: str) -> DataFrame:
     if source == ARCHIVE_FILES:
@@ -27,37 +34,94 @@ def _archive_lines(spark: SparkSession, src: str, source: str) -> DataFrame:
     return archive.select_ingest_lines(spark.read.parquet(src))
 
 
+def _accepted_and_rejected(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Posts and rejects of archive lines, which are read and parsed once for both."""
+    path = scratch_path(lines.sparkSession, "classified")
+    classified = ingest.classify(lines).withColumn("line", F.when(F.col("status") == ingest.REJECTED, F.col("line")))
+    classified.write.partitionBy("status").parquet(path)
+    stored = lines.sparkSession.read.schema(classified.schema).parquet(path)
+    return (stored.filter(F.col("status") == ingest.POST).select(POST_COLUMNS),
+            stored.filter(F.col("status") == ingest.REJECTED).select("path", "line_no", "line", "reason"))
+
+
 def ingest_archive(spark: SparkSession, src: str, dest: str, rejects_dest: str | None = None,
                    source: str = ARCHIVE_FILES) -> None:
     """Archive (gzip files under ``src``, or a line table) to the typed posts table.
 
     Rejected lines with their reason go to ``rejects_dest`` as JSON lines.
     """
-    configure(spark)
-    lines = _archive_lines(spark, src, source)
-    sinks.write_parquet(ingest.ingest_posts(lines), dest)
+    lines = _archive_lines(configure(spark), src, source)
     if rejects_dest:
-        sinks.write_json_lines(ingest.ingest_rejects(lines), rejects_dest)
+        posts, rejects = _accepted_and_rejected(lines)
+        sinks.write_json_lines(rejects, rejects_dest)
+    else:
+        posts = ingest.ingest_posts(lines)
+    sinks.write_parquet(posts, dest)
+
+
+def run_features(spark: SparkSession, src: str, vocabulary_src: str, dest: str) -> DataFrame:
+    """From the gzip archive under ``src`` to every published feature, each in a folder of ``dest``.
+
+    The archive is read and parsed once. Returns output and rows: how many rows each
+    output has. Outputs of an earlier run are replaced, by empty ones if need be.
+    """
+    posts, rejects = _accepted_and_rejected(archive.read_archive_lines(configure(spark), src))
+    at = {name: f"{dest.rstrip('/')}/{name}" for name in FEATURE_OUTPUTS}
+    sinks.write_parquet(posts, at["posts"])
+    sinks.write_json_lines(rejects, at["rejects"])
+    posts = spark.read.schema(posts.schema).parquet(at["posts"])
+    for kind, tagged in (("city_posts", geo.tag_cities(posts)), ("state_posts", geo.tag_states(posts))):
+        sinks.write_parquet(tagged, at[kind])
+    states = spark.read.schema(TAGGED).parquet(at["state_posts"])
+    sinks.write_json_lines(words.word_counts_by_key(states, spark.read.parquet(vocabulary_src)), at["state_word_counts"])
+    year_candidates(spark, at["posts"], at["year_candidates"])
+    length_histogram(spark, at["posts"], at["text_length_histogram"])
+
+    def rows(name: str) -> DataFrame:
+        kind = FEATURE_OUTPUTS[name]
+        written = (spark.read.schema("one string").option("header", "true").csv(at[name]) if kind == "csv"
+                   else spark.read.text(at[name]) if kind == "json" else spark.read.schema("id string").parquet(at[name]))
+        return written.agg(F.lit(name).alias("output"), F.count(F.lit(1)).alias("rows"))
+
+    return functools.reduce(DataFrame.unionAll, map(rows, FEATURE_OUTPUTS))
+
+
+def apply_deletions(spark: SparkSession, posts_src: str, archive_src: str, dest: str) -> None:
+    """Write ``posts_src`` to ``dest`` without the posts that delete activities of the archive name."""
+    deleted = ingest.deleted_ids(archive.read_archive_lines(configure(spark), archive_src))
+    sinks.write_parquet(dedupe.without_deleted(spark.read.schema(POSTS).parquet(posts_src), deleted), dest)
 
 
 def resume_ingest(spark: SparkSession, lines_src: str, log_src: str, posts_dest: str, log_dest: str,
                   rejects_dest: str | None = None) -> None:
-    """Ingest only files not logged as committed; append their posts, then log them.
+    """Ingest the files that the log does not mark as committed.
 
-    Posts are appended before the log rows, so a stop between the two only
-    makes the next run redo those files. Rejects are appended as JSON lines.
+    Posts go to a folder of their own, ``posts_dest/batch=<name>``, and so do rejects. The
+    log rows, which name the batch, come last and in one file: they commit posts, rejects
+    and log together. ``read_ingested`` reads committed batches only, so a batch that a
+    stop left behind counts for nothing, and the next run ingests its files again.
     """
     configure(spark)
-    lines = spark.read.parquet(lines_src)
-    log = spark.read.parquet(log_src)
-    todo = pending_lines(lines, log)
-    todo_files = todo.groupBy("path").agg(F.count(F.lit(1)).alias("line_count"))
-    ingest.ingest_posts(todo).write.mode("append").parquet(posts_dest)
+    todo = pending_lines(spark.read.parquet(lines_src), spark.read.parquet(log_src))
+    batch = uuid.uuid4().hex
+    ingest.ingest_posts(todo).write.parquet(f"{posts_dest}/batch={batch}")
     if rejects_dest:
-        ingest.ingest_rejects(todo).write.mode("append").option("ignoreNullFields", "false").json(rejects_dest)
-    (todo_files.select("path", F.current_timestamp().alias("committed_at"), "line_count",
-                       F.lit("committed").alias("status"))
-     .write.mode("append").parquet(log_dest))
+        ingest.ingest_rejects(todo).write.option("ignoreNullFields", "false").json(f"{rejects_dest}/batch={batch}")
+    files = todo.groupBy("path").agg(F.count(F.lit(1)).alias("line_count"))
+    _log_batch(files.select("path", F.current_timestamp().alias("committed_at"), "line_count",
+                            F.lit("committed").alias("status"), F.lit(batch).alias("batch")), log_dest)
+
+
+def _log_batch(rows: DataFrame, log_dest: str) -> None:
+    rows.repartition(1).write.mode("append").parquet(log_dest)
+
+
+def read_ingested(spark: SparkSession, posts_dest: str, log_dest: str) -> DataFrame:
+    """The posts of every batch that the log of ``resume_ingest`` has committed."""
+    log = spark.read.schema("status string, batch string").parquet(log_dest)
+    committed = log.filter((F.col("status") == "committed") & F.col("batch").isNotNull()).select("batch").distinct()
+    posts = spark.read.schema(T.StructType([*POSTS.fields, T.StructField("batch", T.StringType())])).parquet(posts_dest)
+    return posts.join(committed, "batch", "left_semi").select(POST_COLUMNS)
 
 
 def merge_posts(spark: SparkSession, posts_src: str, lines_src: str, dest: str,
@@ -89,20 +153,21 @@ def tag_places(spark: SparkSession, src: str, dest: str, kind: str = "city",
         sinks.write_parquet(tagged, dest)
 
 
-def spread_keys(tagged: DataFrame, rows_per_file: int) -> DataFrame:
-    """Group rows by key for a key-partitioned write, splitting big keys.
+def spread_keys(rows: DataFrame, rows_per_file: int, key: str = "key",
+                by: Sequence[str] = ("location", "text")) -> DataFrame:
+    """Group rows by key for a write partitioned by it, splitting big keys.
 
-    Each key is cut into ceil(rows / rows_per_file) slices by a hash of the
-    row, taken from a count per key (a small aggregate over the key set), so
+    Each key is cut into ceil(rows / rows_per_file) slices by a hash of the columns
+    ``by``, taken from a count per key (a small aggregate over the key set), so
     a key holding a third of all rows spreads over many tasks and files while
-    a small key stays in one. The keys come from a place list, so the slice
-    table is bounded by the list's length and is broadcast.
+    a small key stays in one. Keys are places or days, so the slice table is small
+    whatever the number of rows, and is broadcast.
     """
-    slices = (tagged.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
-              .select("key", F.greatest(F.ceil(F.col("_n") / rows_per_file), F.lit(1)).alias("_slices")))
-    salted = (tagged.join(F.broadcast(slices), "key")
-              .withColumn("_slice", F.pmod(F.xxhash64("location", "text"), F.col("_slices"))))
-    return salted.repartition("key", "_slice").drop("_slices", "_slice")
+    slices = (rows.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+              .select("_key", F.greatest(F.ceil(F.col("_n") / rows_per_file), F.lit(1)).alias("_slices")))
+    salted = (rows.join(F.broadcast(slices), F.col(key).eqNullSafe(F.col("_key")))
+              .withColumn("_slice", F.pmod(F.xxhash64(*by), F.col("_slices"))))
+    return salted.repartition(key, "_slice").select(rows.columns)
 
 
 def count_posts(spark: SparkSession, src: str) -> int:
@@ -162,11 +227,10 @@ def sample_locations(spark: SparkSession, src: str, dest: str, fraction: float =
     sinks.write_text(sample.select(F.col("actor.location").alias("location")), dest)
 
 
-def posts_by_day(spark: SparkSession, src: str, dest: str) -> None:
-    """Rewrite a posts table partitioned by UTC posting day."""
-    configure(spark)
-    posts = spark.read.parquet(src)
-    sinks.write_parquet(posts.withColumn("day", activity.utc_day()), dest, partition_by=["day"])
+def posts_by_day(spark: SparkSession, src: str, dest: str, rows_per_file: int = 1_000_000) -> None:
+    """Rewrite a posts table partitioned by UTC posting day, in files of about ``rows_per_file`` rows."""
+    days = configure(spark).read.parquet(src).withColumn("day", activity.utc_day())
+    sinks.write_parquet(spread_keys(days, rows_per_file, "day", ("id", "body")), dest, partition_by=["day"])
 
 
 def split_bad_geo(spark: SparkSession, src: str, quarantine_dest: str, clean_dest: str) -> None:

@@ -50,6 +50,11 @@ def gazetteer_state_rollup(spark: SparkSession, root: str) -> DataFrame:
                  F.count_if(F.col("kind") == "alias").alias("by_alias")))
 
 
+def location_spelling_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Spellings of profile locations that tag to one gazetteer place, to find new aliases."""
+    return geo.spelling_clusters(_posts(spark, root), tables.gazetteer(spark, root))
+
+
 def city_post_counts(spark: SparkSession, root: str) -> DataFrame:
     """Tagged posts per city, most first (ties by city)."""
     return stats.count_by_key(tag_city_posts(spark, root)).orderBy(F.desc("count"), F.asc("key"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from postlens.functions import text
-from postlens.operators import activity, dedupe, graph, quality, sketches, stats, words
+from postlens.operators import activity, bursts, dedupe, geo, graph, quality, sketches, stats, words
 from postlens.plans import sqlparts
 from postlens.session import configure
 from postlens.sources import tables
@@ -200,6 +200,27 @@ def mention_components(spark: SparkSession, root: str) -> DataFrame:
     return graph.connected_components(_mention_pairs(spark, root))
 
 
+def infer_states_from_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """States of accounts, taken from their profiles or else from those they exchange mentions with.
+
+    An account's own state is the one that its profile location names in most of its posts.
+    """
+    posts = geo.eligible(_posts(spark, root)).select(F.col("actor.location").alias("location"),
+                                                     F.lower(F.col("actor.preferred_username")).alias("node"))
+    named = geo.only_tagged(geo.with_state(posts, by_name=True), "state").filter(F.col("node").isNotNull())
+    seeds = (named.groupBy("node", "state").agg((-F.count(F.lit(1))).alias("n"))
+             .groupBy("node").agg(F.min(F.struct("n", "state"))["state"].alias("label")))
+    return graph.spread_labels(_mention_pairs(spark, root), seeds).withColumnRenamed("label", "state")
+
+
+def word_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """When each vocabulary word was trending: the hours in which it exceeds its usual share most."""
+    tokens = _posts(spark, root).select(F.col("posted_time").alias("time"),
+                                        F.explode(text.tokens(F.col("body"))).alias("token"))
+    kept = words.in_vocabulary(tokens, tables.vocabulary(spark, root))
+    return bursts.word_bursts(kept.withColumnRenamed("token", "word"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB reference SQL stating what the queries above return.
 

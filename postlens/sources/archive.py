@@ -12,10 +12,17 @@ the line table.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from postlens.schemas import ARCHIVE_LINES
+
 # Base names the ingest reads: gzip JSON-lines files. Names starting with '_'
-# or '.' are hidden (Spark's file index hides them too).
+# or '.' are hidden.
 INGEST_SUFFIX = ".json.gz"
 DEFAULT_LIST_PATTERN = r"\.json\.gz"
 
@@ -74,21 +81,35 @@ def scan_files(spark: SparkSession, root: str, pattern: str | None = DEFAULT_LIS
     return files
 
 
+def archive_folders(spark: SparkSession, root: str) -> list[str]:
+    """``root`` and the folders below it whose names start with '_' or '.'.
+
+    Spark's listing leaves such folders out unless they are named as sources of their
+    own. Each level of the tree is one listing.
+    """
+    jvm = spark.sparkContext._jvm
+    top = jvm.org.apache.hadoop.fs.Path(root)
+    files = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, level = [root], root.rstrip("/")
+    while files.globStatus(jvm.org.apache.hadoop.fs.Path(level + "/*")):
+        hidden = files.globStatus(jvm.org.apache.hadoop.fs.Path(level + "/{_,.}*"))
+        found += [status.getPath().toString() for status in hidden if status.isDirectory()]
+        level += "/*"
+    return found
+
+
 def read_archive_lines(spark: SparkSession, root: str, glob: str = "*" + INGEST_SUFFIX) -> DataFrame:
     """Read a folder tree of gzip JSON-lines files into the line table.
 
-    Each file is read whole (gzip cannot be split anyway), split on '\\n' and
-    numbered from 0; a final line break does not make an extra empty line.
-    ``path`` is relative to ``root``; ``arrived_at`` is the file's
-    modification time, i.e. when it landed.
+    Files are chosen by their base names alone, whatever their folders are called. Only
+    '\\n' ends a line, and a final line break does not make an extra empty line. Lines are
+    streamed, so a file may be of any size. A file that is not sound gzip makes the job
+    fail. ``path`` is relative to ``root``; ``arrived_at`` is the file's modification
+    time, i.e. when it landed.
     """
     # Passed as keywords: ``text()`` resets these options from its own defaults.
-    files = (spark.read
-             .text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=glob)
-             .select(relative_path(root).alias("path"),
-                     F.col("_metadata.file_modification_time").alias("arrived_at"),
-                     F.col("value")))
-    return lines_of_files(files)
+    lines = spark.read.text(archive_folders(spark, root), lineSep="\n", recursiveFileLookup=True, pathGlobFilter=glob)
+    return numbered_lines(lines, root)
 
 
 def relative_path(root: str) -> Column:
@@ -105,10 +126,28 @@ def relative_path(root: str) -> Column:
     return F.regexp_replace(decoded, r"^.*?" + quoted, "")
 
 
-def lines_of_files(files: DataFrame) -> DataFrame:
-    """(path, arrived_at, value) whole-file rows to (path, line_no, arrived_at, line)."""
-    parts = F.split(F.col("value"), "\n")
-    parts = F.when(F.get(parts, F.size(parts) - 1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    return (files
-            .select("path", "arrived_at", F.posexplode(parts).alias("line_no", "line"))
-            .select("path", F.col("line_no").cast("bigint"), "arrived_at", "line"))
+def numbered_lines(lines: DataFrame, root: str) -> DataFrame:
+    """Lines of a text source as the line table, numbered from 0 in each file.
+
+    One task reads a gzip file from start to end, so counting the lines as they pass
+    numbers them without a shuffle.
+    """
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, seen = None, 0
+        for batch in batches:
+            if not len(batch):
+                continue
+            paths = batch["path"]
+            starts = np.flatnonzero(pc.not_equal(paths[1:], paths[:-1]).to_numpy(zero_copy_only=False)) + 1
+            starts = np.append(0, starts)
+            sizes = np.diff(np.append(starts, len(batch)))
+            numbers = np.arange(len(batch)) - np.repeat(starts, sizes)
+            if paths[0].as_py() == last:
+                numbers[:sizes[0]] += seen
+            last, seen = paths[-1].as_py(), int(numbers[-1]) + 1
+            yield pa.RecordBatch.from_arrays([paths, pa.array(numbers), batch["arrived_at"], batch["line"]],
+                                             ["path", "line_no", "arrived_at", "line"])
+
+    found = lines.select(relative_path(root).alias("path"),
+                         F.col("_metadata.file_modification_time").alias("arrived_at"), F.col("value").alias("line"))
+    return found.mapInArrow(number, ARCHIVE_LINES).filter(is_ingest_file(F.col("path")))

@@ -35,8 +35,8 @@ def write_text(df: DataFrame, dest: str) -> None:
 def write_ordered_csv(df: DataFrame, dest: str, order_by: Sequence[str]) -> None:
     """One CSV file with a header, rows in ``order_by`` order.
 
-    Meant for small results such as histograms: the rows pass through one
-    task, after a global sort so that task only merges sorted runs.
+    Meant for small results such as histograms: the rows pass through one task, which
+    puts them in order.
     """
-    (df.orderBy(*order_by).coalesce(1)
+    (df.repartition(1).sortWithinPartitions(*order_by)
      .write.mode("overwrite").option("header", "true").csv(dest))

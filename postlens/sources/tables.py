@@ -2,7 +2,7 @@
 
 A table folder holds one Parquet dataset per table, named ``<table>.parquet``:
 ``posts``, ``activity_lines``, ``city_posts``, ``state_posts``, ``vocabulary``,
-``gazetteer`` and ``ingest_log``. The folder may be any Hadoop file system URI.
+``gazetteer``, ``ingest_log`` and ``activity_archive_files``. The folder may be any Hadoop file system URI.
 """
 
 from __future__ import annotations
@@ -60,3 +60,7 @@ def gazetteer(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "ingest_log")
+
+
+def activity_archive_files(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "activity_archive_files")

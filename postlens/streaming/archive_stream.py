@@ -8,10 +8,10 @@ restart resumes after the last committed batch, and no file is read twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from postlens.schemas import ARCHIVE_LINES
-from postlens.sources.archive import INGEST_SUFFIX, lines_of_files, relative_path, select_ingest_lines
+from postlens.sources.archive import INGEST_SUFFIX, numbered_lines, select_ingest_lines
 
 # Files older than this, relative to the newest file seen, would be ignored
 # by the file source; archives are replayed in full, so keep every file.
@@ -23,16 +23,13 @@ def read_archive_stream(spark: SparkSession, root: str, max_files_per_trigger: i
     """Streaming line table (path, line_no, arrived_at, line) of files landing under ``root``.
 
     ``path`` is relative to ``root``; ``arrived_at`` is the file's modification
-    time. Hidden files (base name starting with '_' or '.') are skipped by
-    Spark's file listing and ``glob`` keeps only ingest files.
+    time. ``glob`` keeps only ingest files; files and folders whose names start
+    with '_' or '.' are skipped by Spark's listing of a stream.
     """
     reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=glob)
-    return lines_of_files(files.select(relative_path(root).alias("path"),
-                                       F.col("_metadata.file_modification_time").alias("arrived_at"),
-                                       F.col("value")))
+    return numbered_lines(reader.text(root, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=glob), root)
 
 
 def read_line_table_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:

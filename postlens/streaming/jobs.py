@@ -21,12 +21,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from postlens.functions import text
 from postlens.operators import geo, ingest, words
-from postlens.schemas import POST_COLUMNS
+from postlens.schemas import POST_COLUMNS, POSTS
 from postlens.session import configure
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -37,6 +37,11 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch={batch_id}")
 
 
+def prepare_output(spark: SparkSession, root: str, schema: T.StructType | str) -> None:
+    """Write an empty batch, so that a job over an empty archive has a result with columns."""
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch=-1")
+
+
 def read_batches(spark: SparkSession, root: str) -> DataFrame:
     """All rows written by ``write_batch`` under ``root``, without the batch column."""
     return spark.read.parquet(root).drop("batch")
@@ -104,6 +109,7 @@ def _start(df: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: st
 
 
 def _updates(df: DataFrame, out: str, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
+    prepare_output(df.sparkSession, out, df.schema)
     return _start(df, lambda batch, batch_id: write_batch(batch, out, batch_id), checkpoint, trigger,
                   mode="update", name=name)
 
@@ -119,7 +125,11 @@ def start_ingest(lines: DataFrame, out: str, checkpoint: str, trigger: dict | No
     Each batch is classified once (kept for the batch's three writes only).
     A file lies wholly in one batch, so the per-file counts are final.
     """
-    configure(lines.sparkSession)
+    spark = configure(lines.sparkSession)
+    prepare_output(spark, f"{out}/posts", POSTS)
+    prepare_output(spark, f"{out}/rejects", "path string, line_no bigint, line string, reason string")
+    prepare_output(spark, f"{out}/files",
+                   "path string, arrived_at timestamp, lines bigint, posts bigint, skipped bigint, rejects bigint")
 
     def each(batch: DataFrame, batch_id: int) -> None:
         classified = ingest.classify(batch).persist()

@@ -6,7 +6,8 @@ import os
 
 import duckdb
 
-TABLES = ["posts", "activity_lines", "city_posts", "state_posts", "vocabulary", "gazetteer", "ingest_log"]
+TABLES = ["posts", "activity_lines", "city_posts", "state_posts", "vocabulary", "gazetteer", "ingest_log",
+          "activity_archive_files"]
 
 
 def duckdb_rows(root, sql):

@@ -1,4 +1,6 @@
 import hashlib
+import random
+from collections import Counter
 from datetime import datetime, timezone
 
 import numpy as np
@@ -96,6 +98,37 @@ def test_sketch_bounds(spark, sf001):
         assert counts[t] >= 0.0005 * total and abs(e - counts[t]) <= 0.0005 * total
 
 
+def test_heavy_hitters_of_more_items_than_counters(spark):
+    from postlens.operators import sketches
+
+    rng = random.Random(6)
+    items = [f"i{rng.choice((int(rng.paretovariate(0.6)) % 999, rng.randrange(50_000)))}" for _ in range(120_000)]
+    exact, n = Counter(items), len(items)
+    df = spark.createDataFrame([(i,) for i in items] + [(None,)] * 30_000, "item string").repartition(16)
+    found = {r["item"]: r["estimate"] for r in sketches.heavy_hitters(df, "item", 0.01).collect()}
+    assert len(exact) > 40 / 0.01 and {i for i, c in exact.items() if c >= 0.01 * n} <= set(found)
+    assert all(exact[i] >= 0.005 * n and abs(e - exact[i]) <= 0.005 * n for i, e in found.items())
+
+
+def test_spelling_clusters_add_up_to_tagged_rows(spark, sf001):
+    from postlens.functions.text import normalize_place
+
+    got = places.location_spelling_clusters(spark, sf001).collect()
+    tagged = Counter((r["place_id"], r["s"]) for r in places.tag_gazetteer_places(spark, sf001)
+                     .select("place_id", normalize_place(F.col("location")).alias("s")).collect())
+    assert {(r["place_id"], r["spelling"]): r["posts"] for r in got} == tagged and len(got) == len(tagged)
+    assert {r["known"] for r in got} == {True, False} and all(1 <= r["actors"] <= r["posts"] for r in got)
+
+
+def test_equal_vectors_are_no_more_than_alike(spark):
+    from postlens.operators import words
+
+    rows = [(k, t, c) for k in "ab" for t, c in (("x", 1), ("y", 1), ("z", 3), ("w", 7))]
+    rows += [("c", "x", 1), ("c", "y", 1), ("c", "q", 1), ("d", "x", 1), ("d", "y", 1), ("d", "q", 1)]
+    got = words.cosine_similarity(spark.createDataFrame(rows, "key string, token string, count bigint")).collect()
+    assert len(got) == 6 and all(0 <= r["similarity"] <= 1 for r in got)
+
+
 def test_approx_distinct_by_key_bounds(spark, sf001):
     from postlens.operators import words
     toks = words.key_tokens(tables.state_posts(spark, sf001))
@@ -197,7 +230,6 @@ def test_gazetteer_on_tables_matches_brute_force(spark, odd):
     elig = geo.english_profile_posts(tables.posts(spark, odd)).withColumn("i", F.monotonically_increasing_id()).collect()
     expected = _brute_force_gazetteer([(r.i, r.location) for r in elig], gaz)
     got = places.tag_gazetteer_places(spark, odd).collect()
-    from collections import Counter
     exp_counter = Counter((r.id, r.location) + expected[r.i] for r in elig if r.i in expected)
     got_counter = Counter((r.id, r.location, r.place_id, r.kind, r.state_code) for r in got)
     assert got_counter == exp_counter and got

@@ -1,6 +1,7 @@
 """Connected components on shapes that are hard for label propagation."""
 
 import random
+from collections import Counter
 
 from postlens.operators import graph
 
@@ -43,3 +44,28 @@ def test_random_graph_matches_union_find(spark):
 
 def test_no_edges(spark):
     assert _components(spark, []) == {}
+
+
+def _spread(pairs, seeds):
+    near = {}
+    for a, b in pairs:
+        if a != b:
+            near.setdefault(a, set()).add(b)
+            near.setdefault(b, set()).add(a)
+    found = {n: (label, 0) for n, label in seeds.items() if n in near}
+    for number in range(1, len(near) + 1):
+        votes = {n: Counter(found[m][0] for m in near[n] if m in found) for n in near if n not in found}
+        found |= {n: (min(v, key=lambda k: (-v[k], k)), number) for n, v in votes.items() if v}
+    return found
+
+
+def test_labels_spread_by_majority_in_any_number_of_rounds(spark):
+    rng = random.Random(8)
+    chain = [(f"c{i}", f"c{i + 1}") for i in range(15)]
+    pairs = [(f"n{rng.randrange(150)}", f"n{rng.randrange(150)}") for _ in range(190)] + chain + [("lone", "lone")]
+    seeds = {f"n{i}": rng.choice("XYZ") for i in range(0, 150, 9)} | {"c0": "X", "lone": "Y", "absent": "Z"}
+    edges = spark.createDataFrame(pairs + pairs[:9], "src string, dst string")
+    got = graph.spread_labels(edges, spark.createDataFrame(list(seeds.items()), "node string, label string")).collect()
+    assert {r["node"]: (r["label"], r["round"]) for r in got} == _spread(pairs, seeds)
+    assert len(got) == len({r["node"] for r in got}) and max(r["round"] for r in got) == 15
+    assert graph.spread_labels(edges.limit(0), edges.selectExpr("src AS node", "dst AS label")).count() == 0

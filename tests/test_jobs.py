@@ -3,9 +3,10 @@ import glob
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from postlens.plans import features, jobs, reports
+from postlens.plans import features, ingest as ingest_plans, jobs, reports
 
 
 def _posts_path(root):
@@ -73,17 +74,30 @@ def test_quarantine_split_is_a_partition(spark, sf001, scratch):
     assert spark.read.parquet(q).count() + spark.read.parquet(c).count() == spark.read.parquet(_posts_path(sf001)).count()
 
 
-def test_resume_ingest_appends_then_nothing_left(spark, sf001, scratch):
+def test_resume_ingest_gives_each_line_once_whatever_stops_it(spark, sf001, scratch, monkeypatch):
     posts, log = os.path.join(scratch, "posts"), os.path.join(scratch, "log")
     lines_src = os.path.join(sf001, "activity_lines.parquet")
     spark.read.parquet(os.path.join(sf001, "ingest_log.parquet")).write.parquet(log)
-    first = jobs.resume_ingest
-    first(spark, lines_src, log, posts, log)
-    n = spark.read.parquet(posts).count()
-    from postlens.plans import ingest as ingest_plans
-    assert n == ingest_plans.resume_ingest(spark, sf001).count()
-    first(spark, lines_src, log, posts, log)
-    assert spark.read.parquet(posts).count() == n
+    expected = sorted(map(repr, ingest_plans.resume_ingest(spark, sf001).collect()))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:  # posts are written, the log is not
+        m.setattr(jobs, "_log_batch", stop)
+        with pytest.raises(KeyboardInterrupt):
+            jobs.resume_ingest(spark, lines_src, log, posts, log)
+    assert jobs.read_ingested(spark, posts, log).count() == 0
+    for _ in range(2):  # the second run has nothing left to do
+        jobs.resume_ingest(spark, lines_src, log, posts, log)
+        assert sorted(map(repr, jobs.read_ingested(spark, posts, log).collect())) == expected
+
+
+def test_posts_by_day_files_are_bounded(spark, sf001, scratch):
+    dest = os.path.join(scratch, "days")
+    jobs.posts_by_day(spark, _posts_path(sf001), dest)
+    days = glob.glob(os.path.join(dest, "day=*"))
+    assert len(days) > 5 and all(len(glob.glob(os.path.join(d, "part-*"))) == 1 for d in days)
 
 
 def test_tag_partitioned_by_key_prunes_exports(spark, sf001, scratch):
