@@ -1,7 +1,8 @@
 """Personal data: plain patterns, and identifiers that their surroundings give away.
 
 Email addresses, IP addresses, card numbers and phone numbers have a form of their
-own. They are the seeds: the words that stand before them become patterns, and the
+own. They are seeds, and so are long random words that are assigned to a name, as
+secrets are. The words that stand before seeds become patterns, and the
 other identifier-like words of all texts become instances. Scores travel between
 both in rounds, until nothing changes. A pattern is as sure as the share of known
 identifiers behind it, and an instance as sure as its best pattern. What sure patterns
@@ -18,7 +19,7 @@ from typing import NamedTuple
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from postlens.llm.common import stored
+from postlens.llm.common import stored, unused
 
 KINDS = ["email", "ip", "card", "phone"]
 LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
@@ -26,9 +27,13 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: Identifier-like words: letters, digits and joints with at least one digit.
-INSTANCE = re.compile(r"[A-Za-z0-9]*+(?:(?<=[0-9])|[0-9])[A-Za-z0-9._@%/+-]*")
-BEFORE = re.compile(r"(\S+\s+)?(\S+)\s*$")
+#: Identifier-like words: letters, digits and joints, with a digit before the first joint.
+INSTANCE = re.compile(r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])[A-Za-z0-9._@%/+-]+")
+WORD = re.compile(r"[^\W_]+")
+#: What stands before an assigned value, and the random words that may be secrets.
+ASSIGNED = re.compile(r"[=:]\s?[\"'`]?$")
+RANDOM = re.compile(r"(?=[^0-9]*[0-9])(?=[^A-Za-z]*[A-Za-z])[A-Za-z0-9_+/=-]{20,}")
+SECRET = "secret"
 
 #: What a pattern needs: this share of known identifiers, from this many different ones.
 SURE, SUPPORT = 0.8, 5
@@ -75,10 +80,20 @@ def plain_spans(text: str | None) -> list[Span]:
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
-def _pattern(text: str, start: int) -> str:
-    """The two words before a place in lower case, digits blanked; empty at the start of a text."""
-    m = BEFORE.search(text[max(0, start - 60):start])
-    return re.sub("[0-9]+", "0", " ".join(m.group().lower().split())) if m else ""
+def _patterns(text: str, start: int) -> list[str]:
+    """The last word before a place, and the last two, in lower case with digits blanked.
+
+    Punctuation between words is left out. At the start of a text there is none.
+    """
+    reach = 64
+    while True:
+        first = max(0, start - reach)
+        words = WORD.findall(text, first, start)
+        if first and len(words) < 3:  # the first of them may be cut
+            reach *= 4
+            continue
+        words = [re.sub("[0-9]+", "0", w.lower()) for w in words[-2:]]
+        return [" ".join(words[-n:]) for n in range(1, len(words) + 1)]
 
 
 def _print(word: str) -> str:
@@ -87,14 +102,15 @@ def _print(word: str) -> str:
 
 
 def _found_in(text: str | None) -> tuple[list[Span], list[tuple]]:
-    """Plain spans, and (start, end, kind or None, instance, pattern) of seeds and other instances."""
+    """Plain spans, and (start, end, kind or None, instance, patterns) of seeds and other instances."""
     spans = plain_spans(text)
     if not text:
         return [], []
-    rows = [(s.start, s.end, s.kind, _print(text[s.start:s.end]), _pattern(text, s.start)) for s in spans]
+    rows = [(s.start, s.end, s.kind, _print(text[s.start:s.end]), _patterns(text, s.start)) for s in spans]
     for m in INSTANCE.finditer(text):
         if m.end() - m.start() >= 6 and not any(s.start < m.end() and m.start() < s.end for s in spans):
-            rows.append((*m.span(), None, _print(m.group()), _pattern(text, m.start())))
+            is_secret = RANDOM.fullmatch(m.group()) and ASSIGNED.search(text[max(0, m.start() - 3):m.start()])
+            rows.append((*m.span(), SECRET if is_secret else None, _print(m.group()), _patterns(text, m.start())))
     return spans, rows
 
 
@@ -111,12 +127,12 @@ def _scanned(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "print": batch["print"],
                 "plain": pd.Series([[s._asdict() for s in spans] for spans, _ in found], dtype=object),
-                "instances": pd.Series([[dict(zip(("start", "end", "kind", "instance", "pattern"), r)) for r in rows]
+                "instances": pd.Series([[dict(zip(("start", "end", "kind", "instance", "patterns"), r)) for r in rows]
                                         for _, rows in found], dtype=object)})
 
     return docs.select("doc_id", F.xxhash64("text").alias("print"), "text").mapInPandas(
         rows, f"doc_id {kind}, print bigint, plain {SPANS}, "
-              "instances array<struct<start:bigint,end:bigint,kind:string,instance:string,pattern:string>>")
+              "instances array<struct<start:bigint,end:bigint,kind:string,instance:string,patterns:array<string>>>")
 
 
 def _sure_patterns(seen: DataFrame) -> DataFrame:
@@ -155,14 +171,15 @@ def find(docs: DataFrame) -> DataFrame:
     """doc_id, print, plain and spans of every row: plain spans, and those with the discovered ones.
 
     Spans are (start, end, kind) in code points, end exclusive, by start and kind.
-    ``print`` is the hash of the text. Null and empty texts have no spans. Other
+    Discovered spans are of one of KINDS or ``secret``. ``print`` is the hash of the text. Null and empty texts have no spans. Other
     columns are ignored, and each input row gives one row.
     """
     scanned = stored(_scanned(docs), "personal-data")
-    seen = scanned.select("doc_id", "print", F.explode("instances").alias("i")).select("doc_id", "print", "i.*")
-    more = (seen.filter("kind IS NULL").join(_sure_patterns(seen), "pattern")
-            .groupBy("doc_id", "print")
-            .agg(F.collect_set(F.struct("start", "end", F.col("found").alias("kind"))).alias("more")))
+    seen = (scanned.select("doc_id", "print", F.explode("instances").alias("i"))
+            .select("doc_id", "print", "i.*", F.explode("i.patterns").alias("pattern")))
+    more = (seen.filter(F.col("kind").isNull() | (F.col("kind") == SECRET)).join(_sure_patterns(seen), "pattern")
+            .groupBy("doc_id", "print", "start", "end").agg(F.min("found").alias("kind"))
+            .groupBy("doc_id", "print").agg(F.collect_list(F.struct("start", "end", "kind")).alias("more")))
     more = stored(more.filter("doc_id IS NOT NULL"), "discovered")
     return (scanned.select("doc_id", "print", "plain").join(more, ["doc_id", "print"], "left")
             .select("doc_id", "print", "plain",
@@ -170,8 +187,8 @@ def find(docs: DataFrame) -> DataFrame:
 
 
 def in_order(spans: Column) -> Column:
-    """Spans by start, then in the order of KINDS."""
-    rank = F.array(*map(F.lit, KINDS))
+    """Spans by start, then in the order of KINDS; secrets come last."""
+    rank = F.array(*map(F.lit, [*KINDS, SECRET]))
     keyed = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.array_position(rank, s["kind"]).alias("k"),
                                                   s.alias("span")))
     return F.transform(F.sort_array(keyed), lambda s: s["span"])
@@ -188,10 +205,14 @@ def written(spans: Column) -> Column:
 
 
 def redact(docs: DataFrame) -> DataFrame:
-    """``docs`` with every span of personal data replaced by its kind in brackets; columns unchanged."""
+    """``docs`` with every span of personal data replaced by its kind in brackets; columns unchanged.
+
+    Every row stays, repeated ones too. Null texts stay null.
+    """
+    key, digest, spans = (unused(name, docs) for name in ("found_id", "found_print", "found_spans"))
     found = find(docs).filter(F.size("spans") > 0).select(
-        F.col("doc_id").alias("found_id"), F.col("print").alias("found_print"), F.col("spans").alias("found_spans"))
-    found = stored(found.dropDuplicates(["found_id", "found_print"]), "redactions")
+        F.col("doc_id").alias(key), F.col("print").alias(digest), F.col("spans").alias(spans))
+    found = stored(found.dropDuplicates([key, digest]), "redactions")
 
     @F.pandas_udf("string")
     def clean(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -207,6 +228,6 @@ def redact(docs: DataFrame) -> DataFrame:
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"])
-                       & (F.xxhash64(docs["text"]) == found["found_print"]), "left")
-    return joined.withColumn("text", clean(docs["text"], "found_spans")).select(docs.columns)
+    joined = docs.join(found, docs["doc_id"].eqNullSafe(found[key])
+                       & (F.xxhash64(docs["text"]) == found[digest]), "left")
+    return joined.withColumn("text", clean(docs["text"], spans)).select(docs.columns)

@@ -85,7 +85,8 @@ def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
     found = personal_data.find(_table(spark, root, "documents"))
     counts = [personal_data.count(F.col("plain"), kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(personal_data.written(F.col("plain")), 256).alias("base_sha256"),
-                        personal_data.written(F.col("spans")).alias("spans"))
+                        personal_data.written(F.col("spans")).alias("spans"),
+                        F.size("spans").cast("long").alias("n_spans"))
 
 
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -23,8 +23,6 @@ from postlens.llm.common import held_out
 
 #: Labelled rows that the lexicon and the curve are fitted on, at most.
 SAMPLE_ROWS = 12_000
-#: Lexicon entries, at most; the best ones stay.
-ENTRIES = 1_000
 STEMS = range(4, 8)
 #: Shortest term that is also found with one letter wrong, missing or added.
 FUZZY_LENGTH = 5
@@ -170,7 +168,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> M
     """Lexicon and curve from at most ``sample_rows`` labelled texts; None unless both labels occur.
 
     The sample takes the rows whose id hashes lowest. An entry must occur in 2% of
-    the toxic texts, in three at least, and there five times as often as elsewhere.
+    the toxic texts, in three at least, and there five times as often as elsewhere;
+    a bounded sample has a bounded number of such entries, and all of them count.
     """
     chosen = (labels.select("doc_id", "label").filter(F.col("label").isin(0, 1) & ~held_out(F.col("doc_id")))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
@@ -182,8 +181,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> M
         lift = (F.col("toxic") / n[1]) / ((F.col("clean") + 0.5) / n[0])
         counts = _term_counts(examples).persist()
         best = (counts.filter((F.col("toxic") >= max(3, 0.02 * n[1])) & (lift >= 5))
-                .select("term", "stem", F.log(lift).alias("weight"), (F.log(lift) * F.col("toxic")).alias("rank"))
-                .orderBy(F.desc("rank"), "term", "stem").limit(ENTRIES).collect())
+                .select("term", "stem", F.log(lift).alias("weight")).orderBy("term", "stem").collect())
         words = {r["term"]: r["weight"] for r in best if not r["stem"]}
         stems = {r["term"]: r["weight"] for r in best if r["stem"]}
         draft = Lexicon(words, stems)
@@ -210,6 +208,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> M
 def with_score(docs: DataFrame, labels: DataFrame, name: str = "score") -> DataFrame:
     """``docs`` with one more column: how likely each whole text is toxic, from 0 to 1.
 
+    A column that has the name already is replaced.
+
     Learns ``labels`` (doc_id, label 0 or 1) except those of held-out documents and
     nulls. Without examples of both labels every score is 0. Null and empty texts
     are scored like texts without a match.

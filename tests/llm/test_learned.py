@@ -1,6 +1,7 @@
 """Learned and similarity operators: held-out accuracy, brute force, odd rows."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -128,6 +129,7 @@ def test_long_identifiers_with_one_beginning_differ():
     # Made-up keys.
     words = ["k1-" + "a" * 300 + end for end in "xyx"]
     _, rows = personal_data._found_in(" ".join(words))
+    assert [patterns for *_, patterns in rows][0] == []
     assert len(rows) == 3 and len({instance for _, _, _, instance, _ in rows}) == 2
 
 
@@ -154,3 +156,37 @@ def test_contexts_discover_identifiers(spark, odd_docs, no_docs):
     assert clean[203] == "Hello. Please call me: [PHONE] today, order A7731203." and clean[300] is None
     assert "[PHONE] today" in clean[101] and len(clean) == len(rows)
     assert personal_data.find(odd_docs).count() == 8 and personal_data.redact(no_docs).count() == 0
+
+
+def test_secrets_are_found_by_the_words_before_them(spark):
+    # Made-up tokens. The short one has no form of its own; commit ids are assigned to nothing.
+    rng = random.Random(9)
+    keys = ["".join(rng.choices("0123456789abcdef", k=40)) for _ in range(30)]
+    rows = [(i, f'{"so " * i} then token = "{k}" is set') for i, k in enumerate(keys)]
+    rows += [(100, 'token = "x7-short"'), (101, None)] + [(200 + i, f"see commit {k[::-1]} for it") for i, k in enumerate(keys)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr(
+        "*", "1 AS found_id", "2 AS found_print", "3 AS found_spans", "4 AS FOUND_ID_")
+    clean = {r["doc_id"]: r["text"] for r in personal_data.redact(docs).collect()}
+    assert all(clean[i] == t.replace(k, "[SECRET]") for (i, t), k in zip(rows, keys))
+    assert clean[100] == 'token = "[SECRET]"' and clean[101] is None
+    assert all(clean[i] == t for i, t in rows[32:]) and personal_data.redact(docs).columns == docs.columns
+
+
+def test_plain_spans_equal_the_patterns_they_stand_for():
+    forms = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def holds(kind, found):
+        digits = re.sub("[^0-9]", "", found)
+        luhn = sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(digits[::-1])) % 10 == 0
+        return {"email": True, "ip": all(int(p) <= 255 for p in found.split(".")) if kind == "ip" else False,
+                "card": 12 <= len(digits) <= 19 and luhn, "phone": 9 <= len(digits) <= 15}[kind]
+
+    rng = random.Random(1)
+    for _ in range(3000):
+        text = "".join(rng.choices(["1", "25", "4111111111111111", "0", ".", "@", "a", "é", " ", "-", "+", "(", "b.c", "\n"],
+                                   k=rng.randrange(30)))
+        expected = [(m.start(), list(forms).index(k), m.end()) for k, form in forms.items()
+                    for m in re.finditer(form, text) if holds(k, m.group())]
+        got = [(s.start, personal_data.KINDS.index(s.kind), s.end) for s in personal_data.plain_spans(text)]
+        assert got == sorted(expected), text
