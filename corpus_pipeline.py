@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from postlens.llm import bpe_automaton, decontaminate, near_duplicates, personal_data, toxicity
-from postlens.llm.common import stored
+from postlens.llm.common import stored, unused
 from postlens.llm.tokenizers import tokenizer_json
 from postlens.session import configure
 from postlens.sources.tables import read_table
@@ -25,8 +25,8 @@ TOKENIZER = "word_bpe_49k.json"
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not likely to be toxic. The labels in ``sf_dir`` say what is."""
     labels = read_table(spark, sf_dir, "labels").withColumnRenamed("toxic", "label")
-    scored = toxicity.with_score(docs, labels, "toxicity_score_")
-    return scored.filter(F.col("toxicity_score_") < TOXIC).select(docs.columns)
+    score = unused("toxicity_score", docs)
+    return toxicity.with_score(docs, labels, score).filter(F.col(score) < TOXIC).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
