@@ -1,16 +1,17 @@
 """Near-duplicate documents by Order MinHash, verified by alignment.
 
 A text is its sequence of five-word shingles, each labelled with how often it has
-occurred before. A sketch takes the smallest three of them under one hash function
+occurred before. A sketch takes the smallest two of them under one hash function
 and keeps their order in the text, so two texts share it if they agree in content
-and in order (Marçais et al., 2019). Texts that share one of twelve sketches are
-candidates and are aligned shingle by shingle within a band.
+and in order (Marçais et al., 2019). Texts that share one of the sketches are
+candidates and are aligned word by word within a band. Words are the measure of an
+edit: one changed word costs one word, while it would cost five shingles.
 
 Exact copies collapse into one text before anything else. In a bucket of texts with
 one sketch, every text is compared with a few leaders instead of with all others:
 the texts whose sketches most other texts share, which are those nearest to the
 common original. What they leave open, pairs of texts still in different classes, is
-then settled by bitmaps of the texts' shingles: two bitmaps that differ in too many
+then settled by bitmaps of the texts' words: two bitmaps that differ in too many
 bits prove that a pair is not similar, and only the others are aligned. Texts outside
 a bucket's main class are held against the whole bucket this way, block by block, so
 no task holds a whole bucket and no pair is written before it has passed.
@@ -20,8 +21,8 @@ from __future__ import annotations
 
 import functools
 import hashlib
-from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -32,8 +33,8 @@ from postlens.llm.tokenizers import WordCache
 from postlens.operators.graph import connected_components
 
 SHINGLE = 5
-SKETCHES = 12
-KEPT = 3
+SKETCHES = 20
+KEPT = 2
 LEADERS = 8
 SIMILARITY = 0.8
 #: Bits of a text's bitmap.
@@ -64,18 +65,22 @@ def _without_codes_left(rows: Callable) -> Callable:
     return task
 
 
-def shingles(text: str | None) -> np.ndarray:
-    """Hashes of the occurrence-labelled shingles of a text, in order; all differ.
+def word_codes(text: str | None) -> np.ndarray:
+    """A hash for each word of a text, letter case aside."""
+    words = (text or "").lower().split()
+    return np.fromiter(map(_codes().__getitem__, words), np.uint64, len(words))
+
+
+def shingles(codes: np.ndarray, size: int = SHINGLE) -> np.ndarray:
+    """Hashes of the occurrence-labelled runs of ``size`` words of a text, in order; all differ.
 
-    A text of one to four words is one shingle, one without words has none.
+    A text of fewer words is one shingle, one without words has none.
     """
-    words = (text or "").lower().split()
-    if not words:
-        return np.zeros(0, np.uint64)
-    codes = np.fromiter(map(_codes().__getitem__, words), np.uint64, len(words))
-    n = max(1, len(codes) - SHINGLE + 1)
+    if not len(codes):
+        return codes
+    n = max(1, len(codes) - size + 1)
     out = np.zeros(n, np.uint64)
-    for i in range(min(SHINGLE, len(codes))):
+    for i in range(min(size, len(codes))):
         out = _mixed(out + codes[i:i + n])
     order = np.argsort(out, kind="stable")
     again = np.flatnonzero(out[order][1:] == out[order][:-1]) + 1
@@ -88,6 +93,17 @@ def shingles(text: str | None) -> np.ndarray:
     return out
 
 
+class Text(NamedTuple):
+    """Word codes of a text in order, and the same told apart by occurrence."""
+    codes: np.ndarray
+    labelled: np.ndarray
+
+    @classmethod
+    def of(cls, text: str | None) -> Text:
+        codes = word_codes(text)
+        return cls(codes, shingles(codes, 1))
+
+
 def sketches(labelled: np.ndarray) -> list[int]:
     """One number for each sketch of a text; none for a text without words."""
     n = len(labelled)
@@ -104,32 +120,47 @@ def sketches(labelled: np.ndarray) -> list[int]:
 
 
 def bitmap(labelled: np.ndarray) -> bytes:
-    """One bit for each shingle, by its hash; several may share one."""
+    """One bit for each labelled word, by its hash; several may share one."""
     bits = np.zeros(BITS, bool)
     bits[labelled % np.uint64(BITS)] = True
     return np.packbits(bits).tobytes()
 
 
-def similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Shingles that a banded alignment of both texts matches, as a share of all of them.
+def _matched(a: np.ndarray, b: np.ndarray, band: int) -> int:
+    """Length of the longest common subsequence whose places lie at most ``band`` apart.
 
-    As labelled shingles are unique, the best alignment is the longest run of
-    common ones whose places rise in both texts. Places further apart than the
-    texts may differ cannot be in an alignment that is similar enough.
+    One bit stands for each word of ``a``; a word of ``b`` updates all of them at once
+    (Hyyrö, 2004).
+    """
+    places: dict[int, int] = {}
+    for i, word in enumerate(a.tolist()):
+        places[word] = places.get(word, 0) | 1 << i
+    everything, wide = (1 << len(a)) - 1, (1 << 2 * band + 1) - 1
+    free = everything
+    for j, word in enumerate(b.tolist()):
+        if word in places and (hit := free & places[word] & (wide << j >> band)):
+            free = (free + hit | free - hit) & everything
+    return len(a) - free.bit_count()
+
+
+def similarity(a: Text, b: Text) -> float:
+    """Words that a banded alignment of both texts matches, as a share of all of them.
+
+    Words further apart than the texts may differ cannot be in an alignment that is
+    similar enough. Texts with too few words in common are not aligned.
     """
-    common, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    total = len(a) + len(b)
-    if not total or len(common) < SIMILARITY * (total - len(common)):
-        return len(common) / max(1, total - len(common)) if total else 1.0
-    near = np.abs(at_a - at_b) <= (1 - SIMILARITY) * total
-    places = at_b[near][np.argsort(at_a[near])]
-    matched = len(places)
-    if np.any(places[1:] < places[:-1]):
-        tails: list[int] = []
-        for p in places.tolist():
-            k = bisect_left(tails, p)
-            tails[k:k + 1] = [p]
-        matched = len(tails)
+    total = len(a.codes) + len(b.codes)
+    common = len(np.intersect1d(a.labelled, b.labelled, assume_unique=True))
+    if not total or common < SIMILARITY * (total - common):
+        return common / (total - common) if total else 1.0
+    # Equal beginnings and ends are part of a best alignment.
+    a, b = a.codes, b.codes
+    n = min(len(a), len(b))
+    first = next(iter(np.flatnonzero(a[:n] != b[:n])), n)
+    n -= first
+    last = next(iter(np.flatnonzero(a[::-1][:n] != b[::-1][:n])), n)
+    band = int(total * (1 - SIMILARITY) / (1 + SIMILARITY)) + 1
+    matched = int(first + last) + _matched(a[first:len(a) - last], b[first:len(b) - last], band)
     return matched / (total - matched)
 
 
@@ -142,11 +173,11 @@ def _sketched(docs: DataFrame) -> DataFrame:
             texts = [(t or "").lower() for t in batch["text"]]
             digests = [hashlib.blake2b(" ".join(t.split()).encode("utf-8", "replace"), digest_size=16).digest()
                        for t in texts]
-            found = [shingles(t) for t in texts]
+            found = [Text.of(t) for t in texts]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "digest": pd.Series(digests, dtype=object),
-                                "keys": pd.Series(list(map(sketches, found)), dtype=object),
-                                "n": np.array(list(map(len, found)), np.int64),
-                                "bits": pd.Series(list(map(bitmap, found)), dtype=object)})
+                                "keys": pd.Series([sketches(shingles(t.codes)) for t in found], dtype=object),
+                                "n": np.array([len(t.codes) for t in found], np.int64),
+                                "bits": pd.Series([bitmap(t.labelled) for t in found], dtype=object)})
 
     return docs.select("doc_id", "text").mapInPandas(
         rows, f"doc_id {kind}, digest binary, keys array<long>, n long, bits binary")
@@ -173,7 +204,7 @@ def _led(members: DataFrame, leaders: int) -> DataFrame:
 def _left_open(members: DataFrame, texts: DataFrame, edges: DataFrame, leaders: int) -> DataFrame:
     """Pairs (a, b) with a common sketch that ``edges`` do not connect and bitmaps do not rule out.
 
-    Texts that are similar enough differ in at most a ninth of their shingles taken
+    Texts that are similar enough differ in at most a ninth of their words taken
     together, and each differing bit stands for at least one of these. A pair counts in
     the first bucket it shares only: if that is a small one, its leaders have settled it.
     """
@@ -228,7 +259,7 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
     @_without_codes_left
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        recent = functools.lru_cache(maxsize=64)(shingles)
+        recent = functools.lru_cache(maxsize=64)(Text.of)
         for batch in batches:
             same = [similarity(recent(x), recent(y)) >= SIMILARITY for x, y in zip(batch["text_a"], batch["text_b"])]
             yield batch.loc[same, ["a", "b"]]
@@ -241,8 +272,8 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 def classes(docs: DataFrame, leaders: int = LEADERS) -> DataFrame:
     """doc_id and class_id of every document: the smallest id among its near duplicates.
 
-    Two texts are near duplicates if at least 0.8 of their five-word shingles match
-    in order, ignoring letter case and white space; classes are what such pairs
+    Two texts are near duplicates if at least 0.8 of their words match in order,
+    ignoring letter case and white space; classes are what such pairs
     connect. Texts without words, null ones included, are copies of each other.
     Ids must be unique; rows without one are left out. Other columns are ignored.
     """
@@ -261,6 +292,9 @@ def classes(docs: DataFrame, leaders: int = LEADERS) -> DataFrame:
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each class, the one with the smallest id; columns unchanged."""
+    """``docs`` with one document of each class, the one with the smallest id; columns unchanged.
+
+    Rows without an id stay.
+    """
     extra = classes(docs).filter(F.col("doc_id") != F.col("class_id")).select("doc_id")
     return docs.join(stored(extra, "copies"), "doc_id", "left_anti").select(docs.columns)

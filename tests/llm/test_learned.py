@@ -59,27 +59,32 @@ def test_lexicon_finds_misspellings_and_discounts_quotes():
     assert used > quoted > 0
 
 
-def _plain_shingles(text):
-    """Runs of five words, each with how often it has occurred before."""
-    words, seen = (text or "").lower().split(), Counter()
-    out = set()
-    for i in range(max(1, len(words) - 4) if words else 0):
-        run = tuple(words[i:i + 5])
-        out.add((run, seen[run]))
-        seen[run] += 1
-    return out
+def _aligned(a, b):
+    """Words that the best alignment of two texts matches, as a share of all; None if far below 0.8."""
+    a, b = ((t or "").lower().split() for t in (a, b))
+    if not a and not b:
+        return 1.0
+    if (Counter(a) & Counter(b)).total() < 0.8 * (Counter(a) | Counter(b)).total():
+        return 0.0
+    row = [0] * (len(b) + 1)  # longest common subsequence
+    for x in a:
+        last = 0
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], last + 1 if x == y else max(row[j], row[j - 1])
+    return row[-1] / (len(a) + len(b) - row[-1])
 
 
 def test_near_duplicates_lose_no_similar_pair(spark):
     rng = random.Random(6)
-    words = [f"w{i}" for i in range(300)]
+    words = [f"w{i}" for i in range(300)] + ["the"] * 30 + ["of"] * 20
     texts = []
     for _ in range(12):
         base = rng.choices(words, k=rng.randrange(40, 200))
         for _ in range(rng.randrange(1, 9)):
             copy = list(base)
             for _ in range(rng.randrange(0, 4)):
-                copy[rng.randrange(len(copy))] = rng.choice(words)
+                at = rng.randrange(len(copy))  # a word changed, added or left out
+                copy[at:at + rng.randrange(2)] = rng.choice([["the"], rng.choices(words, k=1), []])
             texts.append(" ".join(copy))
     for _ in range(6):  # one copy of each repeats a sentence, one does so twice
         base = rng.choices(words, k=200)
@@ -89,9 +94,8 @@ def test_near_duplicates_lose_no_similar_pair(spark):
     got = {r["doc_id"]: r["class_id"] for r in near_duplicates.classes(docs).collect()}
     assert got.keys() == set(range(len(texts)))
     root = list(range(len(texts)))
-    sets = [_plain_shingles(t) for t in texts]
     for a, b in combinations(range(len(texts)), 2):
-        if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+        if _aligned(texts[a], texts[b]) >= 0.8:
             old, new = max(root[a], root[b]), min(root[a], root[b])
             root = [new if r == old else r for r in root]
     assert got == dict(enumerate(root))
