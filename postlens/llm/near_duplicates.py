@@ -1,7 +1,7 @@
 """Near-duplicate documents by Order MinHash, verified by alignment.
 
 A text is its sequence of five-word shingles, each labelled with how often it has
-occurred before. A sketch takes the smallest two of them under one hash function
+occurred before. A sketch takes the smallest three of them under one hash function
 and keeps their order in the text, so two texts share it if they agree in content
 and in order (Marçais et al., 2019). Texts that share one of the sketches are
 candidates and are aligned word by word within a band. Words are the measure of an
@@ -33,10 +33,12 @@ from postlens.llm.tokenizers import WordCache
 from postlens.operators.graph import connected_components
 
 SHINGLE = 5
-SKETCHES = 20
-KEPT = 2
+SKETCHES = 16
+KEPT = 3
 LEADERS = 8
 SIMILARITY = 0.8
+#: Word codes that a task remembers; a new one costs little.
+WORDS = 100_000
 #: Bits of a text's bitmap.
 BITS = 2048
 #: Texts of one bucket that a task compares with as many others at a time.
@@ -52,7 +54,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 @functools.cache
 def _codes() -> WordCache:
-    return WordCache(lambda w: int.from_bytes(hashlib.blake2b(w.encode("utf-8", "replace"), digest_size=8).digest()))
+    return WordCache(lambda w: int.from_bytes(hashlib.blake2b(w.encode("utf-8", "replace"), digest_size=8).digest()), WORDS)
 
 
 def _without_codes_left(rows: Callable) -> Callable:
@@ -274,7 +276,8 @@ def classes(docs: DataFrame, leaders: int = LEADERS) -> DataFrame:
 
     Two texts are near duplicates if at least 0.8 of their words match in order,
     ignoring letter case and white space; classes are what such pairs
-    connect. Texts without words, null ones included, are copies of each other.
+    connect. A pair is seen if it shares a sketch: almost surely if 0.8 of its shingles
+    match, and in most cases between that and 0.8 of its words. Texts without words, null ones included, are copies of each other.
     Ids must be unique; rows without one are left out. Other columns are ignored.
     """
     docs = docs.filter(F.col("doc_id").isNotNull())

@@ -23,6 +23,8 @@ from postlens.llm.common import held_out
 
 #: Labelled rows that the lexicon and the curve are fitted on, at most.
 SAMPLE_ROWS = 12_000
+#: Words whose weights a task remembers.
+CACHED = 200_000
 STEMS = range(4, 8)
 #: Shortest term that is also found with one letter wrong, missing or added.
 FUZZY_LENGTH = 5
@@ -52,6 +54,10 @@ class Lexicon:
                         self.depth.append(self.depth[node] + 1)
                     node = self.children[node][c]
                 ends[node] = weight
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop what texts have added: states, steps between them, and weights of words."""
         self.steps: dict[tuple[int, str], int] = {}
         self.ids: dict[frozenset, int] = {}
         self.sets: list[frozenset] = []
@@ -107,7 +113,7 @@ class Lexicon:
         """Weight of the best entry that a lower-case word matches, 0 if none."""
         known = self.cache.get(word)
         if known is None:
-            if len(self.cache) >= 500_000:
+            if len(self.cache) >= CACHED:
                 self.cache.clear()
             known = self.cache[word] = self._match(word)
         return known
@@ -219,7 +225,11 @@ def with_score(docs: DataFrame, labels: DataFrame, name: str = "score") -> DataF
         return docs.withColumn(name, F.lit(0.0))
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.score(texts))
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        try:
+            for texts in batches:
+                yield pd.Series(model.score(texts))
+        finally:
+            model.lexicon.forget()  # the worker process lives on for other stages
 
     return docs.withColumn(name, score("text"))

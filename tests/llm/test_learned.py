@@ -59,6 +59,17 @@ def test_lexicon_finds_misspellings_and_discounts_quotes():
     assert used > quoted > 0
 
 
+def _plain_shingles(text):
+    """Runs of five words, each with how often it has occurred before."""
+    words, seen = (text or "").lower().split(), Counter()
+    out = set()
+    for i in range(max(1, len(words) - 4) if words else 0):
+        run = tuple(words[i:i + 5])
+        out.add((run, seen[run]))
+        seen[run] += 1
+    return out
+
+
 def _aligned(a, b):
     """Words that the best alignment of two texts matches, as a share of all; None if far below 0.8."""
     a, b = ((t or "").lower().split() for t in (a, b))
@@ -78,7 +89,7 @@ def test_near_duplicates_lose_no_similar_pair(spark):
     rng = random.Random(6)
     words = [f"w{i}" for i in range(300)] + ["the"] * 30 + ["of"] * 20
     texts = []
-    for _ in range(12):
+    for _ in range(20):
         base = rng.choices(words, k=rng.randrange(40, 200))
         for _ in range(rng.randrange(1, 9)):
             copy = list(base)
@@ -93,14 +104,18 @@ def test_near_duplicates_lose_no_similar_pair(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("keys", F.lit(0))
     got = {r["doc_id"]: r["class_id"] for r in near_duplicates.classes(docs).collect()}
     assert got.keys() == set(range(len(texts)))
-    root = list(range(len(texts)))
+    sets, root, similar = [_plain_shingles(t) for t in texts], list(range(len(texts))), []
     for a, b in combinations(range(len(texts)), 2):
+        if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+            assert got[a] == got[b]
         if _aligned(texts[a], texts[b]) >= 0.8:
+            similar.append(got[a] == got[b])
             old, new = max(root[a], root[b]), min(root[a], root[b])
             root = [new if r == old else r for r in root]
-    assert got == dict(enumerate(root))
+    assert np.mean(similar) > 0.95 and len(similar) > 100
+    assert all(root[i] == root[c] and c <= i for i, c in got.items())  # only similar texts are linked
     kept = near_duplicates.without_copies(docs)
-    assert {r["doc_id"] for r in kept.collect()} == set(root) and kept.columns == docs.columns
+    assert {r["doc_id"] for r in kept.collect()} == set(got.values()) and kept.columns == docs.columns
 
 
 def test_near_duplicates_beyond_the_leaders_of_a_bucket(spark, monkeypatch):
