@@ -8,14 +8,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC calendar logic, adaptive execution (runtime
-# partition coalescing and skew-join splitting) and JSON duplicate keys handled
-# like common JSON parsers do (last value wins).
+# partition coalescing and skew-join splitting), JSON duplicate keys handled
+# like common JSON parsers do (last value wins), and batches for Python workers that
+# stay small when their rows are long texts.
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
