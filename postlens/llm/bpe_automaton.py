@@ -24,6 +24,7 @@ import itertools
 import json
 import re
 from array import array
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
@@ -177,22 +178,35 @@ class Codec:
         """The labels of the arcs, separated by blanks."""
         return " ".join(map(self.labels.__getitem__, array("I", ids)))
 
+    def forget(self) -> None:
+        """Drop what texts have added: words and arcs."""
+        self.words.clear()
+        self.automaton.table.clear()
+
 
 @functools.lru_cache(maxsize=2)
 def codec(definition: str) -> Codec:
     return Codec(definition)
 
 
-def encode(text: Column, definition: str) -> Column:
+def encode(text: Column, definition: str, task_words: int = 0) -> Column:
     """Binary column of packed 32-bit token ids; null and empty texts give no ids.
 
     ``definition`` is the content of a tokenizer file whose pre-tokenizer drops
-    white space. A special token written out in a text becomes that token.
+    white space. A special token written out in a text becomes that token. With
+    ``task_words``, a task remembers that many words at most and drops them when it
+    ends, which leaves the memory to later stages of a job.
     """
     @F.pandas_udf("binary")
-    def ids(texts: pd.Series) -> pd.Series:
-        encode_text = codec(definition).encode
-        return pd.Series([encode_text(t or "") for t in texts], dtype=object)
+    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known = codec(definition)
+        known.words.limit = task_words or CACHED
+        try:
+            for texts in batches:
+                yield pd.Series([known.encode(t or "") for t in texts], dtype=object)
+        finally:
+            if task_words:
+                known.forget()
 
     return ids(text)
 
@@ -207,7 +221,10 @@ def decode(ids: Column, definition: str) -> Column:
     return texts(ids)
 
 
-def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
-    """doc_id, ids (packed 32-bit integers) and n_tokens of every row of ``docs``."""
-    return (docs.select("doc_id", encode(F.col("text"), definition).alias("ids"))
+def encode_documents(docs: DataFrame, definition: str, task_words: int = 0) -> DataFrame:
+    """doc_id, ids (packed 32-bit integers) and n_tokens of every row of ``docs``.
+
+    ``task_words`` is that of ``encode``.
+    """
+    return (docs.select("doc_id", encode(F.col("text"), definition, task_words).alias("ids"))
             .withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long")))

@@ -38,6 +38,19 @@ def test_encoding_odd_and_no_rows(odd_docs, no_docs, tokenizers):
     assert bpe_automaton.encode_documents(no_docs, definition).count() == 0
 
 
+def test_few_remembered_words_give_the_same_ids(odd_docs, tokenizers):
+    definition = tokenizer_json("word_bpe_49k.json", tokenizers)
+    few, many = (sorted(bpe_automaton.encode_documents(odd_docs, definition, n).collect()) for n in (2, 0))
+    assert few == many
+
+
+def test_forgetting_words_keeps_the_codec_usable(tokenizers):
+    codec = bpe_automaton.codec(tokenizer_json("word_bpe_49k.json", tokenizers))
+    before = codec.encode("unforgettable words")
+    codec.forget()
+    assert not codec.words and codec.encode("unforgettable words") == before
+
+
 @pytest.mark.parametrize("end_id", [0, 70_000])
 def test_token_files_round_trip(spark, odd_docs, tokenizers, end_id):
     definition = tokenizer_json("byte_bpe_50k.json", tokenizers)
