@@ -22,6 +22,8 @@ from postlens.sources.tables import read_table
 
 TOXIC = 0.5
 TOKENIZER = "word_bpe_49k.json"
+#: Words that an encoding task remembers; the other stages share its workers' memory.
+TASK_WORDS = 100_000
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +53,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """doc_id, ids (packed 32-bit token ids) and n_tokens of all documents."""
     configure(spark)
-    return bpe_automaton.encode_documents(docs, tokenizer_json(TOKENIZER))
+    return bpe_automaton.encode_documents(docs, tokenizer_json(TOKENIZER), TASK_WORDS)
 
 
 STAGES = [
