@@ -152,6 +152,22 @@ def ingest_posts(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return with_status(classify(lines), POST, [*POST_COLUMNS, *keep])
 
 
+def salvaged_posts(lines: DataFrame) -> DataFrame:
+    """Posts whose id no intact file has, one row per id, with ``path`` and ``line_no``.
+
+    ``lines`` tells by ``intact`` which lines the ingest reads anyway. Of several lines
+    with an id, the one that arrived first is taken, then the smallest path and number.
+    Intact posts take part by id only, so their texts are not shuffled.
+    """
+    columns = [*POST_COLUMNS, "path", "line_no"]
+    left_out = ~F.col("intact")
+    return (ingest_posts(lines, ("path", "line_no", "arrived_at", "intact"))
+            .select("id", "intact", F.when(left_out, F.struct(*columns)).alias("row"),
+                    F.when(left_out, F.struct("arrived_at", "path", "line_no")).alias("place"))
+            .groupBy("id").agg(F.bool_or("intact").alias("intact"), F.min_by("row", "place").alias("row"))
+            .filter(left_out).select("row.*"))
+
+
 def ingest_rejects(lines: DataFrame) -> DataFrame:
     """Rejected lines with the reason of their first failure."""
     return with_status(classify(lines), REJECTED, ["path", "line_no", "line", "reason"])

@@ -86,6 +86,7 @@ QUERIES = {
     "merge_posts_by_id": ingest.merge_posts_by_id,
     "delivery_lateness_report": ingest.delivery_lateness_report,
     "archive_coverage_gaps": ingest.archive_coverage_gaps,
+    "salvage_archive_posts": jobs.salvage_archive_posts,
     "write_posts_by_day": jobs.write_posts_by_day,
 }
 

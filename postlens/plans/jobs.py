@@ -18,7 +18,7 @@ from postlens.plans import features, reports
 from postlens.plans.ingest import pending_lines
 from postlens.schemas import POST_COLUMNS, POSTS, TAGGED
 from postlens.session import configure, scratch_path
-from postlens.sources import archive, sinks
+from postlens.sources import archive, damaged, sinks, tables
 
 ARCHIVE_FILES = "files"
 LINE_TABLE = "table"
@@ -92,6 +92,14 @@ def apply_deletions(spark: SparkSession, posts_src: str, archive_src: str, dest:
     sinks.write_parquet(dedupe.without_deleted(spark.read.schema(POSTS).parquet(posts_src), deleted), dest)
 
 
+def salvage_posts(files: DataFrame, dest: str) -> None:
+    """Write the posts that only left-out or unsound archive files hold, replacing earlier output.
+
+    ``files`` has path, arrived_at and content, one row per file.
+    """
+    sinks.write_parquet(ingest.salvaged_posts(damaged.readable_lines(files)), dest)
+
+
 def resume_ingest(spark: SparkSession, lines_src: str, log_src: str, posts_dest: str, log_dest: str,
                   rejects_dest: str | None = None) -> None:
     """Ingest the files that the log does not mark as committed.
@@ -245,3 +253,10 @@ def write_posts_by_day(spark: SparkSession, root: str) -> DataFrame:
     dest = scratch_path(spark, "posts-by-day")
     posts_by_day(spark, f"{root.rstrip('/')}/posts.parquet", dest)
     return spark.read.parquet(dest)
+
+
+def salvage_archive_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Posts recovered from archive files that are broken off, damaged or set aside."""
+    dest = scratch_path(configure(spark), "salvaged-posts")
+    salvage_posts(tables.spread(tables.activity_archive_files(spark, root)), dest)
+    return spark.read.parquet(dest)
