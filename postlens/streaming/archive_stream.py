@@ -35,9 +35,10 @@ def read_archive_stream(spark: SparkSession, root: str, max_files_per_trigger: i
 def read_line_table_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming line table from Parquet line files landing under ``root``.
 
-    For collectors that land each archive file as a Parquet file of its lines
-    (columns path, line_no, arrived_at, line). All lines of a landed file are
-    in the same micro-batch; only lines of ingest files are kept.
+    For collectors that land archive files as Parquet files of their lines
+    (columns path, line_no, arrived_at, line), each archive file whole in one of
+    them. All lines of a landed file are in the same micro-batch; only lines of
+    ingest files are kept.
     """
     reader = (spark.readStream.schema(ARCHIVE_LINES).option("maxFileAge", MAX_FILE_AGE)
               .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet"))
