@@ -35,10 +35,6 @@ from postlens.llm.tokenizers import SPACE, PlainWords, WordCache, load, special_
 PIECE = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Stands for a missing document id in ``.keys``.
 NO_KEY = np.iinfo(np.int64).min
-#: Texts that are encoded together.
-BATCH_TEXTS = 256
-#: New words that are encoded as one text.
-JOINED = 50
 #: Ids that a reader turns into rows at a time.
 READ_IDS = 4_000_000
 
@@ -50,47 +46,40 @@ def _store(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder)
 
 
+def _splitter(plain: PlainWords):
+    """Function from a text to its pieces. What follows the letters of a plain word is a piece of its own.
+
+    The same few words then occur again and again, whatever marks stand behind them.
+    """
+    if not plain.letters:
+        return PIECE.findall
+    ends = re.escape("".join(plain.ends))
+    return re.compile(f" ?[{plain.letters}]++(?![^{ends}{SPACE}])|{PIECE.pattern}").findall
+
+
 def _text_encoder(definition: str, width: str):
-    """Function from a list of texts to the bytes of their ids."""
+    """Function from a text to the bytes of its ids."""
     tokenizer = load(definition)
     specials = special_pattern(tokenizer)
     kind = {"<u2": "H", "<u4": "I"}[width]
-
-    def ids(pieces: list[str]) -> list[bytes]:
-        return [array(kind, e.ids).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-
-    line_end = ids(["\n"])[0]
-
-    def ids_of_words(pieces: list[str]) -> list[bytes]:
-        """Ids of pieces without line ends, several to a call: a line end keeps pieces apart."""
-        out = []
-        for packed in ids(["\n".join(pieces[i:i + JOINED]) for i in range(0, len(pieces), JOINED)]):
-            ends = (np.flatnonzero(np.frombuffer(packed, width) == np.frombuffer(line_end, width)) * len(line_end)).tolist()
-            out += [packed[a:b] for a, b in zip([0, *(e + len(line_end) for e in ends)], [*ends, len(packed)])]
-        return out
-
     plain, merged = PlainWords(tokenizer), tokenizer.model.tokenize
+    pieces = _splitter(plain)
+
+    def ids(text: str) -> bytes:
+        return array(kind, tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def piece_ids(piece: str) -> bytes:
         if plain.match(piece):
             return array(kind, [t.id for t in merged(piece.translate(plain.spelled))]).tobytes()
-        if piece[-1] in plain.marks and plain.match(piece[:-1]):
-            return words[piece[:-1]] + words[piece[-1]]
-        return ids([piece])[0]
-
-    words = WordCache(piece_ids)
+        return ids(piece)
 
-    def is_rare(piece: str) -> bool:
-        """Whether a piece is neither white space nor a plain word."""
-        return not (piece.isspace() or plain.match(piece) or piece[-1] in plain.marks and plain.match(piece[:-1]))
+    ids_of = WordCache(piece_ids).__getitem__
 
-    def encode(texts: list[str]) -> list[bytes]:
+    def encode(text: str) -> bytes:
         # A text that spells out a special token is left to the tokenizer as a whole.
-        split = [[t] if specials and specials.search(t) else PIECE.findall(t) for t in texts]
-        new = [p for p in set(itertools.chain.from_iterable(split)) if p not in words and is_rare(p)]
-        words.make_room()
-        words.update(zip(new, ids_of_words(new)))  # much quicker than one call for each piece
-        return [b"".join(map(words.__getitem__, pieces)) for pieces in split]
+        if specials and specials.search(text):
+            return ids(text)
+        return b"".join(map(ids_of, pieces(text)))
 
     return encode
 
@@ -125,11 +114,11 @@ def write(docs: DataFrame, folder: str, definition: str, end_id: int = 0) -> Dat
         keys, offsets, at = [], [np.zeros(1, "<i8")], 0
         with store.open_output_stream(f"{top}/{name}.tokens") as out:
             for batch in batches:
-                texts, sizes = [t or "" for t in batch["text"]], []
-                for first in range(0, len(texts), BATCH_TEXTS):
-                    for packed in encode(texts[first:first + BATCH_TEXTS]):
-                        out.write(packed + end)
-                        sizes.append(len(packed) // len(end) + 1)
+                sizes = []
+                for text in batch["text"]:
+                    packed = encode(text or "")
+                    out.write(packed + end)
+                    sizes.append(len(packed) // len(end) + 1)
                 offsets.append(at + np.cumsum(sizes, dtype="<i8"))
                 at = int(offsets[-1][-1])
                 keys.append(batch["doc_id"].fillna(NO_KEY).to_numpy("<i8"))

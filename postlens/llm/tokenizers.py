@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import string
 
 # Characters that tokenizers treat as white space (Unicode White_Space).
 SPACE = "\t-\r \x85\xa0  -     　"
@@ -48,9 +49,12 @@ class PlainWords:
         letters = {c: self.split(f"b{c}b") for c in map(chr, range(ord("A"), 0x180)) if c.isalpha()}
         letters = {c: s[0][1:-1] for c, s in letters.items() if len(s) == 1}
         self.marks = {m for m in ".,!?;:" if len(self.split(f"ab{m}")) == 2}
+        self.letters = "".join(letters)
+        #: Marks and digits that always end a word. An apostrophe may begin its last part.
+        self.ends = {m for m in string.punctuation + string.digits if m != "'" and self.split(f"ab{m}b")[:1] == ["ab"]}
         blank = self.split(" b")
         self.spelled = str.maketrans({**letters, " ": blank[0][:-1] if len(blank) == 1 else ""})
-        self.match = re.compile(f" ?[{''.join(letters)}]+").fullmatch if letters else lambda word: None
+        self.match = re.compile(f" ?[{self.letters}]+").fullmatch if letters else lambda word: None
 
     def split(self, text: str) -> list[str]:
         """Words of a text as they are encoded."""

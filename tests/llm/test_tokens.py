@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens.llm import bpe_automaton, token_files
-from postlens.llm.tokenizers import load, tokenizer_json
+from postlens.llm.tokenizers import PlainWords, load, tokenizer_json
 from postlens.session import scratch_path
 
 ALPHABETS = ["ab", "aaaab", "the inger", "αΣσς İıéÉ", "0123 a", "'sd te", "</w>a ", "!?.,- a", "日本語 a😀", "ſK ﬁ́e",
@@ -51,6 +51,19 @@ def test_forgetting_words_keeps_the_codec_usable(tokenizers):
     assert not codec.words and codec.encode("unforgettable words") == before
 
 
+def test_marks_behind_a_word_make_no_new_word(tokenizers):
+    definition = tokenizer_json("byte_bpe_50k.json", tokenizers)
+    library, encode = load(definition), token_files._text_encoder(definition, "<u2")
+    pieces = token_files._splitter(PlainWords(library))
+    assert pieces("sun!!! sun*** sun-rise, don't\n é9") == [
+        "sun", "!!!", " sun", "***", " sun", "-rise,", " don't", "\n", " é", "9"]
+    rng = random.Random(3)
+    for _ in range(3000):
+        text = "".join(rng.choices(rng.choice(["ab'st-, ", "é_9!& \n", "aб́.(' "]), k=rng.randrange(20)))
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert encode(text) == struct.pack(f"<{len(ids)}H", *ids), text
+
+
 @pytest.mark.parametrize("end_id", [0, 70_000])
 def test_token_files_round_trip(spark, odd_docs, tokenizers, end_id):
     definition = tokenizer_json("byte_bpe_50k.json", tokenizers)
