@@ -13,6 +13,9 @@ EXTENDED = (r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2})(?::(\d{2})(?::(\d{2})([.,]\
 BASIC = (r"^(\d{4})(\d{2})(\d{2})(?:T(\d{2})(\d{2})?(\d{2})?([.,]\d+)?)?"
          r"(Z|[+-]\d{2}(?::?\d{2})?)?$")
 
+# Extended form with nothing left out, as collectors write it; Spark reads it as it is.
+COMPLETE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?\z"
+
 
 def parse_iso8601(text: Column) -> Column:
     """Parse an ISO 8601 date-time into a TIMESTAMP, or NULL.
@@ -33,4 +36,5 @@ def parse_iso8601(text: Column) -> Column:
         part(1), F.lit("-"), part(2), F.lit("-"), part(3), F.lit("T"),
         or_zero(part(4)), F.lit(":"), or_zero(part(5)), F.lit(":"), or_zero(part(6)),
         F.coalesce(F.translate(part(7), ",", "."), F.lit("")), F.coalesce(part(8), F.lit("")))
-    return F.try_to_timestamp(F.when(text.rlike(EXTENDED) | text.rlike(BASIC), normal))
+    return F.try_to_timestamp(F.when(text.rlike(COMPLETE), text)
+                              .when(text.rlike(EXTENDED) | text.rlike(BASIC), normal))

@@ -1,6 +1,7 @@
 """Ingest: raw activity lines to typed posts, skips and rejects.
 
-Each line is parsed once into a VARIANT in the JVM. A line is classified as
+Each line is parsed once into a VARIANT in the JVM, and the fields the jobs use
+are taken out of it together. A line is classified as
 
 * ``post``     - verb is exactly 'post' and every required field is present,
 * ``skipped``  - a valid activity whose verb is something else (share, delete,
@@ -27,17 +28,19 @@ POST = "post"
 SKIPPED = "skipped"
 REJECTED = "rejected"
 
-# White space JSON allows around a value.
-_ONE_OBJECT = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"
+# Fields of an activity that make up a post. Where a key must exist but may hold
+# JSON null, the field stays a VARIANT, which tells the two apart.
+_ACTIVITY = """struct<
+    verb: variant, id: string, body: variant, postedTime: string,
+    actor: struct<id: variant, displayName: variant, summary: variant, preferredUsername: variant,
+                  languages: array<variant>, location: struct<displayName: string>>,
+    location: struct<displayName: string, name: string, countryCode: string, platformCountryCode: string,
+                     platformPlaceType: string>,
+    geo: struct<coordinates: array<float>>>"""
 
 
-def _get(v: Column, path: str, kind: str = "string") -> Column:
-    return F.try_variant_get(v, path, kind)
-
-
-def _has(v: Column, path: str) -> Column:
-    """The key exists (a JSON null value counts as present)."""
-    return _get(v, path, "variant").isNotNull()
+def _text(v: Column) -> Column:
+    return F.try_variant_get(v, "$", "string")
 
 
 # Required fields in record order: (flag column, reason when it fails).
@@ -53,64 +56,61 @@ _REQUIRED = [
 ]
 
 
-def parse(lines: DataFrame) -> DataFrame:
-    """Add ``_v``: the line as a VARIANT if it is exactly one JSON object, else NULL.
+def parse(lines: DataFrame, fields: str) -> DataFrame:
+    """Add ``_v``: ``fields`` (a struct type) of the line if it is exactly one JSON object, else NULL.
 
-    The line is wrapped in '[...]' before parsing so that a second value after
-    the object fails the parse; together with the check that the text ends in
-    '}', trailing junk the parser would otherwise ignore is rejected. A ']' after
-    a '}' might close the wrapping bracket early, so a line that holds one must
-    also parse as the value of a key.
+    The parser ignores what follows a complete value, so the line is parsed as the only
+    element of an array. A ']' of its own could close that array early; such a line is no
+    value of a key, which a pass over the tokens tells without building anything.
     """
-    closed = (~F.col("line").rlike(r"\}[ \t\r\n]*\]")
-              | F.try_parse_json(F.concat(F.lit('{"line":'), F.col("line"), F.lit("}"))).isNotNull())
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit("]")))
-    return lines.withColumn("_w", wrapped).withColumn(
-        "_v",
-        F.when(F.col("line").rlike(_ONE_OBJECT) & closed & _has(F.col("_w"), "$[0]") & ~_has(F.col("_w"), "$[1]"),
-               _get(F.col("_w"), "$[0]", "variant"))).drop("_w")
+    array = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit("]")))
+    closed = F.size(F.json_object_keys(F.concat(F.lit('{"line":'), F.col("line"), F.lit("}")))) == 1
+    alone = F.try_variant_get("_w", "$[1]", "variant").isNull()
+    return (lines.withColumn("_w", array)
+            .withColumn("_v", F.when(closed & alone, F.try_variant_get("_w", "$[0]", fields))).drop("_w"))
 
 
 def classify(lines: DataFrame) -> DataFrame:
     """Add ``status``, ``reason`` and the typed post columns to each line.
 
-    Each JSON path is extracted once, in its own projection, and the status is
-    derived from those columns.
+    The status is derived from columns of a projection of its own, so that no field is
+    taken out twice.
     """
-    parsed = parse(lines)
-    v = F.col("_v")
+    parsed = parse(lines, _ACTIVITY)
+    v, actor, place = F.col("_v"), F.col("_v.actor"), F.col("_v.location")
+    language, coordinates = F.get(actor["languages"], F.lit(0)), F.col("_v.geo.coordinates")
     fields = parsed.select(
         *lines.columns,
         v.isNotNull().alias("_ok_json"),
-        _has(v, "$.verb").alias("_has_verb"),
-        F.coalesce(_get(v, "$.verb") == POST, F.lit(False)).alias("_is_post"),
-        _get(v, "$.id").alias("id"),
-        _has(v, "$.body").alias("_ok_body"),
-        _get(v, "$.body").alias("body"),
-        _get(v, "$.postedTime").alias("_posted_raw"),
-        _has(v, "$.actor.id").alias("_ok_actor_id"),
-        _has(v, "$.actor.displayName").alias("_ok_display_name"),
-        _has(v, "$.actor.summary").alias("_ok_summary"),
-        _has(v, "$.actor.preferredUsername").alias("_ok_username"),
-        _has(v, "$.actor.languages[0]").alias("_ok_language"),
+        v["verb"].isNotNull().alias("_has_verb"),
+        F.coalesce(_text(v["verb"]) == POST, F.lit(False)).alias("_is_post"),
+        v["id"].alias("id"),
+        v["body"].isNotNull().alias("_ok_body"),
+        _text(v["body"]).alias("body"),
+        v["postedTime"].alias("_posted_raw"),
+        actor["id"].isNotNull().alias("_ok_actor_id"),
+        actor["displayName"].isNotNull().alias("_ok_display_name"),
+        actor["summary"].isNotNull().alias("_ok_summary"),
+        actor["preferredUsername"].isNotNull().alias("_ok_username"),
+        language.isNotNull().alias("_ok_language"),
         F.struct(
-            _get(v, "$.actor.id").alias("id"),
-            _get(v, "$.actor.displayName").alias("display_name"),
-            _get(v, "$.actor.summary").alias("summary"),
-            _get(v, "$.actor.preferredUsername").alias("preferred_username"),
-            _get(v, "$.actor.location.displayName").alias("location"),
-            _get(v, "$.actor.languages[0]").alias("language"),
+            _text(actor["id"]).alias("id"),
+            _text(actor["displayName"]).alias("display_name"),
+            _text(actor["summary"]).alias("summary"),
+            _text(actor["preferredUsername"]).alias("preferred_username"),
+            actor["location"]["displayName"].alias("location"),
+            _text(language).alias("language"),
         ).alias("actor"),
         F.struct(
-            _get(v, "$.location.displayName").alias("display_name"),
-            _get(v, "$.location.name").alias("name"),
-            _get(v, "$.location.countryCode").alias("country_code"),
-            _get(v, "$.location.platformCountryCode").alias("platform_country_code"),
-            _get(v, "$.location.platformPlaceType").alias("platform_place_type"),
+            place["displayName"].alias("display_name"),
+            place["name"].alias("name"),
+            place["countryCode"].alias("country_code"),
+            place["platformCountryCode"].alias("platform_country_code"),
+            place["platformPlaceType"].alias("platform_place_type"),
         ).alias("location"),
         F.struct(
-            _get(v, "$.geo.coordinates[0]", "float").alias("lat"),
-            _get(v, "$.geo.coordinates[1]", "float").alias("lon"),
+            F.get(coordinates, F.lit(0)).alias("lat"),
+            F.get(coordinates, F.lit(1)).alias("lon"),
         ).alias("geo"),
     ).withColumn("posted_time", parse_iso8601(F.col("_posted_raw")))
     fields = fields.withColumn("_ok_id", F.col("id").isNotNull()).withColumn("_ok_time", F.col("posted_time").isNotNull())
@@ -179,10 +179,10 @@ def deleted_ids(lines: DataFrame) -> DataFrame:
     The post is named by ``object.id``, which must be a string; the activity's own id
     names no post. Lines that are not exactly one JSON object delete nothing.
     """
-    target = _get(F.col("_v"), "$.object.id", "variant")
-    named = parse(lines).select(
-        F.explode(F.when((_get(F.col("_v"), "$.verb") == "delete") & (F.schema_of_variant(target) == "STRING"),
-                         F.array(_get(F.col("_v"), "$.object.id")))).alias("id"))
+    target = F.col("_v.object.id")
+    named = parse(lines, "struct<verb: string, object: struct<id: variant>>").select(
+        F.explode(F.when((F.col("_v.verb") == "delete") & (F.schema_of_variant(target) == "STRING"),
+                         F.array(_text(target)))).alias("id"))
     return named.distinct()
 
 

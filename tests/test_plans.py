@@ -59,6 +59,12 @@ def test_ingest_parses_each_line_once(spark, sf001):
     assert plan.count("parseJson") - len(guarded) == 1
 
 
+def test_fields_of_a_line_are_taken_out_together(spark, sf001):
+    plan = _final(_plan(QUERIES["ingest_activity"](spark, sf001)))
+    assert plan.count("parseJson") == 1
+    assert len(re.findall(r"try_variant_get\(_w#\d+, \$\[0\]", plan)) == 1
+
+
 def _window_specs(plan):
     return re.findall(r"windowspecdefinition\(([^)]*)\)", plan)
 
