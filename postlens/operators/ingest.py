@@ -144,6 +144,11 @@ def with_status(classified: DataFrame, status: str, columns: Sequence[str] | Non
     return classified.select(kept.alias("_row")).select("_row.*")
 
 
+def rejected_text_only(classified: DataFrame) -> DataFrame:
+    """The same rows with ``line`` only where it was rejected, which makes them far smaller to keep."""
+    return classified.withColumn("line", F.when(F.col("status") == REJECTED, F.col("line")))
+
+
 def ingest_posts(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed posts from archive lines, one row per accepted line.
 

@@ -122,7 +122,8 @@ def _posts(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def start_ingest(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Typed posts to ``out/posts``, rejects to ``out/rejects``, per-file quality to ``out/files``.
 
-    Each batch is classified once (kept for the batch's three writes only).
+    Each batch is classified once (kept for the batch's three writes only, without the
+    lines that none of them needs).
     A file lies wholly in one batch, so the per-file counts are final.
     """
     spark = configure(lines.sparkSession)
@@ -132,7 +133,7 @@ def start_ingest(lines: DataFrame, out: str, checkpoint: str, trigger: dict | No
                    "path string, arrived_at timestamp, lines bigint, posts bigint, skipped bigint, rejects bigint")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        classified = ingest.classify(batch).persist()
+        classified = ingest.rejected_text_only(ingest.classify(batch)).persist()
         try:
             write_batch(ingest.with_status(classified, ingest.POST, POST_COLUMNS), f"{out}/posts", batch_id)
             write_batch(ingest.with_status(classified, ingest.REJECTED, ["path", "line_no", "line", "reason"]),

@@ -164,3 +164,12 @@ def test_lines_with_stray_brackets_are_rejected(spark):
     lines = [post, post + "]}", post + "] x}", post + "][{}", post + " ] , {}", "[" + post + "]"]
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     assert [r["status"] for r in ingest.classify(df).select("line", "status").collect()] == ["skipped"] + ["rejected"] * 5
+
+
+def test_only_rejected_lines_keep_their_text(spark):
+    # Made-up lines: a post, a share and a broken one.
+    texts = [json.dumps(BASE), variant(_set(["verb"], "share")), "{"]
+    lines = spark.createDataFrame([("a.json.gz", i, text) for i, text in enumerate(texts)],
+                                  "path string, line_no long, line string")
+    kept = ingest.rejected_text_only(ingest.classify(lines))
+    assert {r.status: r.line for r in kept.collect()} == {"post": None, "skipped": None, "rejected": "{"}
