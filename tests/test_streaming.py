@@ -2,6 +2,8 @@ import gzip
 import os
 from collections import Counter
 
+import pytest
+
 from postlens.operators import geo, ingest
 from postlens.sources import archive, tables
 from postlens.streaming import jobs
@@ -85,3 +87,14 @@ def test_minute_volume_keeps_late_posts(spark, data_dir, scratch):
     from pyspark.sql import functions as F
     expected = {r.m: r["count"] for r in posts.groupBy(F.date_trunc("minute", "posted_time").alias("m")).count().collect()}
     assert got == expected and got
+
+
+@pytest.mark.parametrize("job", ["start_hashtag_windows"])
+def test_running_counts_parse_each_line_once(spark, data_dir, scratch, monkeypatch, job):
+    lines = read_archive_stream(spark, scratch)
+    started = []
+    monkeypatch.setattr(jobs, "_updates", lambda df, *args: started.append(df))
+    vocabulary = [tables.vocabulary(spark, os.path.join(data_dir, "sf0.001"))] if "word" in job else []
+    getattr(jobs, job)(lines, *vocabulary, "out", "checkpoint")
+    plan = started[0]._jdf.queryExecution().analyzed().toString()
+    assert plan.count("parse_json(") == 1
