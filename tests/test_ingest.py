@@ -2,8 +2,12 @@ import copy
 import gzip
 import json
 import os
+import re
 from datetime import datetime, timezone
 
+from pyspark.sql import functions as F
+
+from postlens.functions.timeparse import parse_iso8601
 from postlens.operators import ingest
 from postlens.sources import archive
 
@@ -173,3 +177,12 @@ def test_only_rejected_lines_keep_their_text(spark):
                                   "path string, line_no long, line string")
     kept = ingest.rejected_text_only(ingest.classify(lines))
     assert {r.status: r.line for r in kept.collect()} == {"post": None, "skipped": None, "rejected": "{"}
+
+
+def test_complete_times_are_read_as_they_are(spark):
+    same = ["2017-03-01T12:00:00.500Z", "2017-03-01T14:00:00.5+02:00", "2017-03-01 12:00:00,5Z", "20170301T120000.5Z",
+            "2017-03-01T12:00:00.5Z\n"]
+    parsed = spark.createDataFrame([(t,) for t in same], "t string").select(parse_iso8601(F.col("t")).alias("at"))
+    assert parsed.distinct().count() == 1 and parsed.first()["at"] is not None
+    plan = parsed._jdf.queryExecution().analyzed().toString()
+    assert re.search(r"CASE WHEN RLIKE\(t#\d+, \S+\) THEN t#\d+ WHEN", plan)
