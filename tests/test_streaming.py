@@ -89,7 +89,7 @@ def test_minute_volume_keeps_late_posts(spark, data_dir, scratch):
     assert got == expected and got
 
 
-@pytest.mark.parametrize("job", ["start_hashtag_windows", "start_minute_volume"])
+@pytest.mark.parametrize("job", ["start_hashtag_windows", "start_minute_volume", "start_state_word_counts"])
 def test_running_counts_parse_each_line_once(spark, data_dir, scratch, monkeypatch, job):
     lines = read_archive_stream(spark, scratch)
     started = []
