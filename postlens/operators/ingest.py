@@ -149,12 +149,13 @@ def rejected_text_only(classified: DataFrame) -> DataFrame:
     return classified.withColumn("line", F.when(F.col("status") == REJECTED, F.col("line")))
 
 
-def ingest_posts(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def ingest_posts(lines: DataFrame, keep: Sequence[str] = (), columns: Sequence[str] = POST_COLUMNS) -> DataFrame:
     """Typed posts from archive lines, one row per accepted line.
 
-    ``keep`` carries extra line columns (e.g. ``path``, ``arrived_at``) along.
+    ``keep`` carries extra line columns (e.g. ``path``, ``arrived_at``) along. ``columns``
+    names the columns of a post that are wanted; the others are not made.
     """
-    return with_status(classify(lines), POST, [*POST_COLUMNS, *keep])
+    return with_status(classify(lines), POST, [*columns, *keep])
 
 
 def salvaged_posts(lines: DataFrame) -> DataFrame:

@@ -114,9 +114,9 @@ def _updates(df: DataFrame, out: str, checkpoint: str, trigger: dict | None, nam
                   mode="update", name=name)
 
 
-def _posts(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def _posts(lines: DataFrame, keep: Sequence[str] = (), columns: Sequence[str] = POST_COLUMNS) -> DataFrame:
     configure(lines.sparkSession)
-    return ingest.ingest_posts(lines, keep=keep)
+    return ingest.ingest_posts(lines, keep, columns)
 
 
 def start_ingest(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -154,7 +154,7 @@ def start_city_counts(lines: DataFrame, out: str, checkpoint: str, trigger: dict
 
 def start_minute_volume(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Running post counts per minute of posting time; late posts count in their minute."""
-    posts = _posts(lines)
+    posts = _posts(lines, columns=["posted_time"])
     counts = (posts.groupBy(F.window("posted_time", "1 minute").alias("w"))
               .agg(F.count(F.lit(1)).alias("posts"))
               .select(F.col("w.start").alias("minute"), "posts"))
@@ -164,7 +164,7 @@ def start_minute_volume(lines: DataFrame, out: str, checkpoint: str, trigger: di
 def start_hashtag_windows(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
                           length: str = "1 hour", slide: str = "15 minutes") -> StreamingQuery:
     """Running hashtag counts in sliding windows of posting time."""
-    posts = _posts(lines)
+    posts = _posts(lines, columns=["posted_time", "body"])
     tags = posts.select("posted_time", F.explode(text.hashtags_in(F.col("body"))).alias("tag"))
     counts = (tags.groupBy(F.window("posted_time", length, slide).alias("w"), "tag")
               .agg(F.count(F.lit(1)).alias("count"))
@@ -187,6 +187,6 @@ def start_dedupe(lines: DataFrame, out: str, checkpoint: str, trigger: dict | No
 def start_state_word_counts(lines: DataFrame, vocabulary: DataFrame, out: str, checkpoint: str,
                             trigger: dict | None = None) -> StreamingQuery:
     """Running vocabulary word counts per state: ingest, tag by state, tokenize, count."""
-    posts = _posts(lines)
+    posts = _posts(lines, columns=["id", "body", "actor"])
     counts = words.word_counts_by_key(geo.tag_states(posts), vocabulary)
     return _updates(counts, out, checkpoint, trigger, "state_word_counts")

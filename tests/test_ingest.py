@@ -186,3 +186,12 @@ def test_complete_times_are_read_as_they_are(spark):
     assert parsed.distinct().count() == 1 and parsed.first()["at"] is not None
     plan = parsed._jdf.queryExecution().analyzed().toString()
     assert re.search(r"CASE WHEN RLIKE\(t#\d+, \S+\) THEN t#\d+ WHEN", plan)
+
+
+def test_only_wanted_columns_are_made(spark):
+    lines = spark.createDataFrame([("f", 0, json.dumps(BASE)), ("f", 1, variant(_drop(["actor", "id"])))],
+                                  "path string, line_no long, line string")
+    times = ingest.ingest_posts(lines, ["line_no"], ["posted_time"])
+    assert times.columns == ["posted_time", "line_no"]
+    assert times.collect() == ingest.ingest_posts(lines, ["line_no"]).select("posted_time", "line_no").collect()
+    assert times.count() == 1
