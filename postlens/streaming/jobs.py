@@ -39,7 +39,8 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 def prepare_output(spark: SparkSession, root: str, schema: T.StructType | str) -> None:
     """Write an empty batch, so that a job over an empty archive has a result with columns."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch=-1")
+    empty = spark.range(0).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*")
+    empty.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch=-1")
 
 
 def read_batches(spark: SparkSession, root: str) -> DataFrame:

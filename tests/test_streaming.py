@@ -98,3 +98,17 @@ def test_running_counts_parse_each_line_once(spark, data_dir, scratch, monkeypat
     getattr(jobs, job)(lines, *vocabulary, "out", "checkpoint")
     plan = started[0]._jdf.queryExecution().analyzed().toString()
     assert plan.count("parse_json(") == 1
+
+
+def test_empty_result_starts_no_python_workers(spark, scratch, monkeypatch):
+    schema = "key string, at timestamp, place struct<name: string, lat: float>, count bigint"
+
+    def refuse(*args, **kwargs):
+        raise AssertionError("rows came from Python")
+
+    monkeypatch.setattr(type(spark.sparkContext), "parallelize", refuse)
+    jobs.prepare_output(spark, f"{scratch}/empty", schema)
+    found = jobs.read_batches(spark, f"{scratch}/empty")
+    assert found.dtypes == [("key", "string"), ("at", "timestamp"), ("place", "struct<name:string,lat:float>"),
+                            ("count", "bigint")]
+    assert found.collect() == []
