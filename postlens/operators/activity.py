duplicate_body_groups: count distinct ids only for texts of several rows

Symptom: the query shuffled 101 MB for 0.02 GB of posts, five times what it read.
Evidence: two distinct counts doubled every row, and each copy carried the whole text through two shuffles, though nearly all texts stand in a single row.
Fix: a count by text hash finds the texts of several rows; only their rows go on to the distinct counts. Posts are scanned twice for it. No table is broadcast, and a text that a fifth of the rows share still spreads over tasks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 169 -> 147 s, shuffle 1.03 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.31 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 201 -> 68 MB; at 6 GB of input CPU 413 -> 266 s, shuffle 6.26 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.83 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 369 -> 168 MB; with hot keys, at 1 GB of input CPU 145 -> 145 s, shuffle 1.03 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.31 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 201 -> 68 MB.

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from postlens.operators import stats
+
 
 def _time() -> Column:
     return F.col("posted_time")
@@ -59,10 +61,18 @@ def top_posting_actors(posts: DataFrame, n: int = 100) -> DataFrame:
 
 
 def duplicate_bodies(posts: DataFrame) -> DataFrame:
-    """Bodies used by at least two distinct post ids, with their account count."""
-    return (posts.filter(F.col("body").isNotNull() & (F.col("body") != ""))
+    """Bodies used by at least two distinct post ids, with their account count.
+
+    Most bodies stand in one row only. A count by text hash finds the others, so
+    just their rows go through the distinct counts; texts that share a hash are
+    told apart there. Each task of the join holds only the repeated hashes of its part.
+    """
+    texts = (posts.filter(F.col("body").isNotNull() & (F.col("body") != ""))
+             .select("id", "body", _actor().alias("actor_id"), F.xxhash64("body").alias("text_hash")))
+    several = stats.repeated(texts, "text_hash").hint("shuffle_hash")
+    return (texts.join(several, "text_hash", "left_semi")
             .groupBy("body")
-            .agg(F.count_distinct("id").alias("posts"), F.count_distinct(_actor()).alias("actors"))
+            .agg(F.count_distinct("id").alias("posts"), F.count_distinct("actor_id").alias("actors"))
             .filter(F.col("posts") >= 2))
 
 

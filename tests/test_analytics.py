@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 import numpy as np
 from pyspark.sql import functions as F
 
-from postlens.operators import dedupe, geo, graph, ingest, model
+from postlens.operators import activity, dedupe, geo, graph, ingest, model
 from postlens.plans import features, ingest as ingest_plans, places, reports
 from postlens.sources import archive, tables
 from tests.test_places import _brute_force_gazetteer
@@ -190,6 +190,17 @@ def test_dedupe_keeps_earliest_whole_row(spark):
     assert got["x"].body == "early" and got["y"].body == "same" and got["z"].body is None and len(got) == 3
 
 
+def test_duplicate_bodies_need_two_ids(spark):
+    t = datetime(2017, 3, 1, 12, tzinfo=timezone.utc)
+    rows = [_post(1, t, "shared", "a"), _post(1, t, "shared", "b"), _post(2, t, "shared", "b"), _post(1, t, "Shared", "c"),
+            _post(1, t, "delivered twice", "d"), _post(1, t, "delivered twice", "d"),
+            _post(1, t, "one id missing", "e"), (None, *_post(2, t, "one id missing")[1:]),
+            _post(1, t, None, "f"), _post(1, t, None, "g"), _post(1, t, "", "h"), _post(1, t, "", "i")]
+    posts = spark.createDataFrame(rows, SCHEMA)
+    assert [tuple(r) for r in activity.duplicate_bodies(posts).collect()] == [("shared", 2, 2)]
+    assert activity.duplicate_bodies(posts.limit(0)).collect() == []
+
+
 def test_merge_prefers_latest_fresh_row(spark):
     t = datetime(2017, 3, 1, 12, tzinfo=timezone.utc)
     existing = spark.createDataFrame([_post(1, t, "old", "a"), _post(2, t, "keep", "b")], SCHEMA)
@@ -240,7 +251,6 @@ def test_location_changes_match_brute_force(spark):
     import random
     from datetime import timedelta
 
-    from postlens.operators import activity
     rng = random.Random(7)
     base = datetime(2017, 3, 1, 12, tzinfo=timezone.utc)
     rows = []

@@ -81,3 +81,10 @@ def test_location_changes_order_raw_rows_within_buckets(spark, sf001):
     specs = _window_specs(_final(_plan(QUERIES["actor_location_changes"](spark, sf001))))
     raw = [spec for spec in specs if re.search(r"\bt#\d+ ASC", spec)]
     assert raw and all(re.match(r"actor_id#\d+, bucket#\d+L?, t#", spec) for spec in raw), specs
+
+
+def test_distinct_counts_of_bodies_skip_texts_of_one_row(spark, sf001):
+    plan = _final(_plan(QUERIES["duplicate_body_groups"](spark, sf001)))
+    # The plan prints what runs later first: the rows are doubled for the two counts after the join.
+    assert 0 < plan.find("Expand") < plan.find("LeftSemi")
+    assert "Broadcast" not in plan
