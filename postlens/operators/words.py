vocabulary_token_totals: shuffle each body once instead of its words

Symptom: the query shuffled 67 MB for 0.02 GB of posts, most of it post ids repeated for every word.
Evidence: to count distinct posts, 3.5 million pairs of word and post id were gathered in memory, shuffled and gathered again, though only redelivered posts can meet the same word in two rows.
Fix: posts learn by a join on id whether they were redelivered. A post of a single row counts where a word first occurs in it; only words of redelivered posts are still compared by id. Ids are scanned once more for it, and no further table is broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 305 -> 199 s, shuffle 0.71 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.16 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 537 -> 68 MB; at 6 GB of input CPU 1442 -> 496 s, shuffle 3.33 -> 1.86 GB, spill 1.86 -> 0.00 GB, read 0.91 -> 0.96 GB, longest task 48 -> 14 s, peak JVM execution memory of a task 1276 -> 235 MB; with hot keys, at 1 GB of input CPU 266 -> 217 s, shuffle 0.71 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.16 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 537 -> 68 MB.

@@ -16,9 +16,20 @@ from postlens.operators.broadcast import broadcast_if_small
 VOCABULARY_MAX_ROWS = 5_000_000
 
 
-def post_tokens(posts: DataFrame, body: str = "body", id_col: str = "id") -> DataFrame:
-    """One row per token occurrence: id, pos (0-based), token."""
-    return posts.select(id_col, F.posexplode(text.tokens(F.col(body))).alias("pos", "token"))
+def post_tokens(posts: DataFrame, body: str = "body", id_col: str = "id", first: str | None = None) -> DataFrame:
+    """One row per token occurrence: id, pos (0-based), token.
+
+    With ``first``, a column of that name stands in for pos; it is true for one
+    occurrence of each token in a body.
+    """
+    found = text.tokens(F.col(body))
+    if first is None:
+        return posts.select(id_col, F.posexplode(found).alias("pos", "token"))
+    # Sorted, equal tokens are neighbours, and the first of them follows another token.
+    ordered = posts.select(id_col, F.sort_array(found).alias("tokens"))
+    before = F.slice(F.concat(F.array(F.lit("")), F.col("tokens")), 1, F.size("tokens"))
+    return (ordered.select(id_col, F.inline(F.arrays_zip(F.col("tokens").alias("token"), before.alias("before"))))
+            .select(id_col, "token", (F.col("token") != F.col("before")).alias(first)))
 
 
 def key_tokens(tagged: DataFrame, key: str = "key", body: str = "text") -> DataFrame:

@@ -153,11 +153,19 @@ def url_host_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vocabulary_token_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Occurrences and distinct posts of each vocabulary word over all bodies."""
-    toks = words.in_vocabulary(words.post_tokens(_posts(spark, root)).drop("pos"),
+    """Occurrences and distinct posts of each vocabulary word over all bodies.
+
+    A post in a single row counts where a word first occurs in it. Only the words
+    of redelivered posts are compared by id.
+    """
+    posts = dedupe.with_redelivered(_posts(spark, root)).withColumn("post", F.struct("id", "redelivered"))
+    toks = words.in_vocabulary(words.post_tokens(posts, id_col="post", first="first"),
                                tables.vocabulary(spark, root))
+    post_id, redelivered = F.col("post.id"), F.col("post.redelivered")
     counts = toks.groupBy(F.col("token").alias("word")).agg(
-        F.count(F.lit(1)).alias("occurrences"), F.count_distinct("id").alias("posts"))
+        F.count(F.lit(1)).alias("occurrences"),
+        (F.count_if(F.col("first") & ~redelivered & post_id.isNotNull())
+         + F.count_distinct(F.when(redelivered, post_id))).alias("posts"))
     vocab = tables.vocabulary(spark, root).select("word", "rank")
     return counts.join(vocab, "word").select("word", "rank", "occurrences", "posts")
 

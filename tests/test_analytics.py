@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 import numpy as np
 from pyspark.sql import functions as F
 
-from postlens.operators import activity, dedupe, geo, graph, ingest, model
+from postlens.operators import activity, dedupe, geo, graph, ingest, model, words
 from postlens.plans import features, ingest as ingest_plans, places, reports
 from postlens.sources import archive, tables
 from tests.test_places import _brute_force_gazetteer
@@ -201,6 +201,27 @@ def test_duplicate_bodies_need_two_ids(spark):
     assert activity.duplicate_bodies(posts.limit(0)).collect() == []
 
 
+def test_vocabulary_totals_count_a_redelivered_post_once(spark, scratch):
+    t = datetime(2017, 3, 1, 12, tzinfo=timezone.utc)
+    bodies = [("a", "tea tea milk"), ("b", "Tea, bread"), ("b", "Tea, bread"), ("b", "tea jam"), ("c", "jam jam"),
+              (None, "tea milk milk"), (None, "bread"), ("d", None), ("e", ""), ("f", "http://tea.example teapot")]
+    rows = [(pid, *_post(1, t, body)[1:]) for pid, body in bodies]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch}/posts.parquet")
+    (spark.createDataFrame([("tea", 1), ("milk", 2), ("bread", 3), ("jam", 4), ("unused", 5)], "word string, rank int")
+     .write.parquet(f"{scratch}/vocabulary.parquet"))
+    got = {tuple(r) for r in reports.vocabulary_token_totals(spark, scratch).collect()}
+    # Words of posts without an id occur, but belong to no post.
+    assert got == {("tea", 1, 6, 2), ("milk", 2, 3, 1), ("bread", 3, 3, 1), ("jam", 4, 3, 2)}
+
+
+def test_first_occurrences_of_tokens(spark):
+    posts = spark.createDataFrame([("a", "b a b #b B a"), ("a", "a"), (None, "c c"), ("n", None), ("e", " ")],
+                                  "id string, body string")
+    got = Counter(map(tuple, words.post_tokens(posts, first="first").collect()))
+    assert got == {("a", "a", True): 2, ("a", "a", False): 1, ("a", "b", True): 1, ("a", "b", False): 2,
+                   ("a", "#b", True): 1, (None, "c", True): 1, (None, "c", False): 1}
+
+
 def test_merge_prefers_latest_fresh_row(spark):
     t = datetime(2017, 3, 1, 12, tzinfo=timezone.utc)
     existing = spark.createDataFrame([_post(1, t, "old", "a"), _post(2, t, "keep", "b")], SCHEMA)

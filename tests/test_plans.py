@@ -88,3 +88,9 @@ def test_distinct_counts_of_bodies_skip_texts_of_one_row(spark, sf001):
     # The plan prints what runs later first: the rows are doubled for the two counts after the join.
     assert 0 < plan.find("Expand") < plan.find("LeftSemi")
     assert "Broadcast" not in plan
+
+
+def test_vocabulary_totals_shuffle_bodies_not_words(spark, sf001):
+    plan = _final(_plan(QUERIES["vocabulary_token_totals"](spark, sf001)))
+    # The plan prints what runs later first: bodies meet by id before they are split into words.
+    assert 0 < plan.find("Generate") < plan.find("ShuffledHashJoin")
