@@ -11,12 +11,15 @@ from postlens.schemas import POST_COLUMNS
 def dedupe_posts(posts: DataFrame) -> DataFrame:
     """One row per id: the row with the earliest posted_time, unchanged.
 
-    ``min_by`` over the whole row keeps an input row intact (never a mix of
-    several rows). Ids repeat only through redelivery, so no id is hot.
+    ``min_by`` over the rest of the row keeps an input row intact (never a mix of
+    several rows); the id is the group's and is not shuffled a second time with it.
+    Ids repeat only through redelivery, so no id is hot.
     """
-    row = F.struct(*POST_COLUMNS)
-    return (posts.groupBy("id").agg(F.min_by(row, F.col("posted_time")).alias("r"))
-            .select(*[F.col(f"r.{c}").alias(c) for c in POST_COLUMNS]))
+    rest = [c for c in POST_COLUMNS if c != "id"]
+    earliest = posts.groupBy("id").agg(F.min_by(F.struct(*rest), F.col("posted_time")).alias("r"))
+    # An id without any posted_time has no earliest row; all its columns are null.
+    return earliest.select(F.when(F.col("r").isNotNull(), F.col("id")).alias("id"),
+                           *[F.col(f"r.{c}").alias(c) for c in rest])
 
 
 def with_redelivered(posts: DataFrame) -> DataFrame:

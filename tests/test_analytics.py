@@ -190,6 +190,16 @@ def test_dedupe_keeps_earliest_whole_row(spark):
     assert got["x"].body == "early" and got["y"].body == "same" and got["z"].body is None and len(got) == 3
 
 
+def test_dedupe_of_posts_without_id_or_time(spark):
+    t = datetime(2017, 3, 1, 12, tzinfo=timezone.utc)
+    rows = [(None, *_post(1, t, "no id")[1:]), _post(1, None, "late", "x"), _post(1, t, "timed", "x"),
+            _post(1, None, "never", "y")]
+    got = dedupe.dedupe_posts(spark.createDataFrame(rows, SCHEMA))
+    assert got.columns == ["id", "body", "posted_time", "actor", "location", "geo"]
+    assert {(r.id, r.body) for r in got.collect()} == {(None, "no id"), ("x", "timed"), (None, None)}
+    assert got.filter("body is null").select("actor", "location", "geo").collect() == [(None, None, None)]
+
+
 def test_duplicate_bodies_need_two_ids(spark):
     t = datetime(2017, 3, 1, 12, tzinfo=timezone.utc)
     rows = [_post(1, t, "shared", "a"), _post(1, t, "shared", "b"), _post(2, t, "shared", "b"), _post(1, t, "Shared", "c"),

@@ -94,3 +94,9 @@ def test_vocabulary_totals_shuffle_bodies_not_words(spark, sf001):
     plan = _final(_plan(QUERIES["vocabulary_token_totals"](spark, sf001)))
     # The plan prints what runs later first: bodies meet by id before they are split into words.
     assert 0 < plan.find("Generate") < plan.find("ShuffledHashJoin")
+
+
+def test_dedupe_shuffles_an_id_once(spark, sf001):
+    plan = _final(_plan(QUERIES["dedupe_posts"](spark, sf001)))
+    grouped = re.search(r"partial_min_by\(struct\(([^)]*)\)", plan)
+    assert grouped and "body" in grouped[1] and not re.search(r"\bid#", grouped[1])
