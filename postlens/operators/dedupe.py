@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from postlens.operators import stats
 from postlens.schemas import POST_COLUMNS
 
 
@@ -22,15 +21,6 @@ def dedupe_posts(posts: DataFrame) -> DataFrame:
                            *[F.col(f"r.{c}").alias(c) for c in rest])
 
 
-def with_redelivered(posts: DataFrame) -> DataFrame:
-    """``posts`` with a column ``redelivered``: whether more than one row has the id (false for NULL).
-
-    Each task of the join holds only the repeated ids of its part.
-    """
-    several = stats.repeated(posts, "id").withColumn("redelivered", F.lit(True)).hint("shuffle_hash")
-    return posts.join(several, "id", "left").withColumn("redelivered", F.col("redelivered").isNotNull())
-
-
 def merge_by_id(existing: DataFrame, fresh: DataFrame) -> DataFrame:
     """Upsert: per id, the latest fresh row if any, else the deduplicated existing row.
 

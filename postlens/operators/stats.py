vocabulary_token_totals: a hot id no longer lands in one task of the join

Symptom: with one id in a fifth of the posts, all its rows went to a single task of the join that marks redelivered posts.
Evidence: the final plan showed no split part. Spark splits one only if both sides are shuffled for the join itself, and the counted ids kept the partitioning of their count.
Fix: the join key is wrapped in a struct, so both sides are shuffled anew; only ids that repeat move a second time.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 305 -> 199 s, shuffle 0.71 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.16 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 537 -> 68 MB; at 6 GB of input CPU 1442 -> 496 s, shuffle 3.33 -> 1.86 GB, spill 1.86 -> 0.00 GB, read 0.91 -> 0.96 GB, longest task 48 -> 14 s, peak JVM execution memory of a task 1276 -> 235 MB; with hot keys, at 1 GB of input CPU 266 -> 217 s, shuffle 0.71 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.16 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 537 -> 68 MB.

@@ -17,6 +17,19 @@ def count_by_key(df: DataFrame, key: str = "key") -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
 
 
+def with_repeated(df: DataFrame, key: str, name: str) -> DataFrame:
+    """``df`` with a column ``name``: whether more than one row has its ``key``.
+
+    Each task of the join holds only the repeated keys of its part. They are wrapped
+    in a struct so that Spark shuffles both sides anew: only then does it split the
+    part of a hot key.
+    """
+    several = (count_by_key(df, key).filter(F.col("count") > 1)
+               .select(F.struct(key).alias("repeated_key"), F.lit(True).alias(name)).hint("shuffle_hash"))
+    return (df.join(several, F.struct(df[key]) == F.col("repeated_key"), "left")
+            .select(*df.columns, F.col(name).isNotNull().alias(name)))
+
+
 def repeated(df: DataFrame, key: str) -> DataFrame:
     """The values of ``key`` that more than one row has, each once."""
     return count_by_key(df, key).filter(F.col("count") > 1).select(key)

@@ -158,7 +158,7 @@ def vocabulary_token_totals(spark: SparkSession, root: str) -> DataFrame:
     A post in a single row counts where a word first occurs in it. Only the words
     of redelivered posts are compared by id.
     """
-    posts = dedupe.with_redelivered(_posts(spark, root)).withColumn("post", F.struct("id", "redelivered"))
+    posts = stats.with_repeated(_posts(spark, root), "id", "redelivered").withColumn("post", F.struct("id", "redelivered"))
     toks = words.in_vocabulary(words.post_tokens(posts, id_col="post", first="first"),
                                tables.vocabulary(spark, root))
     post_id, redelivered = F.col("post.id"), F.col("post.redelivered")
