duplicate_body_groups: a hot text no longer lands in one task of the join

Symptom: with one text in a fifth of the posts, all its rows went to a single task of the join that picks texts of several rows. The message of the earlier change to this query was wrong to say that they spread.
Evidence: the final plan showed no split part, as the counted hashes kept the partitioning of their count.
Fix: the query marks repeated texts with the same join as vocabulary_token_totals, which Spark can split. A test holds a hot key against the plan.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 169 -> 147 s, shuffle 1.03 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.31 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 201 -> 68 MB; at 6 GB of input CPU 413 -> 266 s, shuffle 6.26 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.83 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 369 -> 168 MB; with hot keys, at 1 GB of input CPU 145 -> 145 s, shuffle 1.03 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.31 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 201 -> 68 MB.

@@ -65,12 +65,11 @@ def duplicate_bodies(posts: DataFrame) -> DataFrame:
 
     Most bodies stand in one row only. A count by text hash finds the others, so
     just their rows go through the distinct counts; texts that share a hash are
-    told apart there. Each task of the join holds only the repeated hashes of its part.
+    told apart there.
     """
     texts = (posts.filter(F.col("body").isNotNull() & (F.col("body") != ""))
              .select("id", "body", _actor().alias("actor_id"), F.xxhash64("body").alias("text_hash")))
-    several = stats.repeated(texts, "text_hash").hint("shuffle_hash")
-    return (texts.join(several, "text_hash", "left_semi")
+    return (stats.with_repeated(texts, "text_hash", "repeated").filter("repeated")
             .groupBy("body")
             .agg(F.count_distinct("id").alias("posts"), F.count_distinct("actor_id").alias("actors"))
             .filter(F.col("posts") >= 2))

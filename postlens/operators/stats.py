@@ -30,11 +30,6 @@ def with_repeated(df: DataFrame, key: str, name: str) -> DataFrame:
             .select(*df.columns, F.col(name).isNotNull().alias(name)))
 
 
-def repeated(df: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` that more than one row has, each once."""
-    return count_by_key(df, key).filter(F.col("count") > 1).select(key)
-
-
 def top_keys(df: DataFrame, n: int = 100, key: str = "key") -> DataFrame:
     """The ``n`` keys with the most rows, by count descending then key.
 

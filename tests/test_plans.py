@@ -2,6 +2,9 @@
 
 import re
 
+from pyspark.sql import functions as F
+
+from postlens.operators import stats
 from postlens.plans.catalog import QUERIES
 
 
@@ -86,7 +89,7 @@ def test_location_changes_order_raw_rows_within_buckets(spark, sf001):
 def test_distinct_counts_of_bodies_skip_texts_of_one_row(spark, sf001):
     plan = _final(_plan(QUERIES["duplicate_body_groups"](spark, sf001)))
     # The plan prints what runs later first: the rows are doubled for the two counts after the join.
-    assert 0 < plan.find("Expand") < plan.find("LeftSemi")
+    assert 0 < plan.find("Expand") < plan.find("ShuffledHashJoin")
     assert "Broadcast" not in plan
 
 
@@ -100,3 +103,19 @@ def test_dedupe_shuffles_an_id_once(spark, sf001):
     plan = _final(_plan(QUERIES["dedupe_posts"](spark, sf001)))
     grouped = re.search(r"partial_min_by\(struct\(([^)]*)\)", plan)
     assert grouped and "body" in grouped[1] and not re.search(r"\bid#", grouped[1])
+
+
+def test_parts_of_a_hot_key_are_split(spark):
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k"}
+    rows = spark.range(40_000).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
+    before = {k: spark.conf.get(k, None) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        marked = stats.with_repeated(rows, "key", "repeated")
+        assert "skew=true" in _final(_plan(marked))
+        assert marked.filter("repeated").count() == 20_000 and marked.count() == 40_000
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
